@@ -25,96 +25,71 @@ def trailing(w: Window, n: int) -> Window:
     return w.rowsBetween(-(n - 1), 0)
 
 
-def _mean_cents(col_cents: Column, w: Window) -> Column:
-    return F.sum(col_cents).over(w) / F.count(col_cents).over(w) / F.lit(100.0)
-
-
-def _sample_std_cents(col_cents: Column, w: Window) -> Column:
-    n = F.count(col_cents).over(w)
-    s = F.sum(col_cents).over(w)
-    q = F.sum(col_cents * col_cents).over(w)
-    var = (n * q - s * s) / (n * (n - F.lit(1))) / F.lit(10000.0)
-    return F.when(n > 1, F.sqrt(var))
-
-
-def _rising_twice(x: str, w: Window) -> Column:
-    x1 = F.lag(x, 1).over(w)
-    x2 = F.lag(x, 2).over(w)
-    return F.coalesce((F.col(x) > x1) & (x1 > x2), F.lit(False))
-
-
 def add_indicators(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Every per-bar screen feature of a qfq panel, in one pass over one partitioning.
 
     ``keys`` adds partition keys beyond ``symbol`` (the as-of date of a replay).
+    Written as a few SQL projections, one per dependency level, so the plan is
+    assembled with a handful of calls however many features it holds.
     """
-    w = by_symbol(*keys)
-    cc = to_cents(F.col("close"))
-    hc = to_cents(F.col("high"))
-    lc = to_cents(F.col("low"))
-    df = panel.withColumn("_cc", cc).withColumn("_hc", hc).withColumn("_lc", lc)
-    prev_close_c = F.coalesce(F.lag("_cc", 1).over(w), F.col("_cc"))
-    df = df.withColumn(
-        "_trc",
-        F.greatest(
-            F.col("_hc") - F.col("_lc"),
-            F.abs(F.col("_hc") - prev_close_c),
-            F.abs(F.col("_lc") - prev_close_c),
-        ),
+    part = ", ".join(["symbol", *keys])
+    w = f"OVER (PARTITION BY {part} ORDER BY date"
+
+    def rows(lo: int, hi: int = 0) -> str:
+        hi_text = "CURRENT ROW" if hi == 0 else f"{-hi} PRECEDING"
+        return f"{w} ROWS BETWEEN {-lo} PRECEDING AND {hi_text})"
+
+    cents = panel.selectExpr(
+        "*",
+        "CAST(round(close * 100) AS BIGINT) AS _cc",
+        "CAST(round(high * 100) AS BIGINT) AS _hc",
+        "CAST(round(low * 100) AS BIGINT) AS _lc",
     )
-    w20 = trailing(w, 20)
-    df = (
-        df.withColumn("ma20", _mean_cents(F.col("_cc"), w20))
-        .withColumn("vol_ma5", F.avg("volume").over(trailing(w, 5)))
-        .withColumn("vol_ma20", F.avg("volume").over(w20))
-        .withColumn("std20", _sample_std_cents(F.col("_cc"), w20))
-        .withColumn("tr", F.col("_trc") / F.lit(100.0))
-        .withColumn("atr14", _mean_cents(F.col("_trc"), trailing(w, 14)))
-        .withColumn("c1", F.lag("close", 1).over(w))
-        .withColumn("close_5", F.lag("close", 5).over(w))
-        .withColumn("close_20", F.lag("close", 20).over(w))
-        .withColumn("prev5", F.avg("volume").over(w.rowsBetween(-5, -1)))
-        .withColumn("m10", _mean_cents(F.col("_cc"), trailing(w, 10)))
+    prev_c = f"coalesce(lag(_cc, 1) {w}), _cc)"
+    with_tr = cents.selectExpr(
+        "*", f"greatest(_hc - _lc, abs(_hc - {prev_c}), abs(_lc - {prev_c})) AS _trc"
     )
-    df = (
-        df.withColumn("lower", F.col("ma20") - F.lit(2.0) * F.col("std20"))
-        .withColumn("band_width", F.lit(4.0) * F.col("std20"))
+    w20 = rows(-19)
+    means = with_tr.selectExpr(
+        "*",
+        f"sum(_cc) {w20} / count(_cc) {w20} / 100.0D AS ma20",
+        f"avg(volume) {rows(-4)} AS vol_ma5",
+        f"avg(volume) {w20} AS vol_ma20",
+        f"CASE WHEN count(_cc) {w20} > 1 THEN sqrt((count(_cc) {w20} * sum(_cc * _cc) {w20} "
+        f"- sum(_cc) {w20} * sum(_cc) {w20}) / (count(_cc) {w20} * (count(_cc) {w20} - 1)) / 10000.0D) END AS std20",
+        "_trc / 100.0D AS tr",
+        f"sum(_trc) {rows(-13)} / count(_trc) {rows(-13)} / 100.0D AS atr14",
+        f"lag(close, 1) {w}) AS c1",
+        f"lag(close, 5) {w}) AS close_5",
+        f"lag(close, 20) {w}) AS close_20",
+        f"avg(volume) {rows(-5, -1)} AS prev5",
+        f"sum(_cc) {rows(-9)} / count(_cc) {rows(-9)} / 100.0D AS m10",
     )
-    df = df.withColumn(
-        "bb_breakout",
-        F.when(F.col("band_width") > 0, (F.col("close") - F.col("lower")) / F.col("band_width")).otherwise(
-            F.lit(0.0)
-        ),
+    derived = means.selectExpr(
+        "*",
+        "ma20 - 2.0D * std20 AS lower",
+        "4.0D * std20 AS band_width",
+        "CASE WHEN 4.0D * std20 > 0 THEN (close - (ma20 - 2.0D * std20)) / (4.0D * std20) ELSE 0.0D END AS bb_breakout",
+        "CASE WHEN close > 0 THEN sign(atr14 / close) * floor(abs(atr14 / close) * 10000.0D + 0.5D) / 10000.0D END"
+        " AS atr_pct",
+        "CASE WHEN close_5 > 0 THEN close / close_5 - 1.0D ELSE 0.0D END AS ret_5d",
+        "CASE WHEN close_20 > 0 THEN close / close_20 - 1.0D ELSE 0.0D END AS ret_20d",
+        "CASE WHEN prev5 > 0 AND volume IS NOT NULL THEN volume / prev5 ELSE 1.0D END AS vol_ratio",
     )
-    df = (
-        df.withColumn(
-            "atr_pct", F.when(F.col("close") > 0, round_half_away(F.col("atr14") / F.col("close"), 4))
-        )
-        .withColumn("ret_5d", _trailing_return("close_5"))
-        .withColumn("ret_20d", _trailing_return("close_20"))
-        .withColumn(
-            "vol_ratio",
-            F.when(
-                (F.col("prev5") > 0) & F.col("volume").isNotNull(), F.col("volume") / F.col("prev5")
-            ).otherwise(F.lit(1.0)),
-        )
-        .withColumn("ma20_1", F.lag("ma20", 1).over(w))
-        .withColumn("ma20_2", F.lag("ma20", 2).over(w))
-        .withColumn("band_width_1", F.lag("band_width", 1).over(w))
-        .withColumn("band_width_2", F.lag("band_width", 2).over(w))
+    lagged = derived.selectExpr(
+        "*",
+        f"lag(ma20, 1) {w}) AS ma20_1",
+        f"lag(ma20, 2) {w}) AS ma20_2",
+        f"lag(band_width, 1) {w}) AS band_width_1",
+        f"lag(band_width, 2) {w}) AS band_width_2",
     )
-    df = (
-        df.withColumn("ma20_rising", _rising_twice("ma20", w))
-        .withColumn("band_rising", _rising_twice("band_width", w))
-        .withColumn(
-            "cross_below",
-            F.coalesce(
-                (F.col("ma20") > 0) & (F.col("c1") > F.col("ma20")) & (F.col("close") < F.col("ma20")),
-                F.lit(False),
-            ),
-        )
+    keep = [f"`{c}`" for c in lagged.columns if c not in ("_cc", "_hc", "_lc", "_trc")]
+    return lagged.selectExpr(
+        *keep,
+        "coalesce(ma20 > ma20_1 AND ma20_1 > ma20_2, false) AS ma20_rising",
+        "coalesce(band_width > band_width_1 AND band_width_1 > band_width_2, false) AS band_rising",
+        "coalesce(ma20 > 0 AND c1 > ma20 AND close < ma20, false) AS cross_below",
     )
-    return df.drop("_cc", "_hc", "_lc", "_trc")
 
 
 def _trailing_return(base: str) -> Column:

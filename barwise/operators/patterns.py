@@ -36,7 +36,91 @@ STANDARD_PATTERNS = [
     "TAKURI", "TASUKIGAP", "THRUSTING", "TRISTAR", "UNIQUE3RIVER", "UPSIDEGAP2CROWS", "XSIDEGAP3METHODS",
 ]
 
-_EXPRESSION_CACHE: dict[tuple, dict] = {}
+_EXPRESSION_CACHE: dict[str, dict] = {}
+
+
+class Sql:
+    """A SQL expression as text, combined with Python operators.
+
+    Patterns are written once as readable predicates; each becomes one SQL
+    string that the JVM parses in a single call, instead of thousands of
+    client-side Column calls.
+    """
+
+    __slots__ = ("text",)
+
+    def __init__(self, text: str):
+        self.text = text
+
+    @staticmethod
+    def of(value) -> "Sql":
+        if isinstance(value, Sql):
+            return value
+        return Sql(f"{float(value)!r}D" if isinstance(value, float) else str(value))
+
+    def _bin(self, op: str, other) -> "Sql":
+        return Sql(f"({self.text} {op} {Sql.of(other).text})")
+
+    def _rbin(self, op: str, other) -> "Sql":
+        return Sql(f"({Sql.of(other).text} {op} {self.text})")
+
+    def __and__(self, o):
+        return self._bin("AND", o)
+
+    def __or__(self, o):
+        return self._bin("OR", o)
+
+    def __invert__(self):
+        return Sql(f"(NOT {self.text})")
+
+    def __gt__(self, o):
+        return self._bin(">", o)
+
+    def __ge__(self, o):
+        return self._bin(">=", o)
+
+    def __lt__(self, o):
+        return self._bin("<", o)
+
+    def __le__(self, o):
+        return self._bin("<=", o)
+
+    def __add__(self, o):
+        return self._bin("+", o)
+
+    def __radd__(self, o):
+        return self._rbin("+", o)
+
+    def __sub__(self, o):
+        return self._bin("-", o)
+
+    def __rsub__(self, o):
+        return self._rbin("-", o)
+
+    def __mul__(self, o):
+        return self._bin("*", o)
+
+    def __rmul__(self, o):
+        return self._rbin("*", o)
+
+
+def lit(v) -> Sql:
+    return Sql.of(float(v))
+
+
+def sabs(x: Sql) -> Sql:
+    return Sql(f"abs({x.text})")
+
+
+def greatest(*xs: Sql) -> Sql:
+    return Sql("greatest(" + ", ".join(Sql.of(x).text for x in xs) + ")")
+
+
+def least(*xs: Sql) -> Sql:
+    return Sql("least(" + ", ".join(Sql.of(x).text for x in xs) + ")")
+
+
+FALSE = Sql("false")
 
 
 class Bars:
@@ -47,8 +131,8 @@ class Bars:
     """
 
     @staticmethod
-    def _c(name: str, i: int) -> Column:
-        return F.col(f"_{name}{i}")
+    def _c(name: str, i: int) -> Sql:
+        return Sql(f"_{name}{i}")
 
     def o(self, i=0):
         return self._c("open", i)
@@ -87,9 +171,9 @@ class Bars:
         return ~self._c("white", i)
 
     def color(self, i=0):
-        return F.when(self.white(i), F.lit(1)).otherwise(F.lit(-1))
+        return Sql(f"(CASE WHEN {self.white(i).text} THEN 1 ELSE -1 END)")
 
-    def avg(self, what: str, i: int) -> Column:
+    def avg(self, what: str, i: int) -> Sql:
         return self._c(what, i)
 
     def long_body(self, i=0):
@@ -101,17 +185,17 @@ class Bars:
     def doji(self, i=0):
         return self._c("doji", i)
 
-    def tiny(self, shadow: Column, i=0):
+    def tiny(self, shadow: Sql, i=0):
         return shadow < self._c("tinyshadow", i)
 
-    def short_shadow(self, shadow: Column, i=0):
+    def short_shadow(self, shadow: Sql, i=0):
         return shadow < self._c("mshadow", i)
 
-    def long_shadow(self, shadow: Column, i=0):
+    def long_shadow(self, shadow: Sql, i=0):
         return shadow > self.body(i)
 
-    def very_long_shadow(self, shadow: Column, i=0):
-        return shadow > F.lit(2.0) * self.body(i)
+    def very_long_shadow(self, shadow: Sql, i=0):
+        return shadow > lit(2.0) * self.body(i)
 
     def near(self, i=0):
         return self._c("near", i)
@@ -139,101 +223,95 @@ class Bars:
         return self._c("marubozu", i)
 
     def n(self):
-        return F.col("_n")
+        return Sql("_n")
 
 
-def _with_lags(df: DataFrame, w: Window) -> DataFrame:
+def _with_lags(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Lagged prices, per-bar shape measures and the thresholds patterns compare against.
 
-    Built in three projections (lags and means, then shapes, then flags) so
-    each later expression reads plain columns.
+    Built as SQL text in three projections (lags and means, then shapes, then
+    flags) so each later expression reads plain columns and the plan is
+    assembled with a handful of calls.
     """
-    body = F.abs(F.col("close") - F.col("open"))
-    rng = F.col("high") - F.col("low")
-    df = df.withColumn("_b", body).withColumn("_r", rng).withColumn("_s", (rng - body) / F.lit(2.0))
-    cols = [F.row_number().over(w).alias("_n")]
+    part = ", ".join(["symbol", *keys])
+    over = f"OVER (PARTITION BY {part} ORDER BY date"
+    base = df.selectExpr(
+        "*", "abs(close - open) AS _b", "high - low AS _r", "((high - low) - abs(close - open)) / 2.0D AS _s"
+    )
+    first = ["*", f"row_number() {over}) AS _n"]
     for i in range(0, LOOKBACK + 1):
         for name in ["open", "high", "low", "close"]:
-            src = F.col(name) if i == 0 else F.lag(name, i).over(w)
-            cols.append(src.alias(f"_{name}{i}"))
-        prev10 = w.rowsBetween(-(10 + i), -(1 + i))
-        prev5 = w.rowsBetween(-(5 + i), -(1 + i))
-        cols += [
-            F.avg("_b").over(prev10).alias(f"_mbody{i}"),
-            F.avg("_r").over(prev10).alias(f"_mrange{i}"),
-            F.avg("_s").over(prev10).alias(f"_mshadow{i}"),
-            F.avg("_r").over(prev5).alias(f"_mrange5{i}"),
+            first.append(f"{name} AS _{name}{i}" if i == 0 else f"lag({name}, {i}) {over}) AS _{name}{i}")
+        prev10 = f"{over} ROWS BETWEEN {10 + i} PRECEDING AND {1 + i} PRECEDING)"
+        prev5 = f"{over} ROWS BETWEEN {5 + i} PRECEDING AND {1 + i} PRECEDING)"
+        first += [
+            f"avg(_b) {prev10} AS _mbody{i}",
+            f"avg(_r) {prev10} AS _mrange{i}",
+            f"avg(_s) {prev10} AS _mshadow{i}",
+            f"avg(_r) {prev5} AS _mrange5{i}",
         ]
-    df = df.select("*", *cols)
-    shapes = []
+    lagged = base.selectExpr(*first)
+    shapes = ["*"]
     for i in range(0, LOOKBACK + 1):
-        o, h, lo, c = (F.col(f"_{n}{i}") for n in ["open", "high", "low", "close"])
+        o, h, lo, c = (f"_{n}{i}" for n in ["open", "high", "low", "close"])
         shapes += [
-            F.abs(c - o).alias(f"_body{i}"),
-            (h - lo).alias(f"_range{i}"),
-            F.greatest(o, c).alias(f"_top{i}"),
-            F.least(o, c).alias(f"_bot{i}"),
-            (h - F.greatest(o, c)).alias(f"_upper{i}"),
-            (F.least(o, c) - lo).alias(f"_lower{i}"),
-            (c >= o).alias(f"_white{i}"),
-            (F.lit(0.1) * F.col(f"_mrange{i}")).alias(f"_tinyshadow{i}"),
-            (F.lit(0.2) * F.col(f"_mrange5{i}")).alias(f"_near{i}"),
-            (F.lit(0.6) * F.col(f"_mrange5{i}")).alias(f"_far{i}"),
-            (F.lit(0.05) * F.col(f"_mrange5{i}")).alias(f"_equal{i}"),
+            f"abs({c} - {o}) AS _body{i}",
+            f"{h} - {lo} AS _range{i}",
+            f"greatest({o}, {c}) AS _top{i}",
+            f"least({o}, {c}) AS _bot{i}",
+            f"{h} - greatest({o}, {c}) AS _upper{i}",
+            f"least({o}, {c}) - {lo} AS _lower{i}",
+            f"{c} >= {o} AS _white{i}",
+            f"0.1D * _mrange{i} AS _tinyshadow{i}",
+            f"0.2D * _mrange5{i} AS _near{i}",
+            f"0.6D * _mrange5{i} AS _far{i}",
+            f"0.05D * _mrange5{i} AS _equal{i}",
         ]
-    df = df.select("*", *shapes)
-    flags = []
+    shaped = lagged.selectExpr(*shapes)
+    flags = ["*"]
     for i in range(0, LOOKBACK + 1):
-        b = F.col(f"_body{i}")
         flags += [
-            (b > F.col(f"_mbody{i}")).alias(f"_longbody{i}"),
-            (b < F.col(f"_mbody{i}")).alias(f"_shortbody{i}"),
-            (b <= F.lit(0.1) * F.col(f"_mrange{i}")).alias(f"_doji{i}"),
-            (
-                (b > F.col(f"_mbody{i}"))
-                & (F.col(f"_upper{i}") < F.col(f"_tinyshadow{i}"))
-                & (F.col(f"_lower{i}") < F.col(f"_tinyshadow{i}"))
-            ).alias(f"_marubozu{i}"),
+            f"_body{i} > _mbody{i} AS _longbody{i}",
+            f"_body{i} < _mbody{i} AS _shortbody{i}",
+            f"_body{i} <= 0.1D * _mrange{i} AS _doji{i}",
+            f"_body{i} > _mbody{i} AND _upper{i} < _tinyshadow{i} AND _lower{i} < _tinyshadow{i} AS _marubozu{i}",
         ]
-    return df.select("*", *flags)
+    return shaped.selectExpr(*flags)
 
 
-def _signed(bull: Column, bear: Column | None = None) -> Column:
-    out = F.when(F.coalesce(bull, F.lit(False)), F.lit(1))
+def _signed(bull: Sql, bear: Sql | None = None) -> Sql:
+    text = f"CASE WHEN coalesce({bull.text}, false) THEN 1"
     if bear is not None:
-        out = out.when(F.coalesce(bear, F.lit(False)), F.lit(-1))
-    return out.otherwise(F.lit(0))
+        text += f" WHEN coalesce({bear.text}, false) THEN -1"
+    return Sql(text + " ELSE 0 END")
 
 
-def _colored(cond: Column, b: Bars) -> Column:
-    return F.when(F.coalesce(cond, F.lit(False)), b.color(0)).otherwise(F.lit(0))
+def _colored(cond: Sql, b: "Bars") -> Sql:
+    return Sql(f"CASE WHEN coalesce({cond.text}, false) THEN {b.color(0).text} ELSE 0 END")
 
 
-def standard_pattern_columns() -> dict[str, Column]:
-    """Name -> signed pattern value, in the fixed reporting order.
+def standard_pattern_sql() -> dict[str, str]:
+    """Name -> SQL text of the signed pattern value, in the fixed reporting order (built once)."""
+    if "standard" not in _EXPRESSION_CACHE:
+        _EXPRESSION_CACHE["standard"] = _build_standard(Bars())
+    return _EXPRESSION_CACHE["standard"]
 
-    The expressions are unresolved and session-independent, so they are built
-    once per JVM and reused by every plan.
-    """
-    from pyspark import SparkContext
 
-    key = ("standard", id(SparkContext._active_spark_context))
-    if key not in _EXPRESSION_CACHE:
-        _EXPRESSION_CACHE[key] = _build_standard(Bars())
-    return _EXPRESSION_CACHE[key]
+def standard_pattern_columns() -> dict[str, Column]:
+    return {k: F.expr(v) for k, v in standard_pattern_sql().items()}
 
 
-def _build_standard(b: Bars) -> dict[str, Column]:
-    p: dict[str, Column] = {}
+def _build_standard(b: Bars) -> dict[str, str]:
+    p: dict[str, Sql] = {}
     o, h, lo, c = b.o, b.h, b.lo, b.c
 
     p["2CROWS"] = _signed(
-        F.lit(False),
+        FALSE,
         b.white(2) & b.long_body(2) & b.black(1) & b.gap_up(1, 2) & b.black(0)
         & (o(0) < o(1)) & (o(0) > c(1)) & (c(0) > o(2)) & (c(0) < c(2)),
     )
     p["3BLACKCROWS"] = _signed(
-        F.lit(False),
+        FALSE,
         b.white(3) & b.black(2) & b.tiny(b.lower(2), 2) & b.black(1) & b.tiny(b.lower(1), 1)
         & b.black(0) & b.tiny(b.lower(0), 0)
         & (o(1) < o(2)) & (o(1) > c(2)) & (o(0) < o(1)) & (o(0) > c(1))
@@ -273,12 +351,12 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     )
     p["ABANDONEDBABY"] = _signed(
         b.long_body(2) & b.black(2) & b.doji(1) & b.full_gap_down(1, 2) & b.white(0)
-        & (c(0) > c(2) + F.lit(0.3) * b.body(2)) & b.full_gap_up(0, 1),
+        & (c(0) > c(2) + lit(0.3) * b.body(2)) & b.full_gap_up(0, 1),
         b.long_body(2) & b.white(2) & b.doji(1) & b.full_gap_up(1, 2) & b.black(0)
-        & (c(0) < c(2) - F.lit(0.3) * b.body(2)) & b.full_gap_down(0, 1),
+        & (c(0) < c(2) - lit(0.3) * b.body(2)) & b.full_gap_down(0, 1),
     )
     p["ADVANCEBLOCK"] = _signed(
-        F.lit(False),
+        FALSE,
         b.white(2) & b.white(1) & b.white(0) & (c(0) > c(1)) & (c(1) > c(2))
         & (o(1) > o(2)) & (o(1) <= c(2) + b.near(2)) & (o(0) > o(1)) & (o(0) <= c(1) + b.near(1))
         & b.long_body(2) & b.short_shadow(b.upper(2), 2)
@@ -311,13 +389,13 @@ def _build_standard(b: Bars) -> dict[str, Column]:
         & b.gap_down(1, 2) & (h(1) > c(2)) & (h(0) > h(1)) & (lo(0) < lo(1)),
     )
     p["COUNTERATTACK"] = _signed(
-        b.black(1) & b.long_body(1) & b.white(0) & b.long_body(0) & (F.abs(c(0) - c(1)) <= b.equal(1)),
-        b.white(1) & b.long_body(1) & b.black(0) & b.long_body(0) & (F.abs(c(0) - c(1)) <= b.equal(1)),
+        b.black(1) & b.long_body(1) & b.white(0) & b.long_body(0) & (sabs(c(0) - c(1)) <= b.equal(1)),
+        b.white(1) & b.long_body(1) & b.black(0) & b.long_body(0) & (sabs(c(0) - c(1)) <= b.equal(1)),
     )
     p["DARKCLOUDCOVER"] = _signed(
-        F.lit(False),
+        FALSE,
         b.white(1) & b.long_body(1) & b.black(0) & (o(0) > h(1))
-        & (c(0) > o(1)) & (c(0) < c(1) - F.lit(0.5) * b.body(1)),
+        & (c(0) > o(1)) & (c(0) < c(1) - lit(0.5) * b.body(1)),
     )
     p["DOJI"] = _signed(b.doji(0))
     p["DOJISTAR"] = _signed(
@@ -332,14 +410,14 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     star_up = b.long_body(2) & b.white(2) & b.gap_up(1, 2) & b.black(0) & ~b.short_body(0)
     star_down = b.long_body(2) & b.black(2) & b.gap_down(1, 2) & b.white(0) & ~b.short_body(0)
     p["EVENINGDOJISTAR"] = _signed(
-        F.lit(False), star_up & b.doji(1) & (c(0) < c(2) - F.lit(0.3) * b.body(2))
+        FALSE, star_up & b.doji(1) & (c(0) < c(2) - lit(0.3) * b.body(2))
     )
     p["EVENINGSTAR"] = _signed(
-        F.lit(False), star_up & b.short_body(1) & (c(0) < c(2) - F.lit(0.3) * b.body(2))
+        FALSE, star_up & b.short_body(1) & (c(0) < c(2) - lit(0.3) * b.body(2))
     )
     side_by_side = (
-        b.white(1) & b.white(0) & (F.abs(b.body(0) - b.body(1)) < b.near(1))
-        & (F.abs(o(0) - o(1)) < b.equal(1))
+        b.white(1) & b.white(0) & (sabs(b.body(0) - b.body(1)) < b.near(1))
+        & (sabs(o(0) - o(1)) < b.equal(1))
     )
     p["GAPSIDESIDEWHITE"] = _signed(
         side_by_side & b.gap_up(1, 2) & b.gap_up(0, 2),
@@ -348,7 +426,7 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     p["GRAVESTONEDOJI"] = _signed(b.doji(0) & b.tiny(b.lower(0), 0) & ~b.tiny(b.upper(0), 0))
     hammer_shape = b.short_body(0) & b.long_shadow(b.lower(0), 0) & b.tiny(b.upper(0), 0)
     p["HAMMER"] = _signed(hammer_shape & (b.bot(0) <= lo(1) + b.near(1)))
-    p["HANGINGMAN"] = _signed(F.lit(False), hammer_shape & (b.bot(0) >= h(1) - b.near(1)))
+    p["HANGINGMAN"] = _signed(FALSE, hammer_shape & (b.bot(0) >= h(1) - b.near(1)))
     harami_in = (b.top(0) < b.top(1)) & (b.bot(0) > b.bot(1)) & b.long_body(1)
     p["HARAMI"] = _signed(
         harami_in & b.short_body(0) & b.black(1), harami_in & b.short_body(0) & b.white(1)
@@ -364,20 +442,20 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     )
     nested = (h(2) < h(3)) & (lo(2) > lo(3)) & (h(1) < h(2)) & (lo(1) > lo(2))
     p["HIKKAKEMOD"] = _signed(
-        nested & (c(2) <= lo(2) + F.lit(0.2) * b.rng(2)) & (h(0) < h(1)) & (lo(0) < lo(1)),
-        nested & (c(2) >= h(2) - F.lit(0.2) * b.rng(2)) & (h(0) > h(1)) & (lo(0) > lo(1)),
+        nested & (c(2) <= lo(2) + lit(0.2) * b.rng(2)) & (h(0) < h(1)) & (lo(0) < lo(1)),
+        nested & (c(2) >= h(2) - lit(0.2) * b.rng(2)) & (h(0) > h(1)) & (lo(0) > lo(1)),
     )
     p["HOMINGPIGEON"] = _signed(
         b.black(1) & b.long_body(1) & b.black(0) & b.short_body(0) & (o(0) < o(1)) & (c(0) > c(1))
     )
     p["IDENTICAL3CROWS"] = _signed(
-        F.lit(False),
+        FALSE,
         b.black(2) & b.black(1) & b.black(0) & b.tiny(b.lower(2), 2) & b.tiny(b.lower(1), 1)
         & b.tiny(b.lower(0), 0) & (c(1) < c(2)) & (c(0) < c(1))
-        & (F.abs(o(1) - c(2)) <= b.equal(2)) & (F.abs(o(0) - c(1)) <= b.equal(1)),
+        & (sabs(o(1) - c(2)) <= b.equal(2)) & (sabs(o(0) - c(1)) <= b.equal(1)),
     )
     neck = b.black(1) & b.long_body(1) & b.white(0) & (o(0) < lo(1))
-    p["INNECK"] = _signed(F.lit(False), neck & (c(0) <= c(1) + b.equal(1)) & (c(0) >= c(1)))
+    p["INNECK"] = _signed(FALSE, neck & (c(0) <= c(1) + b.equal(1)) & (c(0) >= c(1)))
     p["INVERTEDHAMMER"] = _signed(
         b.short_body(0) & b.long_shadow(b.upper(0), 0) & b.tiny(b.lower(0), 0) & b.gap_down(0, 1)
     )
@@ -388,10 +466,10 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     kick = (b.marubozu(1) & b.black(1) & b.marubozu(0) & b.white(0) & b.full_gap_up(0, 1)) | (
         b.marubozu(1) & b.white(1) & b.marubozu(0) & b.black(0) & b.full_gap_down(0, 1)
     )
-    p["KICKINGBYLENGTH"] = F.when(
-        F.coalesce(kick, F.lit(False)),
-        F.when(b.body(0) >= b.body(1), b.color(0)).otherwise(b.color(1)),
-    ).otherwise(F.lit(0))
+    p["KICKINGBYLENGTH"] = Sql(
+        f"CASE WHEN coalesce({kick.text}, false) THEN "
+        f"(CASE WHEN {(b.body(0) >= b.body(1)).text} THEN {b.color(0).text} ELSE {b.color(1).text} END) ELSE 0 END"
+    )
     p["LADDERBOTTOM"] = _signed(
         b.black(4) & b.black(3) & b.black(2) & (o(3) < o(4)) & (o(2) < o(3)) & (c(3) < c(4)) & (c(2) < c(3))
         & b.black(1) & (b.upper(1) > b.avg("mshadow", 1))
@@ -399,31 +477,31 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     )
     p["LONGLEGGEDDOJI"] = _signed(
         b.doji(0) & (b.long_shadow(b.lower(0), 0) | b.long_shadow(b.upper(0), 0))
-        & ((b.lower(0) > b.avg("mrange", 0) * F.lit(0.4)) | (b.upper(0) > b.avg("mrange", 0) * F.lit(0.4)))
+        & ((b.lower(0) > b.avg("mrange", 0) * lit(0.4)) | (b.upper(0) > b.avg("mrange", 0) * lit(0.4)))
     )
     p["LONGLINE"] = _colored(
         b.long_body(0) & b.short_shadow(b.upper(0), 0) & b.short_shadow(b.lower(0), 0), b
     )
     p["MARUBOZU"] = _colored(b.marubozu(0), b)
-    p["MATCHINGLOW"] = _signed(b.black(1) & b.black(0) & (F.abs(c(0) - c(1)) <= b.equal(1)))
+    p["MATCHINGLOW"] = _signed(b.black(1) & b.black(0) & (sabs(c(0) - c(1)) <= b.equal(1)))
     p["MATHOLD"] = _signed(
         b.long_body(4) & b.white(4) & b.short_body(3) & b.black(3) & b.gap_up(3, 4)
         & b.short_body(2) & b.short_body(1) & (c(2) < c(3)) & (c(1) < c(2))
-        & (F.least(o(2), c(2)) > c(4) - F.lit(0.5) * b.body(4))
-        & (F.least(o(1), c(1)) > c(4) - F.lit(0.5) * b.body(4))
-        & b.white(0) & (o(0) > c(1)) & (c(0) > F.greatest(h(3), h(2), h(1))),
+        & (least(o(2), c(2)) > c(4) - lit(0.5) * b.body(4))
+        & (least(o(1), c(1)) > c(4) - lit(0.5) * b.body(4))
+        & b.white(0) & (o(0) > c(1)) & (c(0) > greatest(h(3), h(2), h(1))),
     )
-    p["MORNINGDOJISTAR"] = _signed(star_down & b.doji(1) & (c(0) > c(2) + F.lit(0.3) * b.body(2)))
-    p["MORNINGSTAR"] = _signed(star_down & b.short_body(1) & (c(0) > c(2) + F.lit(0.3) * b.body(2)))
-    p["ONNECK"] = _signed(F.lit(False), neck & (F.abs(c(0) - lo(1)) <= b.equal(1)))
+    p["MORNINGDOJISTAR"] = _signed(star_down & b.doji(1) & (c(0) > c(2) + lit(0.3) * b.body(2)))
+    p["MORNINGSTAR"] = _signed(star_down & b.short_body(1) & (c(0) > c(2) + lit(0.3) * b.body(2)))
+    p["ONNECK"] = _signed(FALSE, neck & (sabs(c(0) - lo(1)) <= b.equal(1)))
     p["PIERCING"] = _signed(
         b.black(1) & b.long_body(1) & b.white(0) & b.long_body(0) & (o(0) < lo(1))
-        & (c(0) < o(1)) & (c(0) > c(1) + F.lit(0.5) * b.body(1))
+        & (c(0) < o(1)) & (c(0) > c(1) + lit(0.5) * b.body(1))
     )
     p["RICKSHAWMAN"] = _signed(
         b.doji(0) & b.long_shadow(b.lower(0), 0) & b.long_shadow(b.upper(0), 0)
-        & (b.bot(0) <= lo(0) + F.lit(0.5) * b.rng(0) + b.near(0))
-        & (b.top(0) >= lo(0) + F.lit(0.5) * b.rng(0) - b.near(0))
+        & (b.bot(0) <= lo(0) + lit(0.5) * b.rng(0) + b.near(0))
+        & (b.top(0) >= lo(0) + lit(0.5) * b.rng(0) - b.near(0))
     )
     inner_bear = (
         b.short_body(3) & b.short_body(2) & b.short_body(1) & b.black(3) & b.black(1)
@@ -435,20 +513,20 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     )
     p["RISEFALL3METHODS"] = _signed(
         b.long_body(4) & b.white(4) & inner_bear
-        & (F.greatest(o(3), c(3), o(2), c(2), o(1), c(1)) < h(4))
-        & (F.least(o(3), c(3), o(2), c(2), o(1), c(1)) > lo(4))
+        & (greatest(o(3), c(3), o(2), c(2), o(1), c(1)) < h(4))
+        & (least(o(3), c(3), o(2), c(2), o(1), c(1)) > lo(4))
         & b.long_body(0) & b.white(0) & (o(0) > c(1)) & (c(0) > c(4)),
         b.long_body(4) & b.black(4) & inner_bull
-        & (F.greatest(o(3), c(3), o(2), c(2), o(1), c(1)) < h(4))
-        & (F.least(o(3), c(3), o(2), c(2), o(1), c(1)) > lo(4))
+        & (greatest(o(3), c(3), o(2), c(2), o(1), c(1)) < h(4))
+        & (least(o(3), c(3), o(2), c(2), o(1), c(1)) > lo(4))
         & b.long_body(0) & b.black(0) & (o(0) < c(1)) & (c(0) < c(4)),
     )
     p["SEPARATINGLINES"] = _signed(
-        b.black(1) & b.white(0) & (F.abs(o(0) - o(1)) <= b.equal(1)) & b.long_body(0) & b.tiny(b.lower(0), 0),
-        b.white(1) & b.black(0) & (F.abs(o(0) - o(1)) <= b.equal(1)) & b.long_body(0) & b.tiny(b.upper(0), 0),
+        b.black(1) & b.white(0) & (sabs(o(0) - o(1)) <= b.equal(1)) & b.long_body(0) & b.tiny(b.lower(0), 0),
+        b.white(1) & b.black(0) & (sabs(o(0) - o(1)) <= b.equal(1)) & b.long_body(0) & b.tiny(b.upper(0), 0),
     )
     p["SHOOTINGSTAR"] = _signed(
-        F.lit(False),
+        FALSE,
         b.short_body(0) & b.long_shadow(b.upper(0), 0) & b.tiny(b.lower(0), 0) & b.gap_up(0, 1),
     )
     p["SHORTLINE"] = _colored(
@@ -458,35 +536,35 @@ def _build_standard(b: Bars) -> dict[str, Column]:
         b.short_body(0) & b.long_shadow(b.upper(0), 0) & b.long_shadow(b.lower(0), 0), b
     )
     p["STALLEDPATTERN"] = _signed(
-        F.lit(False),
+        FALSE,
         b.white(2) & b.white(1) & b.white(0) & (c(0) > c(1)) & (c(1) > c(2))
         & b.long_body(2) & b.long_body(1) & b.tiny(b.upper(1), 1) & (o(1) > o(2)) & (o(1) <= c(2) + b.near(2))
         & b.short_body(0) & (o(0) >= c(1) - b.body(0) - b.near(1)),
     )
     p["STICKSANDWICH"] = _signed(
-        b.black(2) & b.white(1) & b.black(0) & (lo(1) > c(2)) & (F.abs(c(0) - c(2)) <= b.equal(2))
+        b.black(2) & b.white(1) & b.black(0) & (lo(1) > c(2)) & (sabs(c(0) - c(2)) <= b.equal(2))
     )
     p["TAKURI"] = _signed(b.doji(0) & b.tiny(b.upper(0), 0) & b.very_long_shadow(b.lower(0), 0))
     p["TASUKIGAP"] = _signed(
         b.gap_up(1, 2) & b.white(1) & b.black(0) & (o(0) < c(1)) & (o(0) > o(1))
-        & (c(0) < o(1)) & (c(0) > F.greatest(c(2), o(2))) & (F.abs(b.body(1) - b.body(0)) < b.near(1)),
+        & (c(0) < o(1)) & (c(0) > greatest(c(2), o(2))) & (sabs(b.body(1) - b.body(0)) < b.near(1)),
         b.gap_down(1, 2) & b.black(1) & b.white(0) & (o(0) < o(1)) & (o(0) > c(1))
-        & (c(0) > o(1)) & (c(0) < F.least(c(2), o(2))) & (F.abs(b.body(1) - b.body(0)) < b.near(1)),
+        & (c(0) > o(1)) & (c(0) < least(c(2), o(2))) & (sabs(b.body(1) - b.body(0)) < b.near(1)),
     )
     p["THRUSTING"] = _signed(
-        F.lit(False),
-        neck & (c(0) > c(1) + b.equal(1)) & (c(0) <= c(1) + F.lit(0.5) * b.body(1)),
+        FALSE,
+        neck & (c(0) > c(1) + b.equal(1)) & (c(0) <= c(1) + lit(0.5) * b.body(1)),
     )
     p["TRISTAR"] = _signed(
-        b.doji(2) & b.doji(1) & b.doji(0) & b.gap_down(1, 2) & (F.greatest(o(0), c(0)) > F.greatest(o(1), c(1))),
-        b.doji(2) & b.doji(1) & b.doji(0) & b.gap_up(1, 2) & (F.least(o(0), c(0)) < F.least(o(1), c(1))),
+        b.doji(2) & b.doji(1) & b.doji(0) & b.gap_down(1, 2) & (greatest(o(0), c(0)) > greatest(o(1), c(1))),
+        b.doji(2) & b.doji(1) & b.doji(0) & b.gap_up(1, 2) & (least(o(0), c(0)) < least(o(1), c(1))),
     )
     p["UNIQUE3RIVER"] = _signed(
         b.long_body(2) & b.black(2) & b.black(1) & (c(1) > c(2)) & (o(1) <= o(2)) & (lo(1) < lo(2))
         & b.short_body(0) & b.white(0) & (o(0) > lo(1))
     )
     p["UPSIDEGAP2CROWS"] = _signed(
-        F.lit(False),
+        FALSE,
         b.white(2) & b.long_body(2) & b.black(1) & b.short_body(1) & b.gap_up(1, 2)
         & b.black(0) & (o(0) > o(1)) & (c(0) < c(1)) & (c(0) > c(2)),
     )
@@ -514,7 +592,7 @@ def _build_standard(b: Bars) -> dict[str, Column]:
     assert list(p) == STANDARD_PATTERNS
     # A pattern needs its own bars plus ten earlier bars for the means it compares against.
     return {
-        name: F.when(b.n() >= bars_needed[name] + 10, expr).otherwise(F.lit(0)) for name, expr in p.items()
+        name: f"CASE WHEN _n >= {bars_needed[name] + 10} THEN {expr.text} ELSE 0 END" for name, expr in p.items()
     }
 
 
@@ -525,47 +603,44 @@ NO_BULLISH = "no clear bullish pattern"
 NO_BEARISH = "no clear bearish pattern"
 
 
-def custom_pattern_columns() -> dict[str, Column]:
-    """The five custom bullish flags, from the inputs built by ``pattern_inputs``."""
-    o, c, h, lo = F.col("open"), F.col("close"), F.col("high"), F.col("low")
-    o1, c1, c2, o2 = F.col("_open1"), F.col("_close1"), F.col("_close2"), F.col("_open2")
-    n = F.col("_n")
-    big_black = (c1 < o1) & (F.abs(o1 - c1) > F.lit(0.03) * c1)
-    body = F.abs(c - o)
-    upper = h - F.greatest(o, c)
-    lower = F.least(o, c) - lo
-    last15 = F.col("_last15")
-    mn = F.array_min(last15)
-    pos = F.array_position(last15, mn) - F.lit(1)
+def custom_pattern_sql() -> dict[str, str]:
+    """The five custom bullish flags as SQL over the inputs built by ``pattern_inputs``."""
+    big_black = "(_close1 < _open1 AND abs(_open1 - _close1) > 0.03D * _close1)"
+    body = "abs(close - open)"
+    upper = "(high - greatest(open, close))"
+    lower = "(least(open, close) - low)"
+    first_min = "(array_position(_last15, array_min(_last15)) - 1)"
     flags = {
-        "RISINGSUN": (n >= 3) & big_black & (o > c1) & (c > o1),
-        "FRIENDLYCOUNTERATTACK": (n >= 3) & big_black & (o < c1) & (F.abs(c - c1) / c1 < F.lit(0.005)),
-        "THREERISINGCANDLES": (n >= 3) & (c > o) & (c1 > o1) & (c2 > o2) & (c > c1) & (c1 > c2),
-        "LOWPROPELLER": (body > 0) & (upper > F.lit(1.5) * body) & (lower > F.lit(1.5) * body)
-        & (c < F.col("_m10")),
-        "ROUNDINGBOTTOM": (F.size(last15) >= 15) & (pos >= 3) & (pos <= 11)
-        & (F.element_at(last15, -1) > F.lit(1.05) * mn) & (F.element_at(last15, 1) > F.lit(1.05) * mn),
+        "RISINGSUN": f"_n >= 3 AND {big_black} AND open > _close1 AND close > _open1",
+        "FRIENDLYCOUNTERATTACK": f"_n >= 3 AND {big_black} AND open < _close1 AND abs(close - _close1) / _close1 < 0.005D",
+        "THREERISINGCANDLES": "_n >= 3 AND close > open AND _close1 > _open1 AND _close2 > _open2 "
+        "AND close > _close1 AND _close1 > _close2",
+        "LOWPROPELLER": f"{body} > 0 AND {upper} > 1.5D * {body} AND {lower} > 1.5D * {body} AND close < _m10",
+        "ROUNDINGBOTTOM": f"size(_last15) >= 15 AND {first_min} >= 3 AND {first_min} <= 11 "
+        "AND element_at(_last15, -1) > 1.05D * array_min(_last15) AND element_at(_last15, 1) > 1.05D * array_min(_last15)",
     }
-    return {k: F.coalesce(v, F.lit(False)) for k, v in flags.items()}
+    return {k: f"coalesce({v}, false)" for k, v in flags.items()}
 
 
 def pattern_inputs(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Window-derived inputs of every pattern (lags, prior means, last 15 closes), one pass."""
-    w = Window.partitionBy("symbol", *keys).orderBy("date")
-    base = df.withColumn("_m10", F.avg("close").over(w.rowsBetween(-9, 0))).withColumn(
-        "_last15", F.collect_list("close").over(w.rowsBetween(-14, 0))
+    part = ", ".join(["symbol", *keys])
+    over = f"OVER (PARTITION BY {part} ORDER BY date ROWS BETWEEN"
+    base = df.selectExpr(
+        "*", f"avg(close) {over} 9 PRECEDING AND CURRENT ROW) AS _m10",
+        f"collect_list(close) {over} 14 PRECEDING AND CURRENT ROW) AS _last15",
     )
-    return _with_lags(base, w)
+    return _with_lags(base, keys)
 
 
 def pattern_values(inputs: DataFrame, standard: bool = True) -> DataFrame:
     """Pattern columns from ``pattern_inputs``: ``cdl_<NAME>`` (int, standard), ``pat_<NAME>`` (bool, custom)."""
-    cols = []
+    keep = [f"`{c}`" for c in inputs.columns if not c.startswith("_")]
+    exprs = []
     if standard:
-        cols += [v.alias(f"cdl_{k}") for k, v in standard_pattern_columns().items()]
-    cols += [v.alias(f"pat_{k}") for k, v in custom_pattern_columns().items()]
-    helper = [c for c in inputs.columns if c.startswith("_")]
-    return inputs.select("*", *cols).drop(*helper)
+        exprs += [f"{v} AS cdl_{k}" for k, v in standard_pattern_sql().items()]
+    exprs += [f"{v} AS pat_{k}" for k, v in custom_pattern_sql().items()]
+    return inputs.selectExpr(*keep, *exprs)
 
 
 def add_patterns(df: DataFrame, keys: tuple[str, ...] = (), standard: bool = True) -> DataFrame:
@@ -580,23 +655,16 @@ def standard_names() -> list[str]:
 def add_pattern_summary(df: DataFrame, standard: bool = True) -> DataFrame:
     """Bullish/bearish text (first three names in fixed order, ' | '-joined) and scores min(count, 5)."""
     names = standard_names() if standard else []
-    bull = [F.when(F.col(f"cdl_{n}") > 0, F.lit(n)) for n in names]
-    bull += [F.when(F.col(f"pat_{n}"), F.lit(n)) for n in CUSTOM_PATTERNS]
-    bear = [F.when(F.col(f"cdl_{n}") < 0, F.lit(n)) for n in names]
-    bull_list = F.array_compact(F.array(*bull))
-    bear_list = F.array_compact(F.array(*bear)) if bear else F.array().cast("array<string>")
-    return (
-        df.withColumn("_bull", bull_list)
-        .withColumn("_bear", bear_list)
-        .withColumn(
-            "bull_text",
-            F.when(F.size("_bull") > 0, F.array_join(F.slice("_bull", 1, 3), " | ")).otherwise(F.lit(NO_BULLISH)),
-        )
-        .withColumn("bull_score", F.least(F.size("_bull"), F.lit(5)).cast("double"))
-        .withColumn(
-            "bear_text",
-            F.when(F.size("_bear") > 0, F.array_join(F.slice("_bear", 1, 3), " | ")).otherwise(F.lit(NO_BEARISH)),
-        )
-        .withColumn("bear_score", F.least(F.size("_bear"), F.lit(5)).cast("double"))
-        .drop("_bull", "_bear")
+    bull = [f"CASE WHEN cdl_{n} > 0 THEN '{n}' END" for n in names]
+    bull += [f"CASE WHEN pat_{n} THEN '{n}' END" for n in CUSTOM_PATTERNS]
+    bear = [f"CASE WHEN cdl_{n} < 0 THEN '{n}' END" for n in names]
+    bull_list = "array_compact(array(" + ", ".join(bull) + "))"
+    bear_list = ("array_compact(array(" + ", ".join(bear) + "))") if bear else "CAST(array() AS array<string>)"
+    lists = df.selectExpr("*", f"{bull_list} AS _bull", f"{bear_list} AS _bear")
+    return lists.selectExpr(
+        *[f"`{c}`" for c in df.columns],
+        f"CASE WHEN size(_bull) > 0 THEN array_join(slice(_bull, 1, 3), ' | ') ELSE '{NO_BULLISH}' END AS bull_text",
+        "CAST(least(size(_bull), 5) AS double) AS bull_score",
+        f"CASE WHEN size(_bear) > 0 THEN array_join(slice(_bear, 1, 3), ' | ') ELSE '{NO_BEARISH}' END AS bear_text",
+        "CAST(least(size(_bear), 5) AS double) AS bear_score",
     )

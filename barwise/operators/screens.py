@@ -203,6 +203,10 @@ def confirmed(bars: DataFrame, as_of_dates: list, exclude_growth: bool = False)
     cands = candidates(feats)
     if exclude_growth:
         cands = cands.where(~is_growth_board(F.col("symbol")))
+    # Candidates are a handful of rows per date: a small shuffle here keeps the
+    # expression-heavy MACD fold and pattern scoring out of the window stage,
+    # which measured several times faster than evaluating them in place.
+    cands = cands.repartition("symbol", "asof")
     return scores(confirm_macd(cands))
 
 
