@@ -51,10 +51,9 @@ def side_label(c) -> Column:
 
 
 def signed_percent_text(c) -> Column:
-    """'+3.2%' / '+0.0%' / '-1.5%'; '' for NULL. One decimal, half away from zero."""
+    """'+3.2%' / '+0.0%' / '-1.5%'; '' for NULL. One decimal; a negative value keeps its '-'."""
     x = _col(c)
-    r = round_half_away(x, 1)
-    body = F.format_string("%.1f%%", r + F.lit(0.0))
+    body = F.format_string("%.1f%%", x)
     return F.when(x.isNull(), F.lit("")).when(x >= 0, F.concat(F.lit("+"), body)).otherwise(body)
 
 
