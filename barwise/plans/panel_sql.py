@@ -58,11 +58,13 @@ SELECT symbol, date, open, high, low, close, volume, amount FROM panel
 
 _W = "PARTITION BY symbol ORDER BY date"
 
-INDICATOR_PANEL_CTE = f"""{QFQ_PANEL_CTE},
+def indicator_ctes(source: str) -> str:
+    """CTEs computing every indicator over ``source`` (a relation of panel rows), ending in ``ind``."""
+    return f"""
 _c AS (
   SELECT *, CAST(round(close * 100) AS BIGINT) AS cc, CAST(round(high * 100) AS BIGINT) AS hc,
          CAST(round(low * 100) AS BIGINT) AS lc
-  FROM panel
+  FROM {source}
 ),
 _t AS (
   SELECT *, greatest(hc - lc, abs(hc - coalesce(lag(cc) OVER ({_W}), cc)),
@@ -106,6 +108,9 @@ ind AS (
 )"""
 
 
+INDICATOR_PANEL_CTE = QFQ_PANEL_CTE + "," + indicator_ctes("panel")
+
+
 def _indicator_select(columns: str) -> str:
     return f"WITH {INDICATOR_PANEL_CTE}\nSELECT {columns} FROM ind\n"
 
@@ -147,3 +152,7 @@ SELECT date,
        ELSE 0.3 END AS DOUBLE) AS ratio
 FROM _j
 """
+
+
+SLICE_CTE = f"""{QFQ_PANEL_CTE},
+_slice AS (SELECT * FROM panel WHERE date >= {AS_OF_SQL} - INTERVAL 120 DAY),{indicator_ctes("_slice")}"""
