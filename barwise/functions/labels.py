@@ -53,7 +53,7 @@ def side_label(c) -> Column:
 def signed_percent_text(c) -> Column:
     """'+3.2%' / '+0.0%' / '-1.5%'; '' for NULL. One decimal; a negative value keeps its '-'."""
     x = _col(c)
-    body = F.format_string("%.1f%%", x)
+    body = F.format_string("%.1f%%", x + F.lit(0.0))  # adding 0.0 turns a stored -0.0 into 0.0
     return F.when(x.isNull(), F.lit("")).when(x >= 0, F.concat(F.lit("+"), body)).otherwise(body)
 
 

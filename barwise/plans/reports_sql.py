@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the report, data-quality, performance and retention jobs."""
 
 from barwise.plans.panel_sql import AS_OF_SQL
+from barwise.plans.trading_sql import percent_text
 
 RISK_FREE_DAILY = repr(0.018 / 252)
 SQRT_TRADING_DAYS = repr(252 ** 0.5)
@@ -247,7 +248,6 @@ TRADE_BLOTTER_SQL = f"""
 SELECT account_id, symbol, CASE WHEN trade_type = 0 THEN 'buy' ELSE 'sell' END AS side, trade_date, price,
        CAST(100 * round_even(shares / 100.0, 0) AS BIGINT) AS shares_lot, {_reasons("reason")} AS reasons,
        coalesce(fee, 0.0) AS fee,
-       CASE WHEN pnl_pct IS NULL THEN '' WHEN pnl_pct >= 0 THEN '+' || printf('%.1f', pnl_pct) || '%'
-            ELSE printf('%.1f', pnl_pct) || '%' END AS ret_text
+       {percent_text("pnl_pct")} AS ret_text
 FROM trade_history WHERE trade_date = {AS_OF_SQL}
 """
