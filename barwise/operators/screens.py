@@ -195,19 +195,36 @@ def limit_price(close: F.Column, atr14: F.Column, alpha: float = LIMIT_ALPHA) ->
     return F.when(p <= 0, round_half_away(F.lit(0.99) * close, 2)).otherwise(p)
 
 
+def candidate_inputs(frame: DataFrame, cands: DataFrame, macd_days: int = MACD_DAYS) -> DataFrame:
+    """MACD slice and pattern inputs of the candidates' own slices only.
+
+    The heavy per-row windows (collected closes, prior means, lags) run over
+    the slices of candidate (symbol, asof) pairs, a small fraction of the
+    replicated rows, instead of over every slice.
+    """
+    keys = cands.select("symbol", "asof")
+    rows = frame.join(keys, ["symbol", "asof"], "left_semi")
+    with_closes = macd.slice_closes(rows, macd_days, keys=("asof",), out="_macd_closes")
+    inputs = patterns.pattern_inputs(with_closes, keys=("asof",)).where(F.col("date") == F.col("asof"))
+    extra = [c for c in inputs.columns if c.startswith("_")]
+    return inputs.select("symbol", "asof", *extra)
+
+
 def confirmed(bars: DataFrame, as_of_dates: list, exclude_growth: bool = False) -> DataFrame:
-    """Scored, MACD-confirmed candidates of every as-of date (one window pass over the slices)."""
+    """Scored, MACD-confirmed candidates of every as-of date.
+
+    Phase one computes the cheap indicators for every slice row and keeps the
+    candidates; phase two evaluates MACD and patterns on the candidates'
+    slices only.
+    """
     spark = bars.sparkSession
     asof = as_of_table(spark, bars, as_of_dates)
-    feats = slice_features(slice_frame(bars, asof, as_of_dates), with_inputs=True)
-    cands = candidates(feats)
+    frame = slice_frame(bars, asof, as_of_dates)
+    cands = candidates(slice_features(frame))
     if exclude_growth:
         cands = cands.where(~is_growth_board(F.col("symbol")))
-    # Candidates are a handful of rows per date: a small shuffle here keeps the
-    # expression-heavy MACD fold and pattern scoring out of the window stage,
-    # which measured several times faster than evaluating them in place.
-    cands = cands.repartition("symbol", "asof")
-    return scores(confirm_macd(cands))
+    enriched = cands.join(candidate_inputs(frame, cands), ["symbol", "asof"], "inner")
+    return scores(confirm_macd(enriched))
 
 
 def screen(bars: DataFrame, as_of_dates: list, top_n: int = TOP_N, exclude_growth: bool = False) -> DataFrame:
