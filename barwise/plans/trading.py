@@ -102,8 +102,9 @@ def exposure_headroom(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return _headroom(spark, data_dir, as_of)
 
 
-def _budgets(spark, data_dir, as_of):
-    return orders.volatility_budget(_orders(spark, data_dir), _headroom(spark, data_dir, as_of), _accounts(spark, data_dir))
+def _budgets(spark, data_dir, as_of, headroom: DataFrame | None = None):
+    head = headroom if headroom is not None else _headroom(spark, data_dir, as_of)
+    return orders.volatility_budget(_orders(spark, data_dir), head, _accounts(spark, data_dir))
 
 
 def volatility_budget(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -113,9 +114,10 @@ def volatility_budget(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     )
 
 
-def _sized(spark, data_dir, as_of):
-    trig = order_triggers(spark, data_dir, as_of)
-    ok = _budgets(spark, data_dir, as_of).where(F.col("outcome") == "ok").select(
+def _sized(spark, data_dir, as_of, trig: DataFrame | None = None, budgets: DataFrame | None = None):
+    trig = trig if trig is not None else order_triggers(spark, data_dir, as_of)
+    budgets = budgets if budgets is not None else _budgets(spark, data_dir, as_of)
+    ok = budgets.where(F.col("outcome") == "ok").select(
         *orders.ORDER_KEY, "target", "budget", "available_cash", "atr_pct"
     )
     return orders.size_lots(trig.join(ok, orders.ORDER_KEY, "inner"))
@@ -134,11 +136,11 @@ def order_outcome_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     gapped = orders.with_gap(book, bars, t).select(*orders.ORDER_KEY, "gap")
     held = _positions(spark, data_dir).select("account_id", "symbol").withColumn("_held", F.lit(True))
     today = bars.where(F.col("date") == F.lit(t)).select("symbol").withColumn("_bar", F.lit(True))
-    fills = order_triggers(spark, data_dir, t).where(F.col("fill_date") == F.lit(t)).select(
-        *orders.ORDER_KEY, F.lit(True).alias("_touched")
-    )
-    budget = _budgets(spark, data_dir, t).select(*orders.ORDER_KEY, F.col("outcome").alias("_budget"))
-    sized = _sized(spark, data_dir, t).select(*orders.ORDER_KEY, F.col("outcome").alias("_size"))
+    trig = order_triggers(spark, data_dir, t)
+    budgets = _budgets(spark, data_dir, t)
+    fills = trig.where(F.col("fill_date") == F.lit(t)).select(*orders.ORDER_KEY, F.lit(True).alias("_touched"))
+    budget = budgets.select(*orders.ORDER_KEY, F.col("outcome").alias("_budget"))
+    sized = _sized(spark, data_dir, t, trig, budgets).select(*orders.ORDER_KEY, F.col("outcome").alias("_size"))
     j = (
         gapped.join(held, ["account_id", "symbol"], "left")
         .join(today, "symbol", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barwise.functions.rounding import round_half_away
-from barwise.functions.symbols import canonical_symbol, normalize_feed_symbol
+from barwise.functions.symbols import normalize_feed_symbol, split_symbol
 from barwise.functions.text import nan_to_null, parse_decimal, parse_iso_date, parse_number_lenient
 from barwise.sources.tables import BAR_COLUMNS, PRICE_COLUMNS
 
@@ -61,8 +61,13 @@ def clean_csv_bars(rows: DataFrame) -> DataFrame:
     text = as_text(rows)
     if "adjclose" not in rows.columns:
         text = text.withColumn("adjclose", F.col("close"))
+    # the market/code split is computed once per row as its own column, then read twice
+    text = text.withColumn("_parts", split_symbol(F.col("symbol")))
+    canon = F.when(
+        F.col("_parts.market") != "", F.upper(F.concat(F.col("_parts.code"), F.lit("."), F.col("_parts.market")))
+    ).otherwise(F.upper(F.trim(F.col("symbol"))))
     parsed = text.select(
-        canonical_symbol(F.col("symbol")).alias("symbol"),
+        F.when(F.length(F.trim(F.col("symbol"))) > 0, canon).alias("symbol"),
         parse_iso_date(F.col("tradedate")).alias("date"),
         *[parse_decimal(F.col(c)).alias(c) for c in ["open", "high", "low", "close", "adjclose", "volume", "amount"]],
         *[c for c in ARRIVAL if c in rows.columns],
