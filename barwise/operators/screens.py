@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from barwise.functions.rounding import round_cents, round_half_away
 from barwise.functions.symbols import is_growth_board
 from barwise.operators import adjust, indicators, macd, patterns
-from barwise.operators.calendar import as_date, last_n_dates
+from barwise.operators.calendar import as_date, session_dates
 
 SLICE_DAYS = 120
 MACD_DAYS = 60
@@ -52,7 +52,8 @@ def as_of_table(spark: SparkSession, bars: DataFrame, as_of_dates: list, panel_n
     last ``panel_n`` sessions up to D.  Built from a bounded list of sessions.
     """
     dates = sorted(as_date(d) for d in as_of_dates)
-    sessions = last_n_dates(bars, dates[-1], panel_n + len(dates)) if dates else []
+    # every session up to the last as-of date: a list bounded by the calendar span, not by the data
+    sessions = sorted(r["date"] for r in session_dates(bars, dates[-1]).collect()) if dates else []
     rows = []
     for d in dates:
         upto = [s for s in sessions if s <= d]

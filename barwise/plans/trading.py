@@ -78,7 +78,9 @@ def entry_confirmation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     if not fill_dates:
         return fills.select(*orders.ORDER_KEY, F.lit(True).alias("confirmed"), F.lit(None).cast("string").alias("reason"))
     asof = screens.as_of_table(spark, bars, fill_dates)
-    slices = screens.slice_frame(bars, asof, fill_dates, slice_days=days)
+    # only the filled symbols' bars are copied into their fill dates' slices
+    filled = bars.join(fills.select("symbol").distinct(), "symbol", "left_semi")
+    slices = screens.slice_frame(filled, asof, fill_dates, slice_days=days)
     return orders.confirm_entries(fills, slices)
 
 

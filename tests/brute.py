@@ -127,3 +127,26 @@ def daily_screen(stock: pd.DataFrame, t: dt.date, top_n: int = 20) -> list[tuple
         out.append((sym, rnd(c, 2), limit, rnd(atr / c, 4), r5, r20, rnd(100.0 * r20, 2), strength))
     out.sort(key=lambda r: (-r[6], r[0]))
     return out[:top_n]
+
+
+def entry_reason(stock: pd.DataFrame, symbol: str, fill_date: dt.date, days: int = 90):
+    """The first failing confirmation rule of a limit fill, or None, on the qfq history anchored at the fill date."""
+    dates = sorted(d for d in stock["tradedate"].unique() if d <= fill_date)[-320:]
+    own = stock[stock["symbol"] == symbol]
+    panel = qfq_panel(own, fill_date)
+    panel = panel[panel["date"] >= dates[0]]
+    h = panel[panel["date"] >= fill_date - dt.timedelta(days=days)].sort_values("date")
+    n = len(h)
+    closes, vols = list(h["close"]), list(h["volume"])
+    if n < 20:
+        return "few bars"
+    prev = [v for v in vols[max(0, n - 6): n - 1] if v == v]
+    if n > 5 and prev and sum(prev) / len(prev) > 0 and vols[-1] / (sum(prev) / len(prev)) < 0.5:
+        return "low volume"
+    last20 = closes[-20:]
+    if closes[-1] < 0.99 * (sum(last20) / len(last20)):
+        return "below ma20"
+    _, _, h0, h1, h2 = seeded_macd(closes)
+    if n >= 40 and None not in (h0, h1, h2) and (h0 <= 0 or (h0 < h1 < h2)):
+        return "macd"
+    return None

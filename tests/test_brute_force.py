@@ -74,3 +74,18 @@ def test_approximate_median_rank_bound(spark):
     r = (stock["adjclose"].astype("float64") / stock["close"].astype("float64")).dropna()
     n = len(r)
     assert (r <= approx["median"]).sum() >= 0.495 * n and (r >= approx["median"]).sum() >= 0.495 * n
+
+
+def test_entry_confirmation_matches_python(spark):
+    from barwise.plans import trading
+    from brute import entry_reason
+
+    data = sf_dir("sf0.01")
+    stock = pd.read_parquet(f"{data}/stock_prices.parquet")
+    fills = {(r["account_id"], r["symbol"], r["signal_date"]): r["fill_date"]
+             for r in trading.order_triggers(spark, data).where(F.col("kind") == "limit").collect()}
+    got = {(r["account_id"], r["symbol"], r["signal_date"]): r["reason"]
+           for r in trading.entry_confirmation(spark, data).collect()}
+    assert set(got) == set(fills) and fills
+    for key, fill_date in fills.items():
+        assert got[key] == entry_reason(stock, key[1], fill_date), key
