@@ -150,3 +150,39 @@ def entry_reason(stock: pd.DataFrame, symbol: str, fill_date: dt.date, days: int
     if n >= 40 and None not in (h0, h1, h2) and (h0 <= 0 or (h0 < h1 < h2)):
         return "macd"
     return None
+
+
+def exit_mask(stock: pd.DataFrame, pos: dict, t: dt.date, days: int = 60):
+    """(last_date, last_close, pnl_pct, mask) of one position, or None when it has no bar in the window."""
+    own = stock[stock["symbol"] == pos["symbol"]]
+    dates = sorted(d for d in stock["tradedate"].unique() if d <= t)[-320:]
+    panel = qfq_panel(own, t)
+    panel = panel[(panel["date"] >= dates[0]) & (panel["date"] >= t - dt.timedelta(days=days))].sort_values("date")
+    if panel.empty or pos["buy_date"] >= t:
+        return None
+    last = panel.iloc[-1]
+    raw = own[own["tradedate"] == last["date"]].iloc[0]
+    c, a = float(raw["close"]), float(raw["adjclose"])
+    f = 1.0 if c == 0 else a / c
+    hc = rnd(c * f, 2)
+    hfq_buy = pos["buy_price_hfq"]
+    b = hfq_buy if hfq_buy is not None and hfq_buy == hfq_buy else pos["buy_price"]
+    pnl = 0.0 if b <= 0 else 100.0 * (hc - b) / b
+    atr = pos["atr_pct_buy"]
+    atr = 0.03 if atr is None or atr != atr or atr <= 0 else atr
+    closes = list(panel["close"])
+    ma20 = sum(closes[-20:]) / len(closes[-20:])
+    prev = closes[-2] if len(closes) >= 2 else closes[-1]
+    mask = 0
+    if pnl <= -200.0 * atr:
+        mask += 1
+    if closes[-1] < ma20:
+        mask += 2
+    if (t - pos["buy_date"]).days >= 200:
+        mask += 4
+    if ma20 > 0 and prev > ma20 > closes[-1]:
+        mask += 8
+    _, _, h0, h1, _ = seeded_macd(closes)
+    if len(closes) > 30 and h0 is not None and h1 is not None and h0 < h1:
+        mask += 32
+    return last["date"], closes[-1], pnl, mask

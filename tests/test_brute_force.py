@@ -89,3 +89,23 @@ def test_entry_confirmation_matches_python(spark):
     assert set(got) == set(fills) and fills
     for key, fill_date in fills.items():
         assert got[key] == entry_reason(stock, key[1], fill_date), key
+
+
+def test_exit_signals_match_python(spark):
+    from barwise.plans import trading
+    from brute import exit_mask
+
+    data = sf_dir("sf0.1")
+    stock = pd.read_parquet(f"{data}/stock_prices.parquet")
+    positions = pd.read_parquet(f"{data}/virtual_portfolio.parquet")
+    got = {(r["account_id"], r["symbol"]): r for r in trading.exit_signals(spark, data).collect()}
+    want = {}
+    for p in positions.to_dict("records"):
+        res = exit_mask(stock, p, T)
+        if res is not None and res[3] > 0:
+            want[(p["account_id"], p["symbol"])] = res
+    assert set(got) == set(want) and want
+    for key, (last_date, last_close, pnl, mask) in want.items():
+        r = got[key]
+        assert (r["last_date"], r["mask"]) == (last_date, mask), key
+        assert r["last_close"] == pytest.approx(last_close) and r["pnl_pct"] == pytest.approx(pnl)
