@@ -251,3 +251,41 @@ SELECT account_id, symbol, CASE WHEN trade_type = 0 THEN 'buy' ELSE 'sell' END A
        {percent_text("pnl_pct")} AS ret_text
 FROM trade_history WHERE trade_date = {AS_OF_SQL}
 """
+
+EQUITY_CURVE_SQL = f"""
+WITH sessions AS (SELECT DISTINCT tradedate AS d FROM stock_prices WHERE tradedate <= {AS_OF_SQL}),
+ledger AS (SELECT DISTINCT * FROM trade_history WHERE trade_date <= {AS_OF_SQL}),
+flows AS (
+  SELECT account_id, symbol, trade_date,
+         CASE WHEN trade_type = 0 THEN -(price * shares + coalesce(fee, 0.0)) ELSE price * shares - coalesce(fee, 0.0)
+         END AS flow,
+         CASE WHEN trade_type = 0 THEN shares ELSE -shares END AS dshares
+  FROM ledger
+),
+firsts AS (SELECT account_id, min(trade_date) AS first FROM flows GROUP BY account_id),
+grid AS (
+  SELECT f.account_id, s.d, a.init_capital FROM firsts f
+  JOIN account_state a USING (account_id) JOIN sessions s ON s.d >= f.first
+),
+cash AS (
+  SELECT g.account_id, g.d, g.init_capital + coalesce(sum(x.flow), 0.0) AS cash
+  FROM grid g LEFT JOIN flows x ON x.account_id = g.account_id AND x.trade_date <= g.d
+  GROUP BY g.account_id, g.d, g.init_capital
+),
+held AS (
+  SELECT g.account_id, g.d, x.symbol, sum(x.dshares) AS n
+  FROM grid g JOIN flows x ON x.account_id = g.account_id AND x.trade_date <= g.d
+  GROUP BY g.account_id, g.d, x.symbol
+),
+px AS (SELECT symbol, tradedate, CAST(close AS DOUBLE) AS close FROM stock_prices),
+priced AS (
+  SELECT h.account_id, h.d, h.n * coalesce(p.close, 0.0) AS v
+  FROM held h ASOF LEFT JOIN px p ON h.symbol = p.symbol AND h.d >= p.tradedate
+  WHERE h.n <> 0
+),
+mv AS (SELECT account_id, d, sum(v) AS mv FROM priced GROUP BY account_id, d)
+SELECT c.account_id, c.d AS date, {_round("c.cash", 2)} AS cash,
+       {_round("coalesce(mv.mv, 0.0)", 2)} AS market_value,
+       {_round("c.cash + coalesce(mv.mv, 0.0)", 2)} AS total_assets
+FROM cash c LEFT JOIN mv USING (account_id, d)
+"""

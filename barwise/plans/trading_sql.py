@@ -150,8 +150,7 @@ ORDER_TRIGGERS_SQL = f"WITH {_TRIGGERS_CTE}\nSELECT * FROM triggers\n"
 
 _LOT = "(price * 100.0 * 1.0005)"
 
-LOT_SIZING_SQL = f"""
-WITH {_BUDGET_CTE},{_TRIGGERS_CTE},
+_LOTS_CTE = f"""{_BUDGET_CTE},{_TRIGGERS_CTE},
 j AS (
   SELECT t.account_id, t.symbol, t.signal_date, t.price, b.target, least(b.target, b.available_cash) AS budget,
          b.available_cash
@@ -170,14 +169,42 @@ sized AS (
 m AS (
   SELECT *, {_round("shares0 * price", 2)} AS g, {_LOT} > target AS skipped, shares0 < 100 AS too_few FROM sized
 ),
-m2 AS (SELECT *, {_round("g * 0.0005", 2)} AS f FROM m)
-SELECT account_id, symbol, signal_date,
-       CASE WHEN skipped THEN 'skipped' WHEN too_few THEN 'expired' ELSE 'filled' END AS outcome,
-       CAST(CASE WHEN NOT skipped AND NOT too_few THEN shares0 ELSE 0 END AS BIGINT) AS shares,
-       CASE WHEN NOT skipped AND NOT too_few THEN g END AS gross,
-       CASE WHEN NOT skipped AND NOT too_few THEN f END AS fee,
-       CASE WHEN NOT skipped AND NOT too_few THEN {_round("g + f", 2)} END AS total
-FROM m2
+m2 AS (SELECT *, {_round("g * 0.0005", 2)} AS f FROM m),
+lots AS (
+  SELECT account_id, symbol, signal_date,
+         CASE WHEN skipped THEN 'skipped' WHEN too_few THEN 'expired' ELSE 'filled' END AS outcome,
+         CAST(CASE WHEN NOT skipped AND NOT too_few THEN shares0 ELSE 0 END AS BIGINT) AS shares,
+         CASE WHEN NOT skipped AND NOT too_few THEN g END AS gross,
+         CASE WHEN NOT skipped AND NOT too_few THEN f END AS fee,
+         CASE WHEN NOT skipped AND NOT too_few THEN {_round("g + f", 2)} END AS total
+  FROM m2
+)"""
+
+LOT_SIZING_SQL = f"WITH {_LOTS_CTE}\nSELECT * FROM lots\n"
+
+ORDER_OUTCOME_COUNTS_SQL = f"""
+WITH {_LOTS_CTE},
+gaps AS (
+  SELECT o.account_id, o.symbol, o.signal_date,
+         (SELECT count(*) FROM s WHERE s.d > o.signal_date AND s.d <= {AS_OF_SQL}) AS gap
+  FROM pending_orders o WHERE o.status = 0
+),
+judged AS (
+  SELECT g.account_id,
+         CASE WHEN g.gap > 2 THEN 'timed out'
+              WHEN EXISTS (SELECT 1 FROM virtual_portfolio v WHERE v.account_id = g.account_id AND v.symbol = g.symbol)
+                THEN 'held'
+              WHEN NOT EXISTS (SELECT 1 FROM stock_prices b WHERE b.symbol = g.symbol AND b.tradedate = {AS_OF_SQL})
+                THEN 'no bar'
+              WHEN NOT EXISTS (SELECT 1 FROM triggers t WHERE t.account_id = g.account_id AND t.symbol = g.symbol
+                               AND t.signal_date = g.signal_date AND t.fill_date = {AS_OF_SQL}) THEN 'not touched'
+              WHEN bo.outcome <> 'ok' THEN bo.outcome
+              ELSE l.outcome END AS outcome
+  FROM gaps g
+  LEFT JOIN budget2 bo USING (account_id, symbol, signal_date)
+  LEFT JOIN lots l USING (account_id, symbol, signal_date)
+)
+SELECT account_id, outcome, count(*) AS orders FROM judged WHERE outcome IS NOT NULL GROUP BY account_id, outcome
 """
 
 
