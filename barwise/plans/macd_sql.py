@@ -209,3 +209,45 @@ SELECT account_id, symbol, buy_date, buy_price, buy_price_hfq, shares, atr_pct_b
 
 
 APPLY_TRADE_BATCH_SQL = _apply_trade_batch_sql()
+
+
+def _orders_from_picks_sql() -> str:
+    scored = SIGNAL_SCORES_SQL.strip()
+    assert scored.startswith("WITH ")
+    # the scored candidates, then the day's top 20 as picks (same limit price and ATR ratio as the screen)
+    with_prices = scored.replace(
+        "SELECT symbol, ret_5d, ret_20d, vol_ratio, bb_breakout,",
+        "SELECT symbol, close, atr14, ret_5d, ret_20d, vol_ratio, bb_breakout,",
+    ).replace(
+        "  SELECT c.symbol,\n",
+        "  SELECT c.symbol, c.close, c.atr14,\n",
+    )
+    limit = _round("close - 0.5 * atr14", 2)
+    return f"""
+WITH scored AS ({with_prices}),
+picks AS (
+  SELECT symbol, {_round("close", 2)} AS close,
+         CASE WHEN {limit} <= 0 THEN {_round("0.99 * close", 2)} ELSE {limit} END AS planned_buy_price,
+         {_round("atr14 / close", 4)} AS atr_pct, signal_strength
+  FROM scored ORDER BY total_score DESC, symbol ASC LIMIT 20
+),
+new AS (
+  SELECT a.account_id, p.symbol, DATE '2026-12-31' AS signal_date, p.planned_buy_price, p.close AS signal_close,
+         CAST(0 AS TINYINT) AS trade_type, CAST(0 AS TINYINT) AS status, p.signal_strength,
+         coalesce(p.atr_pct, 0.03) AS atr_pct
+  FROM account_state a CROSS JOIN picks p
+  WHERE NOT EXISTS (SELECT 1 FROM virtual_portfolio v WHERE v.account_id = a.account_id AND v.symbol = p.symbol)
+),
+book AS (
+  SELECT account_id, symbol, signal_date, planned_buy_price, signal_close,
+         CAST(coalesce(trade_type, 0) AS TINYINT) AS trade_type, status, signal_strength, atr_pct
+  FROM pending_orders
+)
+SELECT * FROM book b WHERE NOT EXISTS (
+  SELECT 1 FROM new n WHERE n.account_id = b.account_id AND n.symbol = b.symbol AND n.signal_date = b.signal_date)
+UNION ALL
+SELECT * FROM new
+"""
+
+
+ORDERS_FROM_PICKS_SQL = _orders_from_picks_sql()
