@@ -251,3 +251,41 @@ SELECT * FROM new
 
 
 ORDERS_FROM_PICKS_SQL = _orders_from_picks_sql()
+
+
+def _account_summary_sql() -> str:
+    from barwise.plans import reports_sql
+
+    valuation = reports_sql.POSITION_VALUATION_SQL.strip()
+    return f"""
+WITH val AS ({valuation}),
+mv AS (SELECT account_id, sum(market_value) AS mv, count(*) AS npos FROM val GROUP BY account_id),
+latest AS (
+  SELECT account_id, arg_max(daily_pnl, date) AS day_pnl, arg_max(daily_ret, date) AS day_ret
+  FROM account_history GROUP BY account_id
+),
+sharpe AS ({reports_sql.SHARPE_RATIO_SQL.strip()}),
+annual AS ({reports_sql.ANNUAL_RETURN_CALMAR_SQL.strip()}),
+picks AS (SELECT least(count(*), 20) AS n FROM ({SIGNAL_SCORES_SQL.strip()})),
+book AS (SELECT account_id, count(*) AS n FROM pending_orders WHERE status = 0 GROUP BY account_id),
+trades AS (
+  SELECT account_id, count(*) AS n FROM trade_history WHERE trade_date = DATE '2026-12-31' GROUP BY account_id
+)
+SELECT a.account_id, a.total_assets AS assets, a.available_cash AS cash, coalesce(mv.mv, 0.0) AS market_value,
+       CASE WHEN a.total_assets <= 0 THEN 0.0 ELSE 100.0 * coalesce(mv.mv, 0.0) / a.total_assets END AS position_pct,
+       CASE WHEN a.total_assets <= 0 THEN 100.0 ELSE 100.0 * a.available_cash / a.total_assets END AS cash_pct,
+       a.total_assets - a.init_capital AS total_pnl,
+       100.0 * (a.total_assets - a.init_capital) / a.init_capital AS total_pnl_pct,
+       l.day_pnl, l.day_ret,
+       coalesce(s.sharpe, 0.0) AS sharpe, coalesce(an.max_drawdown, 0.0) AS max_drawdown,
+       coalesce(an.annual_return, 0.0) AS annual_return, coalesce(an.calmar, 0.0) AS calmar,
+       a.total_assets / a.init_capital AS net_value,
+       (SELECT n FROM picks) AS picks, coalesce(b.n, 0) AS orders, coalesce(t.n, 0) AS trades,
+       coalesce(mv.npos, 0) AS positions
+FROM account_state a
+LEFT JOIN mv USING (account_id) LEFT JOIN latest l USING (account_id) LEFT JOIN sharpe s USING (account_id)
+LEFT JOIN annual an USING (account_id) LEFT JOIN book b USING (account_id) LEFT JOIN trades t USING (account_id)
+"""
+
+
+ACCOUNT_SUMMARY_SQL = _account_summary_sql()
