@@ -10,19 +10,10 @@ summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.rounding import round_half_away, to_cents
-
-
-def by_symbol(*extra_keys: str) -> Window:
-    return Window.partitionBy("symbol", *extra_keys).orderBy("date")
-
-
-def trailing(w: Window, n: int) -> Window:
-    """Frame of the current row and up to ``n - 1`` rows before it."""
-    return w.rowsBetween(-(n - 1), 0)
+from barwise.functions.rounding import to_cents
 
 
 def add_indicators(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -92,10 +83,6 @@ def add_indicators(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _trailing_return(base: str) -> Column:
-    return F.when(F.col(base) > 0, F.col("close") / F.col(base) - F.lit(1.0)).otherwise(F.lit(0.0))
-
-
 INDICATOR_PANEL_COLUMNS = [
     "symbol", "date", "close", "volume", "ma20", "vol_ma5", "std20", "lower", "band_width",
     "bb_breakout", "tr", "atr14", "atr_pct", "ret_5d", "ret_20d", "prev5", "vol_ratio",

@@ -34,11 +34,6 @@ def slice_closes(df: DataFrame, days: int = SLICE_DAYS, keys: tuple[str, ...] =
     return df.withColumn(out, F.collect_list("close").over(w))
 
 
-def sorted_closes(struct_list: Column) -> Column:
-    """Closes ordered by date from an array of ``struct(date, close)``."""
-    return F.transform(F.array_sort(struct_list), lambda s: s["close"])
-
-
 def ema_fold(closes: Column) -> Column:
     """Struct ``(ema12, ema26, macd, macd_1)`` of the simple-seeded EMAs over ``closes``."""
     a_fast = 2.0 / (FAST + 1)

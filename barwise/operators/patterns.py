@@ -297,10 +297,6 @@ def standard_pattern_sql() -> dict[str, str]:
     return _EXPRESSION_CACHE["standard"]
 
 
-def standard_pattern_columns() -> dict[str, Column]:
-    return {k: F.expr(v) for k, v in standard_pattern_sql().items()}
-
-
 def _build_standard(b: Bars) -> dict[str, str]:
     p: dict[str, Sql] = {}
     o, h, lo, c = b.o, b.h, b.lo, b.c

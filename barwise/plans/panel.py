@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barwise import DEFAULT_AS_OF, INDEX_SYMBOL
 from barwise.operators import adjust, indicators, macd
-from barwise.operators.calendar import as_date
 from barwise.sources.tables import stored_bars
 from barwise.storage import run_folder, write_table
 
@@ -98,9 +97,3 @@ def market_regime(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = PANEL_DATES, index_symbol: str = INDEX_SYMBOL
 ) -> DataFrame:
     return indicators.market_regime(qfq_panel(spark, data_dir, as_of, n), index_symbol)
-
-
-def regime_ratio_on(panel: DataFrame, as_of, index_symbol: str = INDEX_SYMBOL) -> DataFrame:
-    """One-row ``(ratio)`` of T; 1.0 when T is not a panel date."""
-    regime = indicators.market_regime(panel, index_symbol).where(F.col("date") == F.lit(as_date(as_of)))
-    return regime.select(F.col("ratio"))

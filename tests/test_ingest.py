@@ -119,3 +119,17 @@ def test_feature_store_round_trip(spark):
     # line 3 -> first value; the NaN day is absent; the zero close drops its row
     assert [r["date"] for r in decoded] == [dt.date(2026, 12, 4), dt.date(2026, 12, 5)]
     assert decoded[0]["symbol"] == "600000.SH" and decoded[1]["close"] == 11.2 and decoded[0]["volume"] == 100.0
+
+
+def test_scan_landed_csv_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    # made-up end-of-day file with a padded number, a junk close and a bad date
+    with open(os.path.join(folder, "eod_20261231_0001.csv"), "w") as f:
+        f.write("tradedate,symbol,high,low,open,close,adjclose,volume,amount\n")
+        f.write("2026-12-31,sh.600000, 10.50,9.50,10.00,10.20,20.40,100,1000\n")
+        f.write("2026-12-31,SZ000001,5,4,4.5,--,9,10,100\n")
+        f.write("2026-13-01,600002.SH,1,1,1,1,1,1,1\n")
+    rows = landed.scan_bar_csv(spark, folder)
+    assert all(t == "string" for _, t in rows.dtypes)
+    bars = landed.clean_csv_bars(rows).collect()
+    assert [(b["symbol"], b["high"], b["close"]) for b in bars] == [("600000.SH", 10.5, 10.2)]
