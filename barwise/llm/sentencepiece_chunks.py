@@ -7,6 +7,7 @@ it stands. Each task segments a distinct chunk once, keeps its ids in a table, a
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -131,11 +132,14 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     return source.mapInArrow(lambda it: _decode(it, model_path), schema_with(source, source.schema["ids"], StructField("decoded", StringType())))
 
 
+def default_model() -> str:
+    """The model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Number and digest of the ids of every document, and the digest of the text decoded from them."""
-    import os
-
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = model_path or default_model()
     both = decode(encode(table(spark, data_dir, "documents"), path), path)
     return both.select(
         F.col("id").alias("doc_id"),
