@@ -1,8 +1,10 @@
 """Near duplicates by the Jaccard similarity of word n-grams, exactly, with a T-occurrence search.
 
 1. Documents with the same set of n-grams are one node from the start.
-2. Which sets can be similar at all? Two similar sets differ in few n-grams. If each set is cut into more parts than that,
-   by hash, at least one part is the same in both. Sets with an equal part are tied, and tied sets make a block.
+2. Which sets can be similar at all? Two similar sets differ in few n-grams. If each set is cut by hash into half as many
+   parts again, at least a third of the parts are the same in both. A set that doesn't share as many parts with any others
+   is out, which clears away texts that have only a passage in common. Sets with an equal part are tied, and tied sets
+   make a block.
 3. In a block, each set asks the inverted lists for the sets that share enough n-grams with it. Short lists are merged and
    counted; the long ones are only probed, by binary search, for sets that can still reach the number (DivideSkip).
 
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from barwise.llm.components import Union, components, pair_blocks
@@ -28,6 +30,8 @@ SHINGLE = 4
 SIMILAR = 85
 #: Bytes of text in one block of a search; about 1 GB of memory would be reached at 20 times this.
 BLOCK_BYTES = 8 << 20
+#: Times that sets without enough equal parts are put aside.
+PRUNINGS = 2
 #: Weight of list lengths when DivideSkip chooses how many lists count as long.
 SKIP = 0.0085
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -44,53 +48,78 @@ def most_different(sizes: int, similar: int) -> int:
     return sizes * (100 - similar) // (100 + similar)
 
 
-def size_classes(n: int, similar: int) -> list[int]:
-    """Upper bounds of the classes in which a set of size ``n`` can meet a partner: its own, and perhaps the next."""
-    bound = 8
+def size_classes(n: int, similar: int) -> list[tuple[int, int]]:
+    """Number and upper bound of the classes in which a set of size ``n`` can meet a partner: its own, and perhaps the next."""
+    k, bound = 0, 8
     while bound <= n:
-        bound += bound // 2
-    return [bound, bound + bound // 2] if n * 100 // similar >= bound else [bound]
+        k, bound = k + 1, bound + bound // 2
+    return [(k, bound), (k + 1, bound + bound // 2)] if n * 100 // similar >= bound else [(k, bound)]
 
 
-def signatures(found: np.ndarray, similar: int) -> np.ndarray:
-    """One number for each part of the set, for each size class; similar sets have one in common at least."""
-    out = []
-    for bound in size_classes(len(found), similar):
+def signatures(found: np.ndarray, similar: int) -> tuple[np.ndarray, list[int]]:
+    """One number for each part of the set, for each size class, and how many of them a similar set shares at least.
+
+    The last five bits of both are the class.
+    """
+    out, least = [found[:0]], []
+    for k, bound in size_classes(len(found), similar):
         different = most_different(2 * (bound - 1), similar)
         if not different:
             continue  # only equal sets are similar here
-        parts = different + 2
+        parts = different + different // 2 + 2
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        tag = part[starts] + np.uint64(bound << 24)
-        out.append(mixed(np.add.reduceat(mixed(found), starts) + mixed(tag)))
+        made = mixed(np.add.reduceat(mixed(found), starts) + mixed(part[starts]))
+        least.append(32 * max(1, len(starts) - different) + k % 32)
         if len(starts) <= different:
             # The only equal part may be an empty one, if so few parts hold anything.
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-            out.append(mixed(empty + np.uint64((bound << 24) + (1 << 60))))
-    return np.concatenate(out) if out else found[:0]
+            made = np.append(made, mixed(np.setdiff1d(np.arange(parts, dtype=np.uint64), part) + np.uint64(1 << 60)))
+        out.append(made & ~np.uint64(31) | np.uint64(k % 32))
+    return np.concatenate(out), least
 
 
 def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int, similar: int) -> DataFrame:
-    """``id``, ``n`` (size of the set), ``set`` (a number for its content) and ``signatures``, which only the first copy in a batch has."""
+    """``id``, ``n`` (size of the set), ``set`` (a number for its content), and its ``signatures`` and ``least`` shares.
+
+    Of copies in a batch only the first has signatures.
+    """
     source = keyed_text(docs, id_col, text_col, as_bytes=True)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
-            sizes, keys, signed, met = [], [], [], set()
+            sizes, keys, signed, least, met = [], [], [], [], set()
             for text in batch.column("text").to_pylist():
                 found = shingles(text, hashes, size)
                 key = int(mixed(mixed(found).sum(dtype=np.uint64) + np.uint64(len(found))).astype(np.int64)) if len(found) else None
                 sizes.append(len(found))
                 keys.append(key)
-                signed.append(found[:0] if key in met or key is None else signatures(found, similar))
+                made, shares = (found[:0], []) if key in met or key is None else signatures(found, similar)
+                signed.append(made)
+                least.append(shares)
                 met.add(key)
             values = np.concatenate(signed).astype(np.int64) if signed else np.zeros(0, np.int64)
-            columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists(values, [len(s) for s in signed], pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "set", "signatures"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists(values, [len(s) for s in signed], pa.int64()), pa.array(least, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "set", "signatures", "least"])
+
+    numbers = ArrayType(LongType())
+    return source.mapInArrow(scan, schema_with(source, StructField("n", LongType()), StructField("set", LongType()), StructField("signatures", numbers), StructField("least", numbers)))
+
 
-    return source.mapInArrow(scan, schema_with(source, StructField("n", LongType()), StructField("set", LongType()), StructField("signatures", ArrayType(LongType()))))
+def tied_sets(found: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) such that similar sets are in one component."""
+    own = Window.partitionBy("signature")
+    met = found.select("set", F.explode("signatures").alias("signature"))
+    kind = F.col("signature").bitwiseAND(31).alias("class")
+    least = found.select("set", F.explode("least").alias("signature")).select("set", kind, F.shiftright("signature", 5).alias("least"))
+    least = saved(least.distinct(), "least")
+    for _ in range(PRUNINGS):
+        near = met.withColumn("a", F.min("set").over(own)).withColumn("b", F.max("set").over(own))
+        met = saved(near.where("a < b").select("set", "signature"), "met")
+        shares = met.groupBy("set", kind).agg(F.count_distinct("signature").alias("shares"))
+        able = saved(shares.join(least, ["set", "class"]).where("shares >= least").select("set", "class"), "able")
+        met = met.withColumn("class", kind).join(hinted(able), ["set", "class"], "left_semi").select("set", "signature")
+    return met.withColumn("a", F.min("set").over(own)).where("set <> a").select("a", F.col("set").alias("b"))
 
 
 def search(sets: list[np.ndarray], parts: np.ndarray, left: int, right: int, similar: int) -> Iterator[tuple[int, int]]:
@@ -138,11 +167,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     found = saved(document_sets(docs, id_col, text_col, size, similar), "sets")
     first = saved(found.where("set is not null").groupBy("set").agg(F.min("id").alias("first")), "firsts")
-    parts = found.select("set", F.explode("signatures").alias("signature"))
-    met = saved(parts.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("b"), F.count("*").alias("n")).where("a < b"), "met")
-    several = met.where("n > 2").select("signature", "a")
-    ties = met.select("a", "b").unionAll(parts.join(hinted(several), "signature").where("set <> a").select("a", F.col("set").alias("b")))
-    tied = components(ties)
+    tied = components(tied_sets(found))
     blocks = saved(tied.select(F.col("node").alias("set"), "root").unionAll(tied.select(F.col("root").alias("set"), "root").distinct()).join(first, "set"), "blocks")
     chosen = keyed_text(docs, id_col, text_col, as_bytes=True).join(hinted(blocks.select(F.col("first").alias("id"), "set", "root")), "id").dropDuplicates(["set"])
     dealt = pair_blocks(chosen.select("root", "set", "text"), "root", F.octet_length("text"), BLOCK_BYTES)
