@@ -64,89 +64,90 @@ class Prefixes:
         return self.first[bucket] + longer % self.parts[bucket]
 
 
-def earliest(order: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each suffix, taken in this order (by key, then by place), is the first with its key."""
-    sorted_keys = keys[order]
-    first = np.ones(len(order), bool)
-    first[1:] = sorted_keys[1:] != sorted_keys[:-1]
-    out = np.zeros(len(order), bool)
-    out[order] = first
+def repeated(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each suffix's key also stands at an earlier place, by id and then by start."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    several = order[np.append(same, False) | np.append(False, same)]
+    several = several[np.lexsort((starts[several], ids[several], keys[several]))]
+    out = np.zeros(len(keys), bool)
+    out[several[1:]] = keys[several][1:] == keys[several][:-1]
     return out
 
 
-def repeated_starts(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """``id`` and ``starts``: positions of windows that also occur earlier, in rows that each hold some of an id's.
+def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+    """``id`` and ``bounds``: start and end of each stretch of words to remove, for the ids that have any.
 
-    ``docs`` has ``id`` and ``text``. Earlier means a smaller id, or the same id and an earlier position.
+    ``docs`` has ``id`` and ``text``. Suffixes travel in packs, one for each batch of texts and group, and the repeats among
+    them travel back to their batch.
     """
     prefixes = Prefixes(first_words(docs, window), group_suffixes)
-    fields = [StructField("group", IntegerType()), StructField("starts", ArrayType(IntegerType())), StructField("keys", ArrayType(LongType()))]
+    id_field = docs.schema["id"]
+    pack = [StructField("batch", LongType()), StructField("ids", ArrayType(id_field.dataType)), StructField("sizes", ArrayType(IntegerType())), StructField("starts", ArrayType(IntegerType()))]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
-            ids = batch.column("id").to_pylist()
-            rank = np.argsort(np.array(ids), kind="stable")
-            texts = batch.column("text")
-            keys, groups, places, rows = [], [], [], []
-            for row in rank.tolist():
-                words = hashes.of(space_words(texts[row].as_py()))
-                found = window_hashes(words, window)
-                keys.append(found)
-                groups.append(prefixes.of(words, len(found)) if len(found) else np.zeros(0, np.int64))
-                places.append(np.arange(len(found), dtype=np.int32))
-                rows.append(np.full(len(found), row, np.int32))
-            key, group, place, row = map(np.concatenate, (keys, groups, places, rows)) if keys else (np.zeros(0, np.int64),) * 4
-            if not len(key):
+            ids = batch.column("id")
+            number = int(pd.util.hash_array(ids.to_numpy(zero_copy_only=False)).sum().astype(np.int64))
+            keys, groups = [], []
+            for text in batch.column("text").to_pylist():
+                words = hashes.of(space_words(text))
+                keys.append(window_hashes(words, window))
+                groups.append(prefixes.of(words, len(keys[-1])) if len(keys[-1]) else np.zeros(0, np.int64))
+            counts = np.array([len(k) for k in keys], np.int64)
+            if not counts.sum():
                 continue
+            key, group = np.concatenate(keys), np.concatenate(groups)
+            row = np.repeat(np.arange(len(counts)), counts)
+            start = np.arange(len(key)) - np.repeat(np.cumsum(counts) - counts, counts)
             # Repeats within the batch are settled here, so a frequent passage sends one suffix and not thousands.
-            first = earliest(np.argsort(key, kind="stable"), key)
-            group = np.where(first, group, -1 - row % prefixes.groups)
-            order = np.lexsort((place, row, group))
-            key, group, place, row = key[order], group[order], place[order], row[order]
-            cuts = np.flatnonzero((np.diff(group, prepend=group[0] - 1) != 0) | (np.diff(row, prepend=-1) != 0))
-            sizes = np.diff(cuts, append=len(key))
-            told = group >= 0
-            kept = np.add.reduceat(told.astype(np.int64), cuts)
-            columns = [
-                batch.column("id").take(pa.array(row[cuts])),
-                pa.array(np.where(group[cuts] < 0, -1 - group[cuts], group[cuts]).astype(np.int32)),
-                lists(place, sizes, pa.int32()),
-                lists(key[told].astype(np.int64), kept, pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "group", "starts", "keys"])
+            settled = repeated(key, ids.to_numpy(zero_copy_only=False)[row], start)
+            group[settled] = -1
+            order = np.argsort(group, kind="stable")
+            key, group, start, row = key[order], group[order], start[order], row[order]
+            ends = np.flatnonzero(np.diff(group, append=-2)) + 1
+            for a, b in zip([0, *ends[:-1]], ends):
+                cuts = np.flatnonzero(np.diff(row[a:b], prepend=-1))
+                told = key[a:b].astype(np.int64) if group[a] >= 0 else np.zeros(0, np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([number]),
+                    lists(ids.take(pa.array(row[a:b][cuts])), [len(cuts)], ids.type),
+                    lists(np.diff(cuts, append=b - a), [len(cuts)], pa.int32()),
+                    lists(start[a:b], [b - a], pa.int32()),
+                    pa.array([group[a] if group[a] >= 0 else number % prefixes.groups], pa.int32()),
+                    lists(told, [len(told)], pa.int64()),
+                ], ["batch", "ids", "sizes", "starts", "group", "keys"])
 
     def later(group: pd.DataFrame) -> pd.DataFrame:
-        known = group["keys"].map(len) == 0  # settled before
-        open_rows = group[~known].sort_values("id", kind="stable")
-        if len(open_rows):
-            keys, starts = np.concatenate(open_rows["keys"].to_numpy()), np.concatenate(open_rows["starts"].to_numpy())
-            sizes = open_rows["keys"].map(len).to_numpy()
-            repeat = ~earliest(np.argsort(keys, kind="stable"), keys)
-            counts = np.add.reduceat(repeat.astype(np.int64), np.cumsum(sizes) - sizes)
-            found = np.split(starts[repeat], np.cumsum(counts)[:-1])
-            open_rows = open_rows.assign(starts=pd.Series(found, index=open_rows.index, dtype=object))[counts > 0]
-        return pd.concat([group.loc[known, ["id", "starts"]], open_rows[["id", "starts"]]])
-
-    found = docs.mapInArrow(suffixes, schema_with(docs, *fields))
-    return found.groupBy("group").applyInPandas(later, schema_with(docs, fields[1]))
-
-
-def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """``id`` and ``bounds``: start and end of each stretch of words to remove, for the ids that have any."""
-    starts = repeated_starts(docs, window, group_suffixes).groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = []
-            for found in batch.column("starts"):
-                at = np.sort(np.asarray(found.values))
-                gaps = np.flatnonzero(np.diff(at) > window)
-                bounds.append(np.stack([at[np.append(0, gaps + 1)], at[np.append(gaps, len(at) - 1)] + window], 1).ravel())
-            values = np.concatenate(bounds) if bounds else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(values, [len(b) for b in bounds], pa.int32())], ["id", "bounds"])
-
-    return starts.mapInArrow(joined, schema_with(docs, StructField("bounds", ArrayType(IntegerType()))))
+        settled = group["keys"].map(len) == 0
+        packs = group[~settled]
+        if not len(packs):
+            return group[["batch", "ids", "sizes", "starts"]]
+        keys, starts = np.concatenate(packs["keys"].to_numpy()), np.concatenate(packs["starts"].to_numpy())
+        ids, sizes = np.concatenate(packs["ids"].to_numpy()), np.concatenate(packs["sizes"].to_numpy())
+        found = repeated(keys, np.repeat(ids, sizes), starts)
+        left = np.add.reduceat(found.astype(np.int32), np.cumsum(sizes) - sizes)
+        texts, places = np.cumsum(packs["ids"].map(len)), np.cumsum(packs["keys"].map(len))
+        rows = []
+        for number, a, b, c, d in zip(packs["batch"], [0, *texts[:-1]], texts, [0, *places[:-1]], places):
+            if found[c:d].any():
+                rows.append((number, ids[a:b][left[a:b] > 0], left[a:b][left[a:b] > 0], starts[c:d][found[c:d]]))
+        return pd.concat([group.loc[settled, ["batch", "ids", "sizes", "starts"]], pd.DataFrame(rows, columns=["batch", "ids", "sizes", "starts"])])
+
+    def joined(batch: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes, starts = (np.concatenate(batch[c].to_numpy()) for c in ("ids", "sizes", "starts"))
+        codes, names = pd.factorize(np.repeat(ids, sizes))
+        order = np.lexsort((starts, codes))
+        bounds = []
+        for at in np.split(starts[order], np.cumsum(np.bincount(codes))[:-1]):
+            gaps = np.flatnonzero(np.diff(at) > window)
+            bounds.append(np.stack([at[np.append(0, gaps + 1)], at[np.append(gaps, len(at) - 1)] + window], 1).ravel())
+        return pd.DataFrame({"id": names, "bounds": bounds})
+
+    sent = docs.mapInArrow(suffixes, StructType([*pack, StructField("group", IntegerType()), StructField("keys", ArrayType(LongType()))]))
+    back = sent.groupBy("group").applyInPandas(later, StructType(pack))
+    return back.groupBy("batch").applyInPandas(joined, schema_with(docs, StructField("bounds", ArrayType(IntegerType()))))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
