@@ -43,7 +43,7 @@ PATTERNS = {
     "phone": re.compile(r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\w)", re.ASCII),
     "name": re.compile(rf"\b(?:({'|'.join(TITLE_GENDER)})\b\.? +)?({_CAPITALISED})(?: +({_CAPITALISED}))?"),
 }
-NAME_HINT = re.compile(rf"\b(?:{'|'.join([*TITLE_GENDER, *' '.join(GIVEN.values()).split()])})\b")
+NAME_HINT = re.compile(rf"\b(?=[A-ZА-Я])(?:{'|'.join([*TITLE_GENDER, *' '.join(GIVEN.values()).split()])})\b")
 DIGITS = re.compile(r"\d", re.ASCII)
 MAX_DRAWS = 60
 
@@ -68,8 +68,9 @@ def names_in(text: str) -> Iterator[tuple[int, int, str]]:
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Entities as (start, end, kind), by start; of two that overlap, the one whose kind is listed first stays."""
     found: list[tuple[int, int, str]] = []
+    numbers = DIGITS.search(text)
     for kind, pattern in PATTERNS.items():
-        if kind == "email" and "@" not in text:
+        if "@" not in text if kind == "email" else not numbers and kind != "name":
             continue
         spans = names_in(text) if kind == "name" else ((*m.span(), kind) for m in pattern.finditer(text))
         found += [s for s in spans if not any(s[0] < b and a < s[1] for a, b, _ in found)] if found else list(spans)
@@ -169,14 +170,16 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     """
     found = saved(document_entities(docs, id_col, text_col), "entities")
     draws = later_draws(found, key)
-    later = saved(found.join(hinted(draws), ["kind", "value"]).groupBy("id").agg(F.collect_set(F.struct("kind", "value", "draw")).alias("draws")), "draws")
+    drawn = F.when(F.col("draw").isNotNull(), F.struct("kind", "value", "draw"))
+    later = saved(found.join(hinted(draws), ["kind", "value"], "left").groupBy("id").agg(F.collect_set(drawn).alias("draws")), "draws")
     source = keyed_text(docs, id_col, text_col)
     known = later.select(F.col("id").alias("_id"), "draws")
     joined = source.join(hinted(known), source["id"].eqNullSafe(known["_id"]), "left").select("id", "text", "draws")
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [replaced(t, key, {(d["kind"], d["value"]): d["draw"] for d in ds or []}) for t, ds in zip(batch.column("text").to_pylist(), batch.column("draws").to_pylist())]
+            # Texts in which nothing was found have no list of draws, and are not searched again.
+            rows = [(t, 0) if ds is None else replaced(t, key, {(d["kind"], d["value"]): d["draw"] for d in ds}) for t, ds in zip(batch.column("text").to_pylist(), batch.column("draws").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([n for _, n in rows], pa.int64()), pa.array([t for t, _ in rows], pa.string())], ["id", "n_entities", "text"])
 
     return joined.mapInArrow(change, schema_with(source, StructField("n_entities", LongType()), StructField("text", StringType())))
