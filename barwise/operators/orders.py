@@ -27,12 +27,15 @@ OPEN_FILL_STRENGTH = 2.0
 OPEN_FILL_GAP = 1.02
 
 
-def conform_orders(orders: DataFrame) -> DataFrame:
-    """Current order schema: later columns exist (NULL when absent) and a NULL trade type is a buy."""
+def conform_orders(orders: DataFrame, fill_trade_type: bool = True) -> DataFrame:
+    """Current order schema: later columns exist (NULL when absent) and a NULL trade type is a buy.
+
+    Jobs that write the book back leave trade types as they are stored.
+    """
     cols = []
     for name, typ in ORDER_COLUMNS:
         c = F.col(name).cast(typ) if name in orders.columns else F.lit(None).cast(typ)
-        if name == "trade_type":
+        if name == "trade_type" and fill_trade_type:
             c = F.coalesce(c, F.lit(TRADE_BUY).cast(typ))
         cols.append(c.alias(name))
     return orders.select(*cols)

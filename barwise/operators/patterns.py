@@ -623,7 +623,10 @@ def pattern_inputs(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     part = ", ".join(["symbol", *keys])
     over = f"OVER (PARTITION BY {part} ORDER BY date ROWS BETWEEN"
     base = df.selectExpr(
-        "*", f"avg(close) {over} 9 PRECEDING AND CURRENT ROW) AS _m10",
+        "*",
+        # Summed in whole cents: the mean of equal closes is that close.
+        f"sum(CAST(round(close * 100) AS BIGINT)) {over} 9 PRECEDING AND CURRENT ROW)"
+        f" / (100D * count(close) {over} 9 PRECEDING AND CURRENT ROW)) AS _m10",
         f"collect_list(close) {over} 14 PRECEDING AND CURRENT ROW) AS _last15",
     )
     return _with_lags(base, keys)

@@ -86,7 +86,8 @@ def exit_signals(positions: DataFrame, qfq: DataFrame, hfq: DataFrame, as_of,
         F.element_at("_s", -1)["close"].alias("last_close"),
         F.element_at("_s", -1)["hfq_close"].alias("_hc"),
         F.when(n >= 2, F.element_at("_s", -2)["close"]).otherwise(F.element_at("_s", -1)["close"]).alias("_prev"),
-        (F.aggregate(last20, F.lit(0.0), lambda a, v: a + v) / F.size(last20)).alias("_ma20"),
+        # Summed in whole cents: the mean of equal closes is that close.
+        (F.aggregate(last20, F.lit(0).cast("bigint"), lambda a, v: a + F.round(v * 100).cast("bigint")) / (F.size(last20) * 100.0)).alias("_ma20"),
         m["macd_hist"].alias("_h0"),
         m["hist_1"].alias("_h1"),
     )

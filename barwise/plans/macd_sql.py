@@ -93,7 +93,7 @@ feats AS (
   FROM per
 ),
 feats2 AS (
-  SELECT *, list_reduce(closes[-least(n, 20):], lambda a, v: a + v, 0.0::DOUBLE) / least(n, 20) AS ma20,
+  SELECT *, list_reduce(closes[-least(n, 20):], lambda a, v: a + round(v * 100), 0.0::DOUBLE) / (100 * least(n, 20)) AS ma20,
          {SEEDED_FOLD} AS r
   FROM feats
 ),
@@ -240,7 +240,7 @@ new AS (
 ),
 book AS (
   SELECT account_id, symbol, signal_date, planned_buy_price, signal_close,
-         CAST(coalesce(trade_type, 0) AS TINYINT) AS trade_type, status, signal_strength, atr_pct
+         trade_type, status, signal_strength, atr_pct
   FROM pending_orders
 )
 SELECT * FROM book b WHERE NOT EXISTS (

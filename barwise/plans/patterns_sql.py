@@ -10,7 +10,8 @@ lags AS (
          row_number() OVER ({_W}) AS n,
          lag(open, 1) OVER ({_W}) AS o1, lag(close, 1) OVER ({_W}) AS c1,
          lag(open, 2) OVER ({_W}) AS o2, lag(close, 2) OVER ({_W}) AS c2,
-         avg(close) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS m10,
+         sum(round(close * 100)) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+           / (100.0::DOUBLE * count(close) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)) AS m10,
          list(close) OVER ({_W} ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) AS last15
   FROM panel
 )"""

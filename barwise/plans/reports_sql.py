@@ -131,7 +131,7 @@ FROM pending_orders o WHERE o.status = 0
 EXPIRE_ORDERS_SQL = f"""
 WITH s AS {_SESSIONS}
 SELECT o.account_id, o.symbol, o.signal_date, o.planned_buy_price, o.signal_close,
-       CAST(coalesce(o.trade_type, 0) AS TINYINT) AS trade_type,
+       o.trade_type,
        CAST(CASE WHEN o.status = 0
                   AND (SELECT count(*) FROM s WHERE s.d > o.signal_date AND s.d <= {AS_OF_SQL}) > 2
                  THEN 2 ELSE o.status END AS TINYINT) AS status,

@@ -25,6 +25,11 @@ def _orders(spark, data_dir) -> DataFrame:
     return orders.conform_orders(read_table(spark, data_dir, "pending_orders"))
 
 
+def _stored_orders(spark, data_dir) -> DataFrame:
+    """The order book to be written back, with its rows as stored."""
+    return orders.conform_orders(read_table(spark, data_dir, "pending_orders"), fill_trade_type=False)
+
+
 def _positions(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "virtual_portfolio")
 
@@ -47,7 +52,7 @@ def trading_day_gaps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 def expire_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = orders.VALID_SESSIONS,
                   out_dir: str | None = None) -> DataFrame:
     """Expire pending orders older than their validity and write the updated order table."""
-    updated = orders.expire(_orders(spark, data_dir), stored_bars(spark, data_dir), as_of, days)
+    updated = orders.expire(_stored_orders(spark, data_dir), stored_bars(spark, data_dir), as_of, days)
     out = out_dir or run_folder(spark, "expire_orders")
     return write_table(updated, f"{out}/pending_orders")
 
@@ -58,7 +63,7 @@ def orders_from_picks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, t
     bars = stored_bars(spark, data_dir)
     picks = [r.asDict() for r in screens.screen(bars, [as_date(as_of)], top_n).collect()]
     new = orders.picks_to_orders(_accounts(spark, data_dir), _positions(spark, data_dir), picks, as_of)
-    book = orders.upsert(_orders(spark, data_dir), new, orders.ORDER_KEY)
+    book = orders.upsert(_stored_orders(spark, data_dir), new, orders.ORDER_KEY)
     out = out_dir or run_folder(spark, "orders_from_picks")
     return write_table(book, f"{out}/pending_orders")
 
@@ -232,7 +237,9 @@ def apply_trade_batch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     buys = write_table(fills, f"{out}/buys")
     sales = write_table(_sales(spark, data_dir, t), f"{out}/sales")
     pos = _positions(spark, data_dir)
-    new_rows = buys.select(
+    # Several orders for one symbol may fill; the position is that of the latest.
+    latest = F.max_by(F.struct(*buys.columns), F.struct("fill_date", "signal_date")).alias("_buy")
+    new_rows = buys.groupBy("account_id", "symbol").agg(latest).select("_buy.*").select(
         "account_id", "symbol", F.col("fill_date").alias("buy_date"), F.col("price").alias("buy_price"),
         F.col("price_hfq").alias("buy_price_hfq"), "shares", F.col("atr_pct").alias("atr_pct_buy"),
     )
@@ -240,7 +247,7 @@ def apply_trade_batch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     updated = orders.upsert(kept, new_rows, positions.POSITION_KEY)
     result = write_table(updated, f"{out}/virtual_portfolio")
 
-    book = _orders(spark, data_dir)
+    book = _stored_orders(spark, data_dir)
     last_fill = buys.groupBy("account_id", "symbol").agg(F.max("fill_date").alias("_fill"))
     marked = book.join(last_fill, ["account_id", "symbol"], "left").withColumn(
         "status",

@@ -13,6 +13,7 @@ table with ``resolve``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
@@ -76,7 +77,10 @@ def resolve(stored: DataFrame, log: DataFrame | None) -> DataFrame:
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """The change log, or None if no batch has been written yet."""
     try:
         return spark.read.parquet(log_dir)
-    except Exception:  # no batch has been written yet
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -171,7 +171,7 @@ def exit_mask(stock: pd.DataFrame, pos: dict, t: dt.date, days: int = 60):
     atr = pos["atr_pct_buy"]
     atr = 0.03 if atr is None or atr != atr or atr <= 0 else atr
     closes = list(panel["close"])
-    ma20 = sum(closes[-20:]) / len(closes[-20:])
+    ma20 = sum(round(c * 100) for c in closes[-20:]) / (100 * len(closes[-20:]))
     prev = closes[-2] if len(closes) >= 2 else closes[-1]
     mask = 0
     if pnl <= -200.0 * atr:
