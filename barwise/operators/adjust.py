@@ -81,6 +81,12 @@ def hfq_panel(bars: DataFrame, as_of, n: int = 320) -> DataFrame:
     return backward_adjust(panel_window(bars, as_of, n))
 
 
+def symbol_panel(bars: DataFrame, symbol: str, as_of, n: int = 320) -> DataFrame:
+    """The forward-adjusted panel of one symbol, over the same dates as the whole market's."""
+    own = F.col("symbol") == symbol
+    return forward_adjust(hfq_panel(bars, as_of, n).where(own), latest_factor(bars.where(own), as_of))
+
+
 def qfq_panel(bars: DataFrame, as_of, n: int = 320) -> DataFrame:
     """The forward-adjusted panel every indicator and screen reads."""
     return forward_adjust(hfq_panel(bars, as_of, n), latest_factor(bars, as_of))

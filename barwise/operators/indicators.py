@@ -90,14 +90,16 @@ INDICATOR_PANEL_COLUMNS = [
 ]
 
 
-def market_regime(panel: DataFrame, index_symbol: str = "000001.SH") -> DataFrame:
+def market_regime(panel: DataFrame, index_symbol: str = "000001.SH", dates: DataFrame | None = None) -> DataFrame:
     """Exposure cap for every panel date from the index's last 20 closes <= that date.
 
+    With the panel's ``dates`` given, the panel needs to hold the index alone.
+
     1.0 when MA5 >= MA20, 0.5 when MA5 >= 0.98 * MA20, else 0.3; 1.0 with fewer
     than 20 index bars.  The index series is forward-filled onto every panel
     date, so a date without an index bar uses the index's latest earlier bars.
     """
-    dates = panel.select("date").distinct()
+    dates = dates if dates is not None else panel.select("date").distinct()
     index = panel.where(F.col("symbol") == index_symbol).select("date", to_cents(F.col("close")).alias("_c"))
     w = Window.orderBy("date")
     stats = index.select(

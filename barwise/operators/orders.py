@@ -7,11 +7,12 @@ Order keys are ``(account_id, symbol, signal_date)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.labels import STATUS_EXPIRED, STATUS_PENDING, TRADE_BUY
-from barwise.functions.rounding import round_half_away
+from barwise.functions.rounding import round_cents, round_half_away, to_cents
+from barwise.operators.adjust import bar_factor
 from barwise.operators.calendar import as_date, sessions_upto_index, trading_day_gap
 
 ORDER_KEY = ["account_id", "symbol", "signal_date"]
@@ -74,10 +75,14 @@ def triggers(orders: DataFrame, positions: DataFrame, bars: DataFrame, as_of, da
     signal strength is at least 2 and the open is within 2% of the signal close
     ('open').  Returns ``ORDER_KEY + fill_date, price, kind, price_hfq``.
     """
+    fresh = pending(orders).join(positions.select("account_id", "symbol"), ["account_id", "symbol"], "left_anti")
+    return first_fills(fresh, bars, as_of, days)
+
+
+def first_fills(orders: DataFrame, bars: DataFrame, as_of, days: int = VALID_SESSIONS) -> DataFrame:
+    """The fills of ``triggers`` for every buy among ``orders``, whatever its status."""
     t = as_date(as_of)
-    buys = orders.where(
-        (F.col("status") == STATUS_PENDING) & (F.col("trade_type").isNull() | (F.col("trade_type") == TRADE_BUY))
-    ).join(positions.select("account_id", "symbol"), ["account_id", "symbol"], "left_anti")
+    buys = orders.where(F.col("trade_type").isNull() | (F.col("trade_type") == TRADE_BUY))
     index = sessions_upto_index(bars, t, buys.select("signal_date"))
     lookup = F.broadcast(index.select(F.col("day").alias("signal_date"), F.col("sessions").alias("_s"),
                                       F.col("total").alias("_total")))
@@ -172,6 +177,29 @@ def size_lots(df: DataFrame, fee_rate: float = 0.0005, lot: int = 100) -> DataFr
     )
 
 
+def fill_histories(fills: DataFrame, bars: DataFrame, days: int) -> DataFrame:
+    """qfq bars of each filled symbol over the ``days`` up to its fill date, anchored at that date.
+
+    Bars meet fills by symbol and month, so each bar is copied only for the fills near it.
+    Returns ``symbol, asof, date, close, volume``.
+    """
+    pairs = fills.select("symbol", F.col("fill_date").alias("asof")).distinct()
+    months = pairs.withColumn("_from", F.date_sub("asof", days)).withColumn(
+        "_month", F.explode(F.sequence(F.trunc("_from", "month"), F.trunc("asof", "month"), F.expr("interval 1 month")))
+    )
+    upto = Window.partitionBy("symbol").orderBy("date")
+    factor = F.last(F.when(F.col("close") > 0, F.col("adjclose") / F.col("close")), ignorenulls=True).over(upto)
+    history = bars.join(pairs.select("symbol").distinct(), "symbol", "left_semi").select(
+        "symbol", "date", "volume", F.trunc("date", "month").alias("_month"), factor.alias("_factor"),
+        (round_cents(F.col("close") * bar_factor()) / F.lit(100.0)).alias("_hfq"),
+    )
+    near = history.join(months, ["symbol", "_month"]).where(F.col("date").between(F.col("_from"), F.col("asof")))
+    anchor = F.max_by("_factor", "date").over(Window.partitionBy("symbol", "asof"))
+    return near.withColumn("_anchor", anchor).where(F.col("_anchor").isNotNull()).select(
+        "symbol", "asof", "date", (round_cents(F.col("_hfq") / F.col("_anchor")) / F.lit(100.0)).alias("close"), "volume"
+    )
+
+
 def confirm_entries(limit_fills: DataFrame, slices: DataFrame) -> DataFrame:
     """Quality check of limit fills on each fill date's own qfq history (``slices`` keyed by ``asof``).
 
@@ -195,7 +223,8 @@ def confirm_entries(limit_fills: DataFrame, slices: DataFrame) -> DataFrame:
     )
     prev_mean = F.aggregate(prev_vols, F.lit(0.0), lambda a, v: a + v) / F.size(prev_vols)
     last20 = F.slice(closes, -1 * F.least(n, F.lit(20)), F.least(n, F.lit(20)))
-    ma20 = F.aggregate(last20, F.lit(0.0), lambda a, v: a + v) / F.size(last20)
+    # Summed in whole cents, so that the order of summation does not matter.
+    ma20 = F.aggregate(last20, F.lit(0).cast("bigint"), lambda a, v: a + to_cents(v)) / (F.size(last20) * 100.0)
     last = F.element_at("_h", -1)
     m = macd.seeded_fold(closes)
     feats = arrays.select(

@@ -318,15 +318,16 @@ def _build_standard(b: Bars) -> dict[str, str]:
         inside & b.black(2) & b.white(1) & (c(0) > o(2)),
         inside & b.white(2) & b.black(1) & (c(0) < o(2)),
     )
-    p["3LINESTRIKE"] = _signed(
-        b.black(3) & b.black(2) & b.black(1) & (c(2) < c(3)) & (c(1) < c(2))
-        & (o(2) >= b.bot(3) - b.near(3)) & (o(2) <= b.top(3) + b.near(3))
-        & (o(1) >= b.bot(2) - b.near(2)) & (o(1) <= b.top(2) + b.near(2))
-        & b.white(0) & (o(0) < c(1)) & (c(0) > o(3)),
-        b.white(3) & b.white(2) & b.white(1) & (c(2) > c(3)) & (c(1) > c(2))
-        & (o(2) >= b.bot(3) - b.near(3)) & (o(2) <= b.top(3) + b.near(3))
+    # The strike is read as a pause: the sign is that of the three candles before it.
+    in_reach = (
+        (o(2) >= b.bot(3) - b.near(3)) & (o(2) <= b.top(3) + b.near(3))
         & (o(1) >= b.bot(2) - b.near(2)) & (o(1) <= b.top(2) + b.near(2))
+    )
+    p["3LINESTRIKE"] = _signed(
+        b.white(3) & b.white(2) & b.white(1) & (c(2) > c(3)) & (c(1) > c(2)) & in_reach
         & b.black(0) & (o(0) > c(1)) & (c(0) < o(3)),
+        b.black(3) & b.black(2) & b.black(1) & (c(2) < c(3)) & (c(1) < c(2)) & in_reach
+        & b.white(0) & (o(0) < c(1)) & (c(0) > o(3)),
     )
     p["3OUTSIDE"] = _signed(
         b.black(2) & b.white(1) & (c(1) > o(2)) & (o(1) < c(2)) & (c(0) > c(1)),

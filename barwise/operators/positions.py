@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.labels import (
+    REASON_BEARISH_PATTERN,
     REASON_BELOW_BAND_MIDDLE,
     REASON_BELOW_MA20,
     REASON_HELD_TOO_LONG,
@@ -56,13 +57,15 @@ def exposure_headroom(accounts: DataFrame, positions: DataFrame, bars: DataFrame
 
 
 def exit_signals(positions: DataFrame, qfq: DataFrame, hfq: DataFrame, as_of,
-                 days: int = EXIT_LOOKBACK_DAYS) -> DataFrame:
+                 days: int = EXIT_LOOKBACK_DAYS, bearish: DataFrame | None = None) -> DataFrame:
     """Exit reason bits of every position bought before T from its last bar within ``days``.
 
     ``qfq`` and ``hfq`` are the panels anchored at T.  Bits: 1 stop loss
     (hfq return at or below -2 x the entry ATR ratio), 2 close under the
     20-bar mean, 4 held 200 calendar days, 8 crossed below the mean, 32 MACD
-    histogram fell (over 30 bars).  Returns rows with a non-zero mask.
+    histogram fell (over 30 bars).  With ``bearish``, the (symbol, date) of bars
+    that complete a bearish pattern, also 16 if the last bar is one of them.
+    Returns rows with a non-zero mask.
     """
     t = as_date(as_of)
     held = positions.where(F.col("buy_date") < F.lit(t))
@@ -92,6 +95,11 @@ def exit_signals(positions: DataFrame, qfq: DataFrame, hfq: DataFrame, as_of,
         m["hist_1"].alias("_h1"),
     )
     j = held.join(feats, "symbol", "inner")
+    flagged = F.lit(False)
+    if bearish is not None:
+        marks = bearish.select("symbol", F.col("date").alias("last_date"), F.lit(True).alias("_bearish"))
+        j = j.join(marks, ["symbol", "last_date"], "left")
+        flagged = F.col("_bearish")
     b = F.coalesce(F.col("buy_price_hfq"), F.col("buy_price"))
     pnl = F.when(b <= 0, F.lit(0.0)).otherwise(F.lit(100.0) * (F.col("_hc") - b) / b)
     a = F.when(F.col("atr_pct_buy").isNull() | (F.col("atr_pct_buy") <= 0), F.lit(DEFAULT_ATR_PCT)).otherwise(
@@ -108,6 +116,7 @@ def exit_signals(positions: DataFrame, qfq: DataFrame, hfq: DataFrame, as_of,
         + bit(F.datediff(F.lit(t), F.col("buy_date")) >= MAX_HOLD_DAYS, REASON_HELD_TOO_LONG)
         + bit((F.col("_ma20") > 0) & (F.col("_prev") > F.col("_ma20")) & (F.col("_ma20") > F.col("last_close")),
               REASON_BELOW_BAND_MIDDLE)
+        + bit(flagged, REASON_BEARISH_PATTERN)
         + bit((F.col("_n") > 30) & F.col("_h0").isNotNull() & F.col("_h1").isNotNull()
               & (F.col("_h0") < F.col("_h1")), REASON_MACD_FELL)
     ).cast("int")

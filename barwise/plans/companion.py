@@ -49,7 +49,8 @@ def new_rows(vendor: DataFrame, universe: DataFrame, stored: DataFrame, flag: st
     incoming = cleaned.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(t))).join(
         universe, "symbol", "left_semi"
     )
-    return incoming.join(stored.select("symbol", "date"), ["symbol", "date"], "left_anti").select(*ADJUSTED_COLUMNS)
+    overlap = stored.where(F.col("date") >= F.lit(start)).select("symbol", "date")
+    return incoming.join(overlap, ["symbol", "date"], "left_anti").select(*ADJUSTED_COLUMNS)
 
 
 def incremental_update(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
@@ -67,9 +68,13 @@ def incremental_update(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return write_table(qfq, f"{out}/daily_qfq"), write_table(hfq, f"{out}/daily_hfq")
 
 
-def companion_incremental_update(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The updated forward-adjusted table, one row per (symbol, date)."""
-    return incremental_update(spark, data_dir, as_of)[0]
+def companion_incremental_update(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                                 stored_hfq: DataFrame | None = None) -> DataFrame:
+    """The updated forward-adjusted table, one row per (symbol, date).
+
+    ``stored_hfq`` is the backward-adjusted table of the last run, which the new rows are added to.
+    """
+    return incremental_update(spark, data_dir, as_of, out_dir, stored_hfq)[0]
 
 
 def momentum_screen(adjusted: DataFrame, top_k: int = TOP_K) -> DataFrame:
@@ -119,7 +124,8 @@ def companion_momentum_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return momentum_screen(read_table(spark, data_dir, "daily_qfq"))
 
 
-def companion_daily_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def companion_daily_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                        stored_hfq: DataFrame | None = None) -> DataFrame:
     """Append the day's vendor bars (both tables written), then screen the updated table."""
-    qfq, _ = incremental_update(spark, data_dir, as_of)
+    qfq, _ = incremental_update(spark, data_dir, as_of, out_dir, stored_hfq)
     return momentum_screen(qfq)

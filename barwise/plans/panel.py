@@ -96,4 +96,7 @@ def seeded_macd(
 def market_regime(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = PANEL_DATES, index_symbol: str = INDEX_SYMBOL
 ) -> DataFrame:
-    return indicators.market_regime(qfq_panel(spark, data_dir, as_of, n), index_symbol)
+    """Exposure cap of every panel date from the market index's trend."""
+    bars = stored_bars(spark, data_dir)
+    dates = adjust.panel_window(bars, as_of, n).select("date").distinct()
+    return indicators.market_regime(adjust.symbol_panel(bars, index_symbol, as_of, n), index_symbol, dates)

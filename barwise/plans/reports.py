@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise import DEFAULT_AS_OF
 from barwise.functions.dates import is_weekday, session_date
 from barwise.functions.labels import decode_reasons, money_text, side_label, signed_percent_text
-from barwise.functions.rounding import round_half_even_int
+from barwise.functions.rounding import round_half_away, round_half_even_int
 from barwise.functions.symbols import listing_board, split_symbol
 from barwise.operators import adjust, calendar, performance, positions, retention, screens
 from barwise.operators.calendar import as_date
@@ -38,10 +38,38 @@ def bar_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def adjustment_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_median(values: DataFrame, column: str, scratch: str) -> DataFrame:
+    """One row with the count and the exact median of ``column`` (the mean of both middle values).
+
+    Distinct values are split by range, so only the one or two ranges that hold a middle rank are sorted.
+    The split is written to the folder ``scratch``.
+    """
+    counted = values.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    split = write_table(counted.repartitionByRange("_v").withColumn("_range", F.spark_partition_id()), scratch)
+    # one row per range: as many as there are shuffle partitions
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = split.groupBy("_range").agg(F.sum("_c").alias("_size")).select(
+        "_range", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_skipped"),
+        F.sum("_size").over(Window.partitionBy()).alias("_n"),
+    )
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = ranges.where((F.col("_skipped") < high) & (F.col("_skipped") + F.col("_size") >= low))
+    upto = Window.partitionBy("_range").orderBy("_v")
+    ranked = split.join(F.broadcast(middle), "_range").withColumn("_last", F.col("_skipped") + F.sum("_c").over(upto))
+
+    def at(rank):
+        return F.min(F.when(F.col("_last") >= rank, F.col("_v")))
+
+    return ranked.agg(F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n"), ((at(low) + at(high)) / 2).alias("median"))
+
+
+def adjustment_sanity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact median of adjclose/close; flagged when under 1 (prices not backward-adjusted)."""
-    agg = _ratios(spark, data_dir).agg(F.count("r").cast("bigint").alias("ratios"), F.median("r").alias("median"))
-    return agg.select("ratios", "median", F.coalesce(F.col("median") < 1, F.lit(False)).alias("flagged"))
+    out = out_dir or run_folder(spark, "adjustment_sanity")
+    found = exact_median(_ratios(spark, data_dir), "r", f"{out}/ratios")
+    return found.select(
+        F.col("n").alias("ratios"), "median", F.coalesce(F.col("median") < 1, F.lit(False)).alias("flagged")
+    )
 
 
 def adjustment_ratio_median_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -175,6 +203,38 @@ def equity_curve(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     )
 
 
+def equity_curve_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker account's daily total, rebuilt from its fills and the closes, beside the broker's own figure.
+
+    Covers every session between the account's first and last stored day; ``status`` is 'match' to the
+    cent, 'differs', or 'missing' where the broker has no row.
+    """
+    stored = read_table(spark, data_dir, "broker_history").select(
+        "account_id", "date", round_half_away("total_assets", 2).alias("stored_assets")
+    ).dropDuplicates(["account_id", "date"])
+    last = stored.agg(F.max("date")).first()[0] or as_date(DEFAULT_AS_OF)
+    span = stored.groupBy("account_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    columns = ["fill_id", "account_id", "symbol", "trade_date", "trade_type", "price", "shares", "fee"]
+    fills = read_table(spark, data_dir, "broker_fills").dropDuplicates(["fill_id"]).select(*columns)
+    # An empty trade on the first stored day, so that accounts without trades have a curve too.
+    opening = span.select(
+        F.lit(None).alias("fill_id"), "account_id", F.lit("").alias("symbol"), F.col("_first").alias("trade_date"),
+        *[F.lit(0).alias(c) for c in columns[4:]],
+    )
+    cents = stored_bars(spark, data_dir).withColumn("close", round_half_away("close", 2))
+    curve = performance.equity_curve(
+        fills.unionByName(opening), read_table(spark, data_dir, "broker_accounts"), cents, last
+    )
+    both = curve.join(span, "account_id").where(F.col("date").between(F.col("_first"), F.col("_last"))).join(
+        stored, ["account_id", "date"], "left"
+    ).withColumn("difference", round_half_away(F.col("total_assets") - F.col("stored_assets"), 2))
+    status = F.when(F.col("stored_assets").isNull(), "missing").when(F.col("difference") == 0, "match").otherwise("differs")
+    return both.select(
+        F.col("account_id").cast("bigint"), "date", "cash", "market_value", "total_assets", "stored_assets", "difference",
+        status.alias("status"),
+    )
+
+
 def account_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One report row per account on T: balances, exposure, profit, risk metrics and activity."""
     t = as_date(as_of)
@@ -187,7 +247,7 @@ def account_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
         F.max_by("daily_pnl", "date").alias("day_pnl"), F.max_by("daily_ret", "date").alias("day_ret")
     )
     risk = performance.sharpe_ratio(history).drop("days").join(
-        performance.annual_return_calmar(history, accounts).drop("days"), "account_id", "full"
+        performance.annual_return_calmar(history, accounts), "account_id", "full"
     )
     n_picks = screens.screen(bars, [t]).count()
     book = read_table(spark, data_dir, "pending_orders").where(F.col("status") == 0).groupBy("account_id").agg(
@@ -205,7 +265,7 @@ def account_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     total_pnl = assets - F.col("init_capital")
 
     def zero(c):
-        return F.coalesce(F.col(c), F.lit(0.0))
+        return F.when(F.col("days").isNull(), F.lit(0.0)).otherwise(F.col(c))
 
     return j.select(
         "account_id",

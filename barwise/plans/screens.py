@@ -3,14 +3,15 @@ the daily top-20 screen, its growth-board variant, the 90-day replay and the fun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise import DEFAULT_AS_OF
+from barwise import DEFAULT_AS_OF, INDEX_SYMBOL
 from barwise.functions.rounding import round_half_away
 from barwise.operators import adjust, indicators, screens
-from barwise.operators.calendar import as_date, last_n_dates
+from barwise.operators.calendar import as_date, last_n_dates, session_dates
 from barwise.sources.tables import stored_bars
+from barwise.storage import run_folder, write_table
 
 REPLAY_DATES = 90
 
@@ -81,6 +82,37 @@ def exclude_growth_boards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return screens.screen(stored_bars(spark, data_dir), [as_date(as_of)], top_n, exclude_growth=True)
 
 
+def pick_forward_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = REPLAY_DATES,
+                         top_n: int = screens.TOP_N, index_symbol: str = INDEX_SYMBOL) -> DataFrame:
+    """What the replayed screen's picks returned over the next 5 and 20 sessions, beside the market index.
+
+    A symbol without a bar on the later session counts with its last bar before it.  NULL where the
+    session lies after T.
+    """
+    bars = stored_bars(spark, data_dir)
+    replay = signal_history_replay(spark, data_dir, as_of, days, top_n).select("date", "symbol")
+    picks = write_table(replay, f"{run_folder(spark, 'pick_forward_returns')}/picks")
+    order = Window.orderBy("date")  # the calendar: a few hundred rows a year
+    sessions = session_dates(bars, as_of).select(
+        "date", F.lead("date", 5).over(order).alias("_s5"), F.lead("date", 20).over(order).alias("_s20")
+    )
+    asked = picks.union(picks.select("date", F.lit(index_symbol))).distinct().join(F.broadcast(sessions), "date")
+    # at most ``days`` times ``top_n`` picks and the index are sent to the bars
+    prices = bars.select("symbol", F.col("date").alias("_day"), "adjclose").join(F.broadcast(asked), "symbol")
+    returns = prices.groupBy("date", "symbol").agg(
+        F.expr("max_by(adjclose, _day) FILTER (WHERE _day <= date)").alias("_then"),
+        F.expr("max_by(adjclose, _day) FILTER (WHERE _day <= _s5)").alias("_p5"),
+        F.expr("max_by(adjclose, _day) FILTER (WHERE _day <= _s20)").alias("_p20"),
+    ).select(
+        "date", "symbol",
+        *[F.when(F.col("_then") > 0, F.col(p) / F.col("_then") - 1).alias(r) for p, r in [("_p5", "fwd_5d"), ("_p20", "fwd_20d")]],
+    )
+    index = returns.where(F.col("symbol") == index_symbol).select(
+        "date", F.col("fwd_5d").alias("index_5d"), F.col("fwd_20d").alias("index_20d")
+    )
+    return picks.join(returns, ["date", "symbol"], "left").join(index, "date", "left")
+
+
 def signal_history_replay(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = REPLAY_DATES,
                           top_n: int = screens.TOP_N) -> DataFrame:
     """The daily screen for each of the last ``days`` sessions, each seeing only data up to its date."""

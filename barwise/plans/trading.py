@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import DEFAULT_AS_OF, INDEX_SYMBOL
+from barwise.functions.rounding import round_half_away
 from barwise.functions.labels import REASON_ENTRY_FILL, STATUS_FILLED, STATUS_PENDING, TRADE_BUY, TRADE_SELL
-from barwise.operators import adjust, indicators, orders, positions, screens
+from barwise.operators import adjust, indicators, orders, patterns, positions, screens
 from barwise.operators.calendar import as_date
-from barwise.sources.tables import read_table, stored_bars
+from barwise.sources.tables import PRICE_COLUMNS, read_table, stored_bars
 from barwise.storage import run_folder, write_table
 
 LEDGER_COLUMNS = [
@@ -79,21 +80,28 @@ def entry_confirmation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     fills = orders.triggers(_orders(spark, data_dir), _positions(spark, data_dir), bars, as_of).where(
         F.col("kind") == "limit"
     )
-    fill_dates = [r["fill_date"] for r in fills.select("fill_date").distinct().collect()]
-    if not fill_dates:
-        return fills.select(*orders.ORDER_KEY, F.lit(True).alias("confirmed"), F.lit(None).cast("string").alias("reason"))
-    asof = screens.as_of_table(spark, bars, fill_dates)
-    # only the filled symbols' bars are copied into their fill dates' slices
-    filled = bars.join(fills.select("symbol").distinct(), "symbol", "left_semi")
-    slices = screens.slice_frame(filled, asof, fill_dates, slice_days=days)
-    return orders.confirm_entries(fills, slices)
+    return orders.confirm_entries(fills, orders.fill_histories(fills, bars, days))
+
+
+def entry_confirmation_replay(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """The entry check of every order that ever touched its limit, whatever became of the order.
+
+    Shows what the check would have refused; prices are compared to the cent.
+    """
+    bars = stored_bars(spark, data_dir)
+    cents = bars.withColumns({c: round_half_away(c, 2) for c in PRICE_COLUMNS})
+    fills = orders.first_fills(_orders(spark, data_dir), cents, as_of).where(F.col("kind") == "limit")
+    checked = orders.confirm_entries(fills, orders.fill_histories(fills, bars, days))
+    return fills.select(*orders.ORDER_KEY, "fill_date", "price").join(checked, orders.ORDER_KEY)
 
 
 def regime_ratio(bars: DataFrame, as_of, index_symbol: str = INDEX_SYMBOL) -> float:
     """Market-regime exposure cap on T (1.0 when T is not a panel date); a single scalar."""
     t = as_date(as_of)
-    panel = adjust.qfq_panel(bars, t)
-    row = indicators.market_regime(panel, index_symbol).where(F.col("date") == F.lit(t)).select("ratio").first()
+    dates = bars.where(F.col("date") == F.lit(t)).select("date").distinct()
+    panel = adjust.symbol_panel(bars, index_symbol, t)
+    dates = dates.union(panel.select("date")).distinct()
+    row = indicators.market_regime(panel, index_symbol, dates).where(F.col("date") == F.lit(t)).select("ratio").first()
     return float(row["ratio"]) if row is not None else 1.0
 
 
@@ -174,10 +182,18 @@ def _panels(bars, as_of):
     return adjust.forward_adjust(hfq, adjust.latest_factor(bars, t)), hfq
 
 
-def _exits(spark, data_dir, as_of):
+def _bearish_bars(qfq: DataFrame, held: DataFrame) -> DataFrame:
+    """(symbol, date) of the held symbols' bars that complete a bearish pattern."""
+    own = qfq.join(held.select("symbol").distinct(), "symbol", "left_semi")
+    return patterns.add_pattern_summary(patterns.add_patterns(own)).where(F.col("bear_score") > 0).select("symbol", "date")
+
+
+def _exits(spark, data_dir, as_of, bearish_patterns: bool = False):
     bars = stored_bars(spark, data_dir)
     qfq, hfq = _panels(bars, as_of)
-    return positions.exit_signals(_positions(spark, data_dir), qfq, hfq, as_of)
+    held = _positions(spark, data_dir)
+    bearish = _bearish_bars(qfq, held) if bearish_patterns else None
+    return positions.exit_signals(held, qfq, hfq, as_of, bearish=bearish)
 
 
 def exit_signals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -185,8 +201,8 @@ def exit_signals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return _exits(spark, data_dir, as_of)
 
 
-def _sales(spark, data_dir, as_of):
-    return positions.sale_proceeds(_exits(spark, data_dir, as_of), _positions(spark, data_dir),
+def _sales(spark, data_dir, as_of, bearish_patterns: bool = False):
+    return positions.sale_proceeds(_exits(spark, data_dir, as_of, bearish_patterns), _positions(spark, data_dir),
                                    stored_bars(spark, data_dir), as_of)
 
 
@@ -214,10 +230,14 @@ def _cash_change(accounts: DataFrame, deltas: DataFrame) -> DataFrame:
     ).drop("_d")
 
 
-def exit_and_sell(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Sell every position with an exit reason on T: write positions, ledger and cash; return the sales."""
+def exit_and_sell(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                  bearish_patterns: bool = False) -> DataFrame:
+    """Sell every position with an exit reason on T: write positions, ledger and cash; return the sales.
+
+    With ``bearish_patterns``, a bearish pattern on the last bar is a reason too.
+    """
     out = out_dir or run_folder(spark, "exit_and_sell")
-    sales = write_table(_sales(spark, data_dir, as_of), f"{out}/sales")
+    sales = write_table(_sales(spark, data_dir, as_of, bearish_patterns), f"{out}/sales")
     ledger_rows = _sale_ledger(sales, as_of)
     pos = _positions(spark, data_dir)
     write_table(pos.join(sales.select("account_id", "symbol"), ["account_id", "symbol"], "left_anti"),
@@ -229,6 +249,11 @@ def exit_and_sell(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_d
     return ledger_rows
 
 
+def bearish_pattern_exits(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The daily exit job with its bearish-pattern rule switched on."""
+    return exit_and_sell(spark, data_dir, as_of, out_dir, bearish_patterns=True)
+
+
 def apply_trade_batch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Merge T's fills and sales: write positions, orders, ledger and cash; return the new positions."""
     t = as_date(as_of)

@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from barwise.functions.rounding import round_half_away
 from barwise.functions.symbols import normalize_feed_symbol, split_symbol
@@ -23,14 +22,42 @@ from barwise.sources.tables import BAR_COLUMNS, PRICE_COLUMNS
 log = logging.getLogger(__name__)
 
 CSV_FIELDS = ["tradedate", "symbol", "high", "low", "open", "close", "adjclose", "volume", "amount"]
-CSV_SCHEMA = StructType([StructField(c, StringType(), True) for c in CSV_FIELDS])
 ARRIVAL = ["landed_at", "file_name", "line_no"]
 FEATURE_FIELDS = ["open", "high", "low", "close", "adjclose", "volume", "amount"]
 
 
-def scan_bar_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered end-of-day CSV files read as text with an explicit all-string schema."""
-    return spark.read.csv(path, header=True, schema=CSV_SCHEMA, enforceSchema=True)
+def scan_bar_csv(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
+    """End-of-day CSV files as text rows, with columns found by each file's header names.
+
+    Files may order their columns differently and hold up to ``max_columns`` of them.  A file without
+    ``adjclose`` takes its ``close``, one without ``volume`` or ``amount`` has 0 there; any other missing
+    column is NULL.  Without arrival columns, the file's name and time and the row's position stand in.
+    Quoted fields may hold commas, doubled quotes and line breaks.
+    """
+    cells = [f"_c{i}" for i in range(max_columns)]
+    raw = spark.read.csv(
+        path, schema=", ".join(f"{c} string" for c in cells), header=False, multiLine=True, escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, recursiveFileLookup=True,
+    ).select(
+        F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_time"), F.monotonically_increasing_id().alias("_line"),
+    )
+    # A file with line breaks in fields is read by one task, so its smallest line id is the header.
+    headers = raw.groupBy("_file").agg(F.min_by("_cells", "_line").alias("_header"))
+    rows = raw.join(headers, "_file").where(~F.col("_cells").eqNullSafe(F.col("_header")))
+    names = rows.withColumn("_names", F.transform("_header", lambda c: F.lower(F.trim(F.regexp_replace(c, "^\ufeff", "")))))
+
+    def cell(name: str, missing) -> F.Column:
+        at = F.array_position("_names", name).cast("int")
+        return F.when(at > 0, F.get("_cells", at - 1)).otherwise(missing)
+
+    absent = {"adjclose": cell("close", F.lit(None)), "volume": F.lit("0"), "amount": F.lit("0")}
+    return names.select(
+        *[cell(c, absent.get(c, F.lit(None))).alias(c) for c in CSV_FIELDS],
+        F.coalesce(cell("landed_at", F.lit(None)).try_cast("timestamp"), F.col("_time")).alias("landed_at"),
+        cell("file_name", F.col("_file")).alias("file_name"),
+        F.coalesce(cell("line_no", F.lit(None)).try_cast("bigint"), F.col("_line")).alias("line_no"),
+    )
 
 
 def as_text(rows: DataFrame) -> DataFrame:
@@ -87,7 +114,7 @@ def last_arrival(bars: DataFrame, key=("symbol", "date"), order=ARRIVAL) -> Data
     return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _instrument_decoder(fields: list[str]):
+def _instrument_decoder(fields: list[str], first_line: int):
     """The per-instrument decoder, built as a closure so Python workers need only NumPy and pandas."""
 
     def decode(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -98,7 +125,8 @@ def _instrument_decoder(fields: list[str]):
             if values.size == 0 or np.isnan(values[0]):
                 continue
             start = int(values[0])
-            series = values[1:].astype("float64")
+            series = values[1 + max(first_line - start, 0):].astype("float64")
+            start = max(start, first_line)
             columns[field] = pd.Series(series, index=np.arange(start, start + series.size))
         if not columns:
             return pd.DataFrame({"instrument": [], "line_no": [], **{f: [] for f in fields}})
@@ -119,12 +147,13 @@ def _instrument_decoder(fields: list[str]):
 DECODED_SCHEMA = "instrument string, line_no bigint, " + ", ".join(f"{f} double" for f in FEATURE_FIELDS)
 
 
-def decode_feature_files(files: DataFrame, calendar: DataFrame) -> DataFrame:
+def decode_feature_files(files: DataFrame, calendar: DataFrame, first_line: int = 0) -> DataFrame:
     """Decode ``features/<instrument>/<field>.day.bin`` files to daily rows with a ``date``.
 
     Files are grouped by instrument (at most one file per field, each bounded
     by the calendar span) and decoded with NumPy; the calendar line then maps
     to its day with a broadcast join (the calendar grows with the span only).
+    Values before calendar line ``first_line`` are left undecoded.
     """
     parts = F.split(F.col("path"), "/")
     named = files.select(
@@ -132,7 +161,7 @@ def decode_feature_files(files: DataFrame, calendar: DataFrame) -> DataFrame:
         F.regexp_extract(F.element_at(parts, -1), r"^(.*)\.day\.bin$", 1).alias("field"),
         "content",
     ).where(F.col("field").isin(FEATURE_FIELDS))
-    decoded = named.groupBy("instrument").applyInPandas(_instrument_decoder(list(FEATURE_FIELDS)), DECODED_SCHEMA)
+    decoded = named.groupBy("instrument").applyInPandas(_instrument_decoder(list(FEATURE_FIELDS), first_line), DECODED_SCHEMA)
     days = F.broadcast(
         calendar.select(F.col("line_no").cast("bigint").alias("line_no"), parse_iso_date(F.col("day")).alias("date"))
     )

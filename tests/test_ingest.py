@@ -130,6 +130,6 @@ def test_scan_landed_csv_files(spark):
         f.write("2026-12-31,SZ000001,5,4,4.5,--,9,10,100\n")
         f.write("2026-13-01,600002.SH,1,1,1,1,1,1,1\n")
     rows = landed.scan_bar_csv(spark, folder)
-    assert all(t == "string" for _, t in rows.dtypes)
+    assert all(dict(rows.dtypes)[c] == "string" for c in landed.CSV_FIELDS)
     bars = landed.clean_csv_bars(rows).collect()
     assert [(b["symbol"], b["high"], b["close"]) for b in bars] == [("600000.SH", 10.5, 10.2)]
