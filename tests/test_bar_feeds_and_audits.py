@@ -95,3 +95,31 @@ def test_strike_after_three_rising_candles_is_bullish(spark):
     bars = spark.createDataFrame(rows, "symbol string, date date, open double, close double, high double, low double, volume double")
     last = patterns.add_patterns(bars).orderBy(F.col("date").desc()).first()
     assert last["cdl_3LINESTRIKE"] == 1
+
+
+def test_reconciled_totals_match_a_plain_ledger(spark):
+    data = sf_dir("sf0.001")
+
+    def table(name):
+        return spark.read.parquet(f"{data}/{name}.parquet").collect()
+
+    closes = {}
+    for r in sorted(table("stock_prices"), key=lambda r: r["tradedate"]):
+        closes.setdefault(r["symbol"], []).append((r["tradedate"], round(r["close"], 2)))
+    capital = {r["account_id"]: r["init_capital"] for r in table("broker_accounts")}
+    fills = {r["fill_id"]: r for r in table("broker_fills")}.values()
+    stored = {(r["account_id"], r["date"]): r["total_assets"] for r in table("broker_history")}
+    found = reports.equity_curve_reconcile(spark, data).collect()
+    assert {r["account_id"] for r in found} == {a for a, _ in stored if a in capital}
+    for r in found:
+        cash, held = capital[r["account_id"]], {}
+        for f in fills:
+            if f["account_id"] == r["account_id"] and f["trade_date"] <= r["date"]:
+                side = 1 if f["trade_type"] == 0 else -1
+                cash -= side * f["price"] * f["shares"] + f["fee"]
+                held[f["symbol"]] = held.get(f["symbol"], 0) + side * f["shares"]
+        value = sum(n * next((c for d, c in reversed(closes.get(s, [])) if d <= r["date"]), 0) for s, n in held.items())
+        assert (r["cash"], r["market_value"]) == (pytest.approx(cash, abs=0.006), pytest.approx(value, abs=0.006))
+        own = stored.get((r["account_id"], r["date"]))
+        expected = "missing" if own is None else "match" if abs(cash + value - own) < 0.005 else "differs"
+        assert r["status"] == expected
