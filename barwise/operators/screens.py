@@ -4,11 +4,10 @@ For an as-of date D the screen reads the qfq panel anchored at D (the last 320
 sessions up to D, divided by each symbol's latest factor as of D), restricted
 to the 120 calendar days up to D, and recomputes every window inside that
 slice.  A replay over many dates must not let later prices leak into an
-earlier date, so each bar is copied once for every as-of date whose slice
-holds it (a bounded explode of at most 121 candidate dates, then an equi-join
-to the broadcast list of as-of dates), and all windows are partitioned by
-``(symbol, asof)``.  The bars are hash-partitioned by symbol once, before the
-copy, and every later window and grouping reuses that partitioning.
+earlier date, so each as-of date has its own copy of the slice, and all windows
+are partitioned by ``(symbol, asof)``.  Few days can pass the screen, which
+shows on the bars as they are: a replay first rules out the others, and copies
+slices only for the days that are left.
 
 Steps, cheapest first: band expansion on rising volume over the slice; then a
 MACD line rising on T over the last 60 calendar days (only for candidates);
@@ -62,11 +61,8 @@ def as_of_table(spark: SparkSession, bars: DataFrame, as_of_dates: list, panel_n
     return spark.createDataFrame(rows, "asof date, slice_from date")
 
 
-def slice_frame(bars: DataFrame, asof: DataFrame, as_of_dates: list, slice_days: int = SLICE_DAYS) -> DataFrame:
-    """qfq bars of every as-of date's slice: ``(symbol, asof, date, open, high, low, close, volume, amount)``."""
-    dates = sorted(as_date(d) for d in as_of_dates)
-    lo = min(dates) - _dt.timedelta(days=slice_days)
-    hi = max(dates)
+def adjusted_range(bars: DataFrame, lo: _dt.date, hi: _dt.date) -> DataFrame:
+    """hfq bars from ``lo`` to ``hi``, each with ``_rf``, its symbol's latest factor as of that date."""
     in_range = bars.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
     # factor of each symbol's last positive close before the range (history is searched in full)
     base = (
@@ -85,20 +81,60 @@ def slice_frame(bars: DataFrame, asof: DataFrame, as_of_dates: list, slice_days:
             ),
         )
     )
-    hfq = running.select(
+    return running.select(
         "symbol", "date", "_rf", "volume", "amount",
         *[(round_cents(F.col(c) * adjust.bar_factor()) / F.lit(100.0)).alias(c) for c in adjust.OHLC],
     )
-    copies = hfq.withColumn(
-        "asof",
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("date"), F.lit(min(dates))),
-                F.least(F.date_add(F.col("date"), slice_days), F.lit(hi)),
-            )
-        ),
+
+
+def likely_days(hfq: DataFrame, asof: DataFrame) -> DataFrame:
+    """Days on which a symbol may be a candidate: ``(symbol, asof, slice_from)``.
+
+    The 20-bar mean rises exactly if the entering close is above the leaving one, and rounding to forward-adjusted
+    cents moves a deviation by less than 0.0052.  So the tests can be judged on the bars themselves, with that much
+    slack.  Days with too few bars in their slice or with missing closes stay in.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+
+    def close(back: int) -> F.Column:
+        return F.lag("close", back).over(w)
+
+    spread = [F.stddev_samp("close").over(w.rowsBetween(-19 - k, -k)) for k in range(3)]
+    slack = F.lit(0.011) * F.col("_rf")
+    days = hfq.select(
+        "symbol", "date", "volume", "_rf",
+        F.avg("volume").over(w.rowsBetween(-5, -1)).alias("_prev5"),
+        F.lag("date", 5).over(w).alias("_from5"),
+        F.lag("date", 21).over(w).alias("_from21"),
+        F.count("close").over(w.rowsBetween(-21, 0)).alias("_closes"),
+        ((close(0) > close(20)) & (close(1) > close(21))).alias("_mean_rose"),
+        ((spread[0] > spread[1] - slack) & (spread[1] > spread[2] - slack)).alias("_band_rose"),
+    ).join(F.broadcast(asof), F.col("date") == F.col("asof"))
+    quiet = (F.col("_from5") >= F.col("slice_from")) & ~F.coalesce(F.col("volume") > F.col("_prev5"), F.lit(False))
+    flat = (
+        (F.col("_from21") >= F.col("slice_from")) & (F.col("_closes") == 22) & (F.col("_rf") > 0)
+        & ~(F.col("_mean_rose") & F.col("_band_rose"))
     )
-    copies = copies.join(F.broadcast(asof), "asof", "inner").where(F.col("date") >= F.col("slice_from"))
+    ruled_out = F.coalesce(quiet, F.lit(False)) | F.coalesce(flat, F.lit(False))
+    return days.where(~ruled_out).select("symbol", "asof", "slice_from")
+
+
+def slice_frame(bars: DataFrame, asof: DataFrame, as_of_dates: list, slice_days: int = SLICE_DAYS,
+                likely_only: bool = False) -> DataFrame:
+    """qfq bars of every as-of date's slice: ``(symbol, asof, date, open, high, low, close, volume, amount)``.
+
+    With ``likely_only``, only the slices of days on which the symbol may be a candidate.
+    """
+    dates = sorted(as_date(d) for d in as_of_dates)
+    hfq = adjusted_range(bars, min(dates) - _dt.timedelta(days=slice_days), max(dates))
+    if likely_only:
+        copies = hfq.join(likely_days(hfq, asof), "symbol").where(F.col("date").between(F.col("slice_from"), F.col("asof")))
+    else:
+        reach = F.sequence(
+            F.greatest(F.col("date"), F.lit(min(dates))), F.least(F.date_add(F.col("date"), slice_days), F.lit(max(dates)))
+        )
+        copies = hfq.withColumn("asof", F.explode(reach)).join(F.broadcast(asof), "asof")
+        copies = copies.where(F.col("date") >= F.col("slice_from"))
     g = Window.partitionBy("symbol", "asof")
     anchored = copies.withColumn("_factor", F.max_by("_rf", "date").over(g)).where(F.col("_factor").isNotNull())
     return anchored.select(
@@ -196,36 +232,15 @@ def limit_price(close: F.Column, atr14: F.Column, alpha: float = LIMIT_ALPHA) ->
     return F.when(p <= 0, round_half_away(F.lit(0.99) * close, 2)).otherwise(p)
 
 
-def candidate_inputs(frame: DataFrame, cands: DataFrame, macd_days: int = MACD_DAYS) -> DataFrame:
-    """MACD slice and pattern inputs of the candidates' own slices only.
-
-    The heavy per-row windows (collected closes, prior means, lags) run over
-    the slices of candidate (symbol, asof) pairs, a small fraction of the
-    replicated rows, instead of over every slice.
-    """
-    keys = cands.select("symbol", "asof")
-    rows = frame.join(keys, ["symbol", "asof"], "left_semi")
-    with_closes = macd.slice_closes(rows, macd_days, keys=("asof",), out="_macd_closes")
-    inputs = patterns.pattern_inputs(with_closes, keys=("asof",)).where(F.col("date") == F.col("asof"))
-    extra = [c for c in inputs.columns if c.startswith("_")]
-    return inputs.select("symbol", "asof", *extra)
-
-
 def confirmed(bars: DataFrame, as_of_dates: list, exclude_growth: bool = False) -> DataFrame:
-    """Scored, MACD-confirmed candidates of every as-of date.
-
-    Phase one computes the cheap indicators for every slice row and keeps the
-    candidates; phase two evaluates MACD and patterns on the candidates'
-    slices only.
-    """
-    spark = bars.sparkSession
-    asof = as_of_table(spark, bars, as_of_dates)
-    frame = slice_frame(bars, asof, as_of_dates)
-    cands = candidates(slice_features(frame))
+    """Scored, MACD-confirmed candidates of every as-of date."""
+    asof = as_of_table(bars.sparkSession, bars, as_of_dates)
+    frame = slice_frame(bars, asof, as_of_dates, likely_only=True)
+    cands = candidates(slice_features(frame, with_inputs=True))
     if exclude_growth:
         cands = cands.where(~is_growth_board(F.col("symbol")))
-    enriched = cands.join(candidate_inputs(frame, cands), ["symbol", "asof"], "inner")
-    return scores(confirm_macd(enriched))
+    # dealt anew: few rows are left, and all of a busy day's may sit in a few tasks
+    return scores(confirm_macd(cands.repartition("symbol", "asof")))
 
 
 def screen(bars: DataFrame, as_of_dates: list, top_n: int = TOP_N, exclude_growth: bool = False) -> DataFrame:
