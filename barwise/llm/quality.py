@@ -34,6 +34,21 @@ POOR, GOOD, SILENT = range(3)
 SAMPLE_DOCS = 3_000
 BUCKETS = 1 << 16
 TABLE_WORDS = 1_000_000
+#: Words in which repeated ones are counted: more words repeat in a longer run, however good the text.
+RUN = 200
+
+
+def sameness(words: list[bytes]) -> float:
+    """Share of repeated words in runs of ``RUN`` words, as a mean over the whole text.
+
+    The last run reaches back to be as long as the others, and counts for the words that only it holds.
+    """
+    n, total = len(words), 0.0
+    for start in range(0, n, RUN):
+        first = max(0, min(start, n - RUN))
+        run = words[first : first + RUN]
+        total += min(RUN, n - start) * (1 - len(set(run)) / len(run))
+    return total / max(1, n)
 
 
 def measures(text: bytes, words: list[bytes]) -> list[float]:
@@ -46,7 +61,7 @@ def measures(text: bytes, words: list[bytes]) -> list[float]:
         sum(map(eq, words, words[1:])) / n,
         text.count(b"|") / n,
         (text.count(b"!!") + text.count(b"??")) / n,
-        1 - len(set(words[:200])) / max(1, len(words[:200])),
+        sameness(words),
         len(text.translate(None, PROSE)) / size,
     ]
 
