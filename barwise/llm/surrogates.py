@@ -34,7 +34,10 @@ SYLLABLES = {"latin": "bel dor fen gar hol kem lan mor nev pal rin sol tam vor w
 GENDER = {name.lower(): gender for (_, gender), names in GIVEN.items() for name in names.split()}
 TITLE_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 
-_CAPITALISED = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[-'][^\W\d_]+)?"
+#: Words that can follow a given name as "The" does in "William The Conqueror", but are no name where they stand alone.
+COMMON = frozenset("the and or but in on at to of for with from is was has he she it we you they this that und oder der die das ist hat mit von et ou le la les des est avec y el los las con es и в на с он она".split())
+
+_CAPITALISED = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[-'](?!s\b)[^\W\d_]+)?"
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-][\w.+-]{0,63}@(?:[\w-]{1,63}\.)+[A-Za-z]{2,24}"),
     "ip": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)", re.ASCII),
@@ -65,6 +68,22 @@ def names_in(text: str) -> Iterator[tuple[int, int, str]]:
             yield (*m.span(3 if second else 2), "family")
 
 
+def mentions(text: str) -> list[tuple[int, int, str]]:
+    """Parts of names, and where else in the text the same words stand alone."""
+    named = list(names_in(text))
+    kinds: dict[str, str] = {}
+    for start, end, kind in named:
+        word = text[start:end]
+        if word.lower() not in COMMON:
+            for form in (word, word.upper(), word.title()):
+                kinds.setdefault(form, kind)
+    if not kinds:
+        return named
+    alone = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(kinds, key=len, reverse=True)))})\b")
+    edges = [0, *(x for start, end, _ in named for x in (start, end)), len(text)]
+    return named + [(*m.span(), kinds[m[0]]) for a, b in zip(edges[::2], edges[1::2]) for m in alone.finditer(text, a, b)]
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Entities as (start, end, kind), by start; of two that overlap, the one whose kind is listed first stays."""
     found: list[tuple[int, int, str]] = []
@@ -72,7 +91,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     for kind, pattern in PATTERNS.items():
         if "@" not in text if kind == "email" else not numbers and kind != "name":
             continue
-        spans = names_in(text) if kind == "name" else ((*m.span(), kind) for m in pattern.finditer(text))
+        spans = mentions(text) if kind == "name" else ((*m.span(), kind) for m in pattern.finditer(text))
         found += [s for s in spans if not any(s[0] < b and a < s[1] for a, b, _ in found)] if found else list(spans)
     return sorted(found)
 
