@@ -38,12 +38,21 @@ TITLE_GENDER = {title: gender for gender, titles in TITLES.items() for title in
 COMMON = frozenset("the and or but in on at to of for with from is was has he she it we you they this that und oder der die das ist hat mit von et ou le la les des est avec y el los las con es и в на с он она".split())
 
 _CAPITALISED = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[-'](?!s\b)[^\W\d_]+)?"
+#: Phone numbers as written within a country: pairs of digits after a zero, an area code and the rest in one part or several,
+#: and nine digits that begin with 6 to 9, in pairs after the first three or after an area code of two.
+NATIONAL = (
+    r"0[1-9](?P<pair>[ .-]?)\d\d(?:(?P=pair)\d\d){3}",
+    r"(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}(?: ?/ ?|[ -]))\d{5,8}(?:-\d{1,4})?",
+    r"0[1-9]\d{1,3}[ /-]\d{2,4}(?: \d{2,4}){1,3}",
+    r"[6-9]\d\d(?P<part>[ .-])\d\d(?P=part)\d\d(?P=part)\d\d",
+    r"[89]\d(?P<space>[ .-])\d{3}(?P=space)\d\d(?P=space)\d\d",
+)
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-][\w.+-]{0,63}@(?:[\w-]{1,63}\.)+[A-Za-z]{2,24}"),
     "ip": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)", re.ASCII),
     "card": re.compile(r"(?<![\w-])[2-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])", re.ASCII),
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", re.ASCII),
-    "phone": re.compile(r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\w)", re.ASCII),
+    "phone": re.compile(rf"(?<![\w.+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}(?![\w-])|(?<!\w)\+\d(?:[ .-]?\d){{7,13}}(?!\w)|(?<![\w.,+/-])(?:{'|'.join(NATIONAL)})(?![\w/-]|[.,]\d)", re.ASCII),
     "name": re.compile(rf"\b(?:({'|'.join(TITLE_GENDER)})\b\.? +)?({_CAPITALISED})(?: +({_CAPITALISED}))?"),
 }
 NAME_HINT = re.compile(rf"\b(?=[A-ZА-Я])(?:{'|'.join([*TITLE_GENDER, *' '.join(GIVEN.values()).split()])})\b")
@@ -120,7 +129,7 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
         return "".join(syllables[b % len(syllables)] for b in seed[: min(8, 3 + draw // 8)]) + tail
     if kind == "ip":
         return str(ipaddress.IPv4Address((1 + number % 222 << 24) + (number >> 16 & 0xFFFFFF))) if ":" not in value else value
-    fixed = {"card": 1, "phone": max(0, len(value) - 10)}.get(kind, 0)
+    fixed = {"card": 1, "phone": max(value[:1] == "0", len(value) - 10)}.get(kind, 0)
     ending = value.rfind(".") if kind == "email" else len(value)
     new = [c if k < fixed or k >= ending else str(b % 10) if c.isdigit() else chr(97 + b % 26) if c.isalpha() else c for k, (c, b) in enumerate(zip(value, seed[8:]))]
     if kind == "card" and luhn(value) == 0:
