@@ -233,18 +233,26 @@ def train(texts: list[str]) -> Field:
     return Field({name: weights[k] for name, k in names.items() if k and np.abs(weights[k]).max() > 0.02}, moves)
 
 
+def covered(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
+    """Whether spans, sorted by start, leave nothing of this stretch open."""
+    for a, b, _ in spans:
+        if a <= start < b:
+            start = b
+    return start >= end
+
+
 def secret_spans(text: str, scores: Scores) -> list[tuple[int, int, str]]:
-    """All spans of a text: those of the patterns, and those of the field that touch none of them."""
+    """All spans of a text: those of the patterns, and those of the field that hold more than the patterns found."""
     spans = pattern_spans(text)
     tokens = TOKEN.findall(text)
     if not tokens:
         return spans
     added = list(tagged(scores.of(tokens), scores.field.moves))
     if added:
-        places = [m.span() for m in TOKEN.finditer(text)]
+        places, known = [m.span() for m in TOKEN.finditer(text)], list(spans)
         for first, last in added:
             start, end = places[first][0], places[last - 1][1]
-            if not any(a < end and start < b for a, b, _ in spans):
+            if not covered(start, end, known):
                 spans.append((start, end, "model"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
