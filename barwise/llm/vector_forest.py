@@ -62,44 +62,49 @@ def leaves(tree: tuple, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([r for r, _ in found]), np.concatenate([n for _, n in found])
 
 
-def fitted(classes: DataFrame, seed: int = 3) -> list[tuple]:
-    """The forest, from a bounded sample of the distinct vectors."""
-    total = classes.count()
-    chosen = sample(classes, "node", SAMPLE_ROWS).orderBy("node").select("vector").collect()
-    rng, numbers = np.random.default_rng(seed), iter(range(1 << 62))
-    width = max([len(r[0]) for r in chosen], default=0)
-    points = unit(np.array([r[0] for r in chosen if len(r[0]) == width], float).reshape(-1, width or 1)) if chosen else np.zeros((0, 1))
-    return [grow(points, total, rng, numbers) for _ in range(TREES)]
+def fitted(classes: DataFrame, seed: int = 3) -> dict[int, list[tuple]]:
+    """A forest for each length that more vectors have than fit a leaf, from a bounded sample of its distinct vectors."""
+    forests = {}
+    sizes = classes.groupBy(F.size("vector").alias("width")).count().where(F.col("count") > LEAF_ROWS).orderBy("width").collect()
+    for width, total in sizes:
+        chosen = sample(classes.where(F.size("vector") == width), "node", SAMPLE_ROWS).orderBy("node").select("vector").collect()
+        rng, numbers = np.random.default_rng(seed), iter(range(1 << 62))
+        points = unit(np.array([r[0] for r in chosen], float).reshape(-1, width))
+        forests[width] = [grow(points, total, rng, numbers) for _ in range(TREES)]
+    return forests
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """``id``, ``links`` (other vectors with a cosine of ``least`` or more) and ``component`` (smallest id that links lead to).
 
-    Only vectors of the same label are compared. Vectors without a label, null or zero ones, and those with null or
-    non-finite parts link with nothing. Repeated vectors link with each other. Vectors of another length than most are
-    compared with their equals only.
+    Only vectors of the same label and length are compared. Vectors without a label, null or zero ones, and those with
+    null or non-finite parts link with nothing. Repeated vectors link with each other.
     """
     values = vectors[vector_col].cast(ArrayType(DoubleType()))
     rows = vectors.select(vectors[id_col].alias("id"), vectors[label_col].alias("label"), values.alias("vector"))
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = saved(rows.withColumn("vector", F.when(F.col("label").isNotNull() & fine, F.col("vector"))), "vectors")
     classes = saved(rows.where("vector is not null").groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "classes")
-    forest = fitted(classes)
-    width = classes.agg(F.mode(F.size("vector"))).first()[0] or 0
+    forests = fitted(classes)
 
     def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            points = unit(np.array(batch.column("vector").to_pylist(), float))
-            own: list[list[int]] = [[] for _ in range(len(points))]
-            for tree in forest:
-                for row, leaf in zip(*(x.tolist() for x in leaves(tree, points))):
-                    own[row].append(leaf)
+            values = batch.column("vector").to_pylist()
+            widths = np.array([len(v) for v in values])
+            own: list[list[int]] = [[] for _ in values]
+            for width in np.unique(widths).tolist():
+                rows = np.flatnonzero(widths == width)
+                points = unit(np.array([values[k] for k in rows], float))
+                for tree in forests.get(width, [(0,)]):
+                    found, numbers = leaves(tree, points)
+                    for row, leaf in zip(rows[found].tolist(), numbers.tolist()):
+                        own[row].append(leaf)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([sorted(x) for x in own], pa.list_(pa.int64()))], [*batch.schema.names, "leaves"])
 
-    placed = classes.where(F.size("vector") == width).mapInArrow(planted, StructType([*classes.schema, StructField("leaves", ArrayType(LongType()))]))
-    met = placed.withColumn("leaf", F.explode("leaves")).withColumn("place", F.struct("label", "leaf"))
+    placed = classes.mapInArrow(planted, StructType([*classes.schema, StructField("leaves", ArrayType(LongType()))]))
+    met = placed.withColumn("leaf", F.explode("leaves")).withColumn("place", F.struct("label", F.size("vector").alias("width"), "leaf"))
     dealt = pair_blocks(met.select("place", "node", "copies", "vector", "leaves"), "place", F.lit(1), BLOCK_ROWS // 2)
 
     def compared(block: pd.DataFrame) -> pd.DataFrame:

@@ -40,6 +40,19 @@ def test_near_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert len(found) == 405
 
 
+def test_vectors_of_every_length_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_forest, "LEAF_ROWS", 60)
+    rng = np.random.default_rng(5)
+    points = []
+    for width, pairs in ((8, 100), (12, 50), (3, 1)):
+        for centre in np.eye(width)[rng.integers(0, width, pairs)] + rng.normal(size=(pairs, width)):
+            points += [centre.tolist(), (centre * 2 + 1e-4).tolist()]
+    found = {r["id"]: r for r in vector_forest.near_vectors(spark.createDataFrame([(k, p, 1) for k, p in enumerate(points)], "vec_id long, embedding array<double>, label int")).collect()}
+    for k, point in enumerate(points):
+        near = [j for j, other in enumerate(points) if j != k and len(other) == len(point) and np.dot(point, other) >= 0.98 * np.linalg.norm(point) * np.linalg.norm(other)]
+        assert k ^ 1 in near and found[k]["links"] == len(near)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(k, k + 1) for k in range(100, 160)]
     star = [(5, k) for k in range(200, 260)]
