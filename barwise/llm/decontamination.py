@@ -170,25 +170,30 @@ def _covered(bounds: Column) -> Column:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", block_words: int = BLOCK_WORDS
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", block_words: int = BLOCK_WORDS, unique: bool = False
 ) -> DataFrame:
     """``id``, ``n_words``, ``n_hit`` (words inside leaked runs), ``bounds`` (start and end of each stretch of them, in
     words) and ``items`` (ids of the items that occur).
 
     A run counts if it has ``window`` words, or is a whole item of fewer. Words are lower-cased runs of letters, digits
-    and characters outside ASCII; a null or empty text has none, and an item without words never occurs. Ids are meant
-    to be unique: a repeated row comes back once for each copy, or once in all if the benchmark needs several blocks.
+    and characters outside ASCII; a null or empty text has none, and an item without words never occurs. Each row of
+    ``docs`` comes back as one row, also where ids are null or repeat. For that, a benchmark of several blocks needs a
+    written copy of the texts with a key for each row, unless the caller knows that ids are ``unique``.
     """
     source = keyed_text(docs, id_col, text_col, as_bytes=True)
+    blocks = list(benchmark_blocks(benchmark, item_col, text_col, block_words))
+    keyed = len(blocks) > 1 and not unique
+    if keyed:
+        source = saved(source.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"), "documents")
     kind = benchmark.schema[item_col].dataType
     item_type = to_arrow_type(kind)
     schema = schema_with(source, StructField("n_words", LongType()), StructField("bounds", ArrayType(LongType())), StructField("items", ArrayType(kind)))
-    parts = [source.mapInArrow(lambda it, items=items: _scan(it, items, window, item_type), schema) for items in benchmark_blocks(benchmark, item_col, text_col, block_words)]
+    parts = [source.mapInArrow(lambda it, items=items: _scan(it, items, window, item_type), schema) for items in blocks]
     found = parts[0]
     if len(parts) > 1:
         joined = {c: F.flatten(F.collect_list(c)) for c in ("bounds", "items")}
         found = reduce(DataFrame.unionAll, parts).groupBy("id").agg(F.max("n_words").alias("n_words"), joined["bounds"].alias("bounds"), F.array_distinct(joined["items"]).alias("items"))
-    return found.select("id", "n_words", _covered(F.col("bounds")).alias("n_hit"), "bounds", "items")
+    return found.select(F.col("id.id" if keyed else "id").alias("id"), "n_words", _covered(F.col("bounds")).alias("n_hit"), "bounds", "items")
 
 
 def without_words(text: str | None, bounds: list[int] | None) -> str | None:
@@ -207,13 +212,16 @@ def without_words(text: str | None, bounds: list[int] | None) -> str | None:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_coverage: float = MAX_COVERAGE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with leaked stretches cut out of their texts, and without documents that are leaks for the most part.
 
-    Documents without a leak come back unchanged, null texts included. All columns stay.
+    Documents without a leak come back unchanged, null texts included. All columns stay. Rows are told apart by a key of
+    their own, so ids may be null or repeat.
     """
-    leaks = saved(find_leaks(docs, benchmark, id_col=id_col, text_col=text_col).where("n_hit > 0").dropDuplicates(["id"]), "leaks")
-    leaks = leaks.select(F.col("id").alias("_leak_id"), F.col("bounds").alias("_leak_bounds"), (F.col("n_hit") > max_coverage * F.col("n_words")).alias("_leak_most"))
-    joined = docs.join(hinted(leaks), docs[id_col].eqNullSafe(leaks["_leak_id"]), "left").where(~F.coalesce("_leak_most", F.lit(False)))
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    text = F.col("doc")[text_col]
+    found = find_leaks(rows.select("row", text.alias(text_col)), benchmark, id_col="row", text_col=text_col, unique=True).where("n_hit > 0")
+    leaks = saved(found.select(F.col("id").alias("row"), "bounds", (F.col("n_hit") > max_coverage * F.col("n_words")).alias("most")), "leaks")
+    joined = rows.join(hinted(leaks), "row", "left").where(~F.coalesce("most", F.lit(False)))
     cut = F.udf(without_words, StringType())
-    return joined.withColumn(text_col, cut(docs[text_col], F.col("_leak_bounds"))).select(*docs.columns)
+    return joined.select(*[(cut(text, "bounds") if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
