@@ -9,6 +9,7 @@ would have found the wanted share of the true neighbours.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -148,6 +149,18 @@ def calibrated(tree: Tree, placed: DataFrame, sizes: dict[int, int], count: int)
     return needed[min(len(needed) - 1, int(np.ceil(RECALL * len(needed))))] if needed else 1
 
 
+def packed(tree: Tree, sizes: dict[int, int]) -> dict[int, int]:
+    """The block of each leaf. Neighbouring leaves share one, so that a query is sent, and answered, once for all of them."""
+    found, number, held = {}, 0, 0
+    for leaf in tree.leaf:
+        if leaf in sizes:
+            if held and held + sizes[leaf] > BLOCK_ROWS:
+                number, held = number + 1, 0
+            found[leaf] = number
+            held += sizes[leaf]
+    return found
+
+
 def searched(points: DataFrame, is_query: Column, count: int) -> DataFrame:
     """``query_id``, ``id``, ``score`` and ``rank`` within vectors (``id``, ``vector``) of one length."""
     # Of equal vectors only those with the smallest ids can be among the nearest.
@@ -166,20 +179,30 @@ def searched(points: DataFrame, is_query: Column, count: int) -> DataFrame:
     sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
     visits = calibrated(tree, placed, sizes, count)
 
+    block = packed(tree, sizes)
+
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("block", pa.int64()), ("leaves", pa.list_(pa.int64()))]))
         for batch in batches:
-            if batch.num_rows:
-                found = list(tree.visits(matrix(batch.column("vector")), sizes, visits, count + 1))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], [*batch.schema.names, "leaves"])
+            found = []
+            for leaves in tree.visits(matrix(batch.column("vector")), sizes, visits, count + 1) if batch.num_rows else ():
+                own: dict[int, list[int]] = {}
+                for leaf in leaves:
+                    own.setdefault(block[leaf], []).append(leaf)
+                found.append([{"block": k, "leaves": v} for k, v in own.items()])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "visits"])
 
     queries = points.where(is_query)
-    asked = saved(queries.mapInArrow(sent, StructType([*queries.schema, StructField("leaves", ArrayType(LongType()))])), "queries")
-    asked = asked.select("id", "vector", F.explode("leaves").alias("leaf"))
-    # Leaves are as few as the sample allows, so this table is small whatever the input.
-    loads = asked.groupBy("leaf").count().collect()
-    spark = points.sparkSession
-    parts = [(r["leaf"], -(-sizes[r["leaf"]] // BLOCK_ROWS), -(-r["count"] // BLOCK_QUERIES)) for r in loads]
-    cuts = F.broadcast(spark.createDataFrame(parts, "leaf long, row_parts int, query_parts int"))
+    sent_to = StructType([*queries.schema, *StructType.fromDDL("visits array<struct<block: long, leaves: array<long>>>")])
+    asked = saved(queries.mapInArrow(sent, sent_to), "queries").select("id", "vector", F.inline("visits"))
+    # Leaves are as few as the sample allows, so these tables are small whatever the input.
+    spark, held = points.sparkSession, Counter()
+    for leaf, number in block.items():
+        held[number] += sizes[leaf]
+    loads = asked.groupBy("block").count().collect()
+    cuts = [(r["block"], -(-held[r["block"]] // BLOCK_ROWS), -(-r["count"] // BLOCK_QUERIES)) for r in loads]
+    cuts = F.broadcast(spark.createDataFrame(cuts, "block long, row_parts int, query_parts int"))
+    homes = F.broadcast(spark.createDataFrame(list(block.items()), "leaf long, block long"))
 
     def part(of: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
@@ -187,16 +210,24 @@ def searched(points: DataFrame, is_query: Column, count: int) -> DataFrame:
     def every(of: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
 
-    key = ["leaf", "row_part", "query_part"]
-    left = asked.join(cuts, "leaf").withColumn("query_part", part("query_parts")).withColumn("row_part", every("row_parts"))
-    right = placed.join(cuts, "leaf").withColumn("row_part", part("row_parts")).withColumn("query_part", every("query_parts"))
+    key = ["block", "row_part", "query_part"]
+    left = asked.join(cuts, "block").withColumn("query_part", part("query_parts")).withColumn("row_part", every("row_parts"))
+    right = placed.join(homes, "leaf").join(cuts, "block").withColumn("row_part", part("row_parts")).withColumn("query_part", every("query_parts"))
 
     def compared(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(held):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        return nearest_in(matrix(asked["vector"]), asked["id"].to_numpy(), matrix(held["vector"]), held["id"].to_numpy(), count)
-
-    blocks = left.select(*key, "id", "vector").groupBy(*key).cogroup(right.select(*key, "id", "vector").groupBy(*key))
+        """The nearest rows of a block for each query, in the leaves that the query visits."""
+        found = [pd.DataFrame({"query_id": [], "id": [], "score": []})]
+        if len(asked) and len(held):
+            queries, query_ids = matrix(asked["vector"]), asked["id"].to_numpy()
+            visitors = pd.Series(np.arange(len(asked)).repeat(asked["leaves"].map(len)), np.concatenate(asked["leaves"].to_numpy()))
+            visitors = visitors.groupby(level=0).agg(list)
+            for leaf, own in held.groupby("leaf"):
+                if leaf in visitors.index:
+                    rows = np.array(visitors[leaf])
+                    found.append(nearest_in(queries[rows], query_ids[rows], matrix(own["vector"]), own["id"].to_numpy(), count))
+        return pd.concat(found[1:] or found).sort_values(["query_id", "score", "id"]).groupby("query_id").head(count)
+
+    blocks = left.select(*key, "id", "vector", "leaves").groupBy(*key).cogroup(right.select(*key, "id", "vector", "leaf").groupBy(*key))
     found = blocks.applyInPandas(compared, "query_id long, id long, score double")
     return ranked(found.groupBy("query_id", "id").agg(F.min("score").alias("score")), count)
 
