@@ -85,8 +85,8 @@ def equity_curve(trades: DataFrame, accounts: DataFrame, bars: DataFrame, as_of)
     """
     t = as_date(as_of)
     ledger = trades.where(F.col("trade_date") <= F.lit(t)).distinct()
-    index = sessions_upto_index(bars, t, ledger.select("trade_date"))
     # a trade on day x counts from the first session on or after x: sessions up to x - 1, plus one
+    index = sessions_upto_index(bars, t, ledger.select(F.date_sub("trade_date", 1).alias("day")))
     on_or_after = F.broadcast(
         index.select(F.date_add("day", 1).alias("_day"), (F.col("sessions") + 1).alias("k"), F.col("total").alias("_n"))
     )

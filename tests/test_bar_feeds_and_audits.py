@@ -110,7 +110,10 @@ def test_reconciled_totals_match_a_plain_ledger(spark):
     fills = {r["fill_id"]: r for r in table("broker_fills")}.values()
     stored = {(r["account_id"], r["date"]): r["total_assets"] for r in table("broker_history")}
     found = reports.equity_curve_reconcile(spark, data).collect()
-    assert {r["account_id"] for r in found} == {a for a, _ in stored if a in capital}
+    sessions = {r["tradedate"] for r in table("stock_prices")}
+    spans = {a: [d for b, d in stored if b == a] for a in capital}
+    expected_rows = [(a, d) for a, days in spans.items() if days for d in sessions if min(days) <= d <= max(days)]
+    assert sorted((r["account_id"], r["date"]) for r in found) == sorted(expected_rows)
     for r in found:
         cash, held = capital[r["account_id"]], {}
         for f in fills:
