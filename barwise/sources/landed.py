@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.rounding import round_half_away
-from barwise.functions.symbols import normalize_feed_symbol, split_symbol
+from barwise.functions.symbols import canonical_symbol, normalize_feed_symbol
 from barwise.functions.text import nan_to_null, parse_decimal, parse_iso_date, parse_number_lenient
+from barwise.operators.median import exact_median
 from barwise.sources.tables import BAR_COLUMNS, PRICE_COLUMNS
+from barwise.storage import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -88,19 +90,16 @@ def clean_csv_bars(rows: DataFrame) -> DataFrame:
     text = as_text(rows)
     if "adjclose" not in rows.columns:
         text = text.withColumn("adjclose", F.col("close"))
-    # the market/code split is computed once per row as its own column, then read twice
-    text = text.withColumn("_parts", split_symbol(F.col("symbol")))
-    canon = F.when(
-        F.col("_parts.market") != "", F.upper(F.concat(F.col("_parts.code"), F.lit("."), F.col("_parts.market")))
-    ).otherwise(F.upper(F.trim(F.col("symbol"))))
-    parsed = text.select(
-        F.when(F.length(F.trim(F.col("symbol"))) > 0, canon).alias("symbol"),
-        parse_iso_date(F.col("tradedate")).alias("date"),
-        *[parse_decimal(F.col(c)).alias(c) for c in ["open", "high", "low", "close", "adjclose", "volume", "amount"]],
-        *[c for c in ARRIVAL if c in rows.columns],
+    # One short expression parses all numbers, and the generator keeps the filter below from parsing them again:
+    # written out per column, the generated code is too long for the JVM to compile.
+    parsed = F.struct(
+        canonical_symbol("symbol").alias("symbol"), parse_iso_date("tradedate").alias("date"),
+        F.transform(F.array(*FEATURE_FIELDS), parse_decimal).alias("_values"),
     )
-    rounded = _round_bar_values(parsed)
-    return rounded.dropna(subset=["symbol", "date", *PRICE_COLUMNS])
+    arrival = [c for c in ARRIVAL if c in rows.columns]
+    typed = text.select(F.inline(F.array(parsed)), *arrival)
+    named = typed.select("symbol", "date", *[F.get("_values", F.lit(k)).alias(c) for k, c in enumerate(FEATURE_FIELDS)], *arrival)
+    return _round_bar_values(named).dropna(subset=["symbol", "date", *PRICE_COLUMNS])
 
 
 def last_arrival(bars: DataFrame, key=("symbol", "date"), order=ARRIVAL) -> DataFrame:
@@ -186,11 +185,9 @@ def clean_feature_bars(decoded: DataFrame) -> DataFrame:
 
 
 def warn_if_not_backward_adjusted(bars: DataFrame) -> float | None:
-    """Approximate median of adjclose/close over non-zero closes; logs a warning when under 1."""
-    row = bars.where(F.col("close") != 0).agg(
-        F.percentile_approx(F.col("adjclose") / F.col("close"), 0.5, 10000).alias("m")
-    ).first()
-    median = row["m"] if row is not None else None
+    """Exact median of adjclose/close over non-zero closes; logs a warning when under 1."""
+    ratios = bars.where(F.col("close") != 0).select((F.col("adjclose") / F.col("close")).alias("r"))
+    median = exact_median(ratios, "r", run_folder(bars.sparkSession, "ratios")).first()["median"]
     if median is not None and median < 1.0:
         log.warning("median adjclose/close is %.4f (< 1): prices may not be backward-adjusted", median)
     return median

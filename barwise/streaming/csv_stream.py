@@ -1,14 +1,13 @@
-"""Landed end-of-day rows as a restartable stream, merged on read.
+"""Landed end-of-day rows as a restartable stream.
 
 Each micro-batch cleans its rows and writes them, with their arrival
 ``(landed_at, file_name, line_no)``, to its own folder of a change log
-(``log/batch=<id>``).  A replayed batch overwrites the same folder, so a
-restart after a failure, or a file loaded twice, changes nothing.  The bar
-table is the stored bars plus the log, resolved by the last arrival per
-(symbol, date): the result does not depend on batch boundaries or on how often
-the job stopped.  There is no watermark, because a correction of any old date
-is valid.  The log only grows by appends; compaction folds it into the stored
-table with ``resolve``.
+(``log/batch=<id>``).  A replayed batch overwrites the same folder, so a restart
+after a failure, or a file loaded twice, changes nothing.  The bar store then takes
+in the batches it has not seen, and keeps each bar's arrival: a row that arrived earlier than the
+stored one never replaces it, so the result does not depend on batch boundaries
+or on how often the job stopped.  There is no watermark, because a correction of
+any old date is valid.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from barwise.sources import landed
+from barwise.sources.bar_store import BarStore
 from barwise.sources.tables import BAR_COLUMNS
 
 LANDED_SCHEMA = StructType(
@@ -59,21 +59,20 @@ def start_ingest(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint
     )
 
 
-def resolve(stored: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Stored bars plus logged rows, one row per (symbol, date): the last arrival wins.
+def merge_new_batches(store: BarStore, log_dir: str) -> None:
+    """Merge the batches that the store hasn't taken in yet; the last arrival per (symbol, date) wins.
 
-    Stored rows carry no arrival and so lose to any logged row of their key.
+    The store records the last batch together with the merge, so a run that stopped before that merges the same batches
+    again, and one that stopped after it merges none of them twice.
     """
-    base = stored.select(
-        *BAR_COLUMNS,
-        F.lit(None).cast("timestamp").alias("landed_at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-    )
+    log = read_log(store.spark, log_dir)
     if log is None:
-        return stored.select(*BAR_COLUMNS)
-    rows = base.unionByName(log.select(*BAR_COLUMNS, *landed.ARRIVAL))
-    return landed.last_arrival(rows).select(*BAR_COLUMNS)
+        return
+    new = log.where(F.col("batch") > store.last_batch)
+    last = new.agg(F.max("batch")).first()[0]
+    if last is not None:
+        bars = landed.last_arrival(new.select(*BAR_COLUMNS, *landed.ARRIVAL))
+        store.merge(bars, by_arrival=True, batch=last)
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:

@@ -8,11 +8,13 @@ import tempfile
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.orders import upsert
 from barwise.plans import ingest
 from barwise.sources import landed
+from barwise.sources.bar_store import BarStore
 from barwise.streaming import csv_stream
 
 FEED_SCHEMA = ("tradedate string, symbol string, high string, low string, open string, close string, "
@@ -60,7 +62,7 @@ def _bar_rows(n_files=4):
     return rows
 
 
-def test_stream_restart_matches_dump(spark):
+def test_stream_restart_matches_dump(spark, monkeypatch):
     rows = _bar_rows()
     stored = spark.createDataFrame(
         [("600009.SH", dt.date(2026, 1, 5), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)],
@@ -83,17 +85,34 @@ def test_stream_restart_matches_dump(spark):
         })
         pq.write_table(table, os.path.join(landing, f"{as_name}.parquet"))
 
-    # land the first half, run, then land the rest (one file twice) and restart from the checkpoint
-    for name in files[:4]:
-        land(name, name)
+    base = os.path.join(work, "stored.parquet")
+    stored.write.parquet(base)
     log, ckpt = os.path.join(work, "log"), os.path.join(work, "ckpt")
-    csv_stream.start_ingest(spark, landing, log, ckpt, file_glob="*.parquet", max_files_per_trigger=1).awaitTermination()
-    for name in files[4:]:
+
+    def run(files_at_once):
+        csv_stream.start_ingest(spark, landing, log, ckpt, file_glob="*.parquet", max_files_per_trigger=files_at_once).awaitTermination()
+        store = BarStore(spark, os.path.join(work, "store"), base)
+        csv_stream.merge_new_batches(store, log)
+        return store
+
+    # Half of the files in reverse order of arrival, then the rest (one file twice), then nothing new.
+    for name in reversed(files[4:]):
+        land(name, name)
+    assert run(1).last_batch == 3
+    for name in files[:4]:
         land(name, name)
     land(files[0], files[0] + "-again")
-    csv_stream.start_ingest(spark, landing, log, ckpt, file_glob="*.parquet", max_files_per_trigger=2).awaitTermination()
-    streamed = csv_stream.resolve(stored, csv_stream.read_log(spark, log))
-    dumped = ingest.merge_bars(stored, ingest.feed_winners(df))
+    with monkeypatch.context() as patch:
+        # The run ends after the new years are written, but before they count.
+        patch.setattr(BarStore, "_record", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(2)
+    assert BarStore(spark, os.path.join(work, "store")).last_batch == 3
+    store = run(2)
+    merges = store.merges
+    assert run(2).merges == merges
+    streamed = store.bars()
+    dumped = upsert(stored, ingest.feed_winners(df), ["symbol", "date"]).select(*streamed.columns)
     assert sorted(streamed.collect()) == sorted(dumped.collect())
     corrected = streamed.where((F.col("symbol") == "600000.SH") & (F.col("date") == dt.date(2026, 12, 21))).first()
     assert corrected["close"] == 99.0
