@@ -1,596 +1,40 @@
-"""Candlestick patterns, evaluated for every bar with window lags.
+"""Candlestick patterns of every bar.
 
-Each pattern judges the last bar of a short run (at most 15 bars), so one
-shuffle by symbol serves all of them.  Standard patterns return +1 (bullish),
--1 (bearish) or 0; the five custom patterns are bullish flags.
+The standard patterns are data: the table ``candle_rules`` holds each as tests on weighted sums of prices. Many patterns
+share a test ("the bar is white", "the body lies above the one before"), at the judged bar or at an earlier one. So every
+distinct test is made once per bar, and one bit tells whether it failed. A pattern then only looks for failed bits in the
+masks of up to seven bars, and the result is one bit per pattern. No column in between is ever NULL, which keeps the
+generated code short enough for the JVM to compile.
 
-Conventions for the standard set (our specification of the textbook shapes):
-* W is a white bar (close >= open), B a black one.
-* Means are taken over the bars *before* the one tested: body over 10 bars,
-  high-low range over 10 bars (doji, tiny shadows) and 5 bars (equal, near, far),
-  and shadows over 10 bars.
-* A long body exceeds the mean body, a short one is below it; a doji body is at
-  most 0.1 x mean range; a tiny shadow is under 0.1 x mean range; a short
-  shadow is under the mean shadow; a long shadow exceeds the bar's own body.
-* Equal, near and far are 0.05, 0.2 and 0.6 x the 5-bar mean range.
+The five custom patterns are bullish flags of their own. One shuffle by symbol serves all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOOKBACK = 5  # deepest bar offset any standard pattern reads (five-bar patterns)
-
-# The 61 standard patterns in their fixed reporting order (the summary text lists
-# the first three that fire, in this order).
+#: The standard patterns in their reporting order: the summary names the first three that a bar completes.
 STANDARD_PATTERNS = [
-    "2CROWS", "3BLACKCROWS", "3INSIDE", "3LINESTRIKE", "3OUTSIDE", "3STARSINSOUTH", "3WHITESOLDIERS",
-    "ABANDONEDBABY", "ADVANCEBLOCK", "BELTHOLD", "BREAKAWAY", "CLOSINGMARUBOZU", "CONCEALBABYSWALL",
-    "COUNTERATTACK", "DARKCLOUDCOVER", "DOJI", "DOJISTAR", "DRAGONFLYDOJI", "ENGULFING", "EVENINGDOJISTAR",
-    "EVENINGSTAR", "GAPSIDESIDEWHITE", "GRAVESTONEDOJI", "HAMMER", "HANGINGMAN", "HARAMI", "HARAMICROSS",
-    "HIGHWAVE", "HIKKAKE", "HIKKAKEMOD", "HOMINGPIGEON", "IDENTICAL3CROWS", "INNECK", "INVERTEDHAMMER",
-    "KICKING", "KICKINGBYLENGTH", "LADDERBOTTOM", "LONGLEGGEDDOJI", "LONGLINE", "MARUBOZU", "MATCHINGLOW",
-    "MATHOLD", "MORNINGDOJISTAR", "MORNINGSTAR", "ONNECK", "PIERCING", "RICKSHAWMAN", "RISEFALL3METHODS",
-    "SEPARATINGLINES", "SHOOTINGSTAR", "SHORTLINE", "SPINNINGTOP", "STALLEDPATTERN", "STICKSANDWICH",
-    "TAKURI", "TASUKIGAP", "THRUSTING", "TRISTAR", "UNIQUE3RIVER", "UPSIDEGAP2CROWS", "XSIDEGAP3METHODS",
+    "two crows", "three black crows", "three inside", "three-line strike", "three outside",
+    "three stars in the south", "three white soldiers", "abandoned baby", "advance block", "belt hold",
+    "breakaway", "closing marubozu", "concealing baby swallow", "counterattack", "dark cloud cover", "doji",
+    "doji star", "dragonfly doji", "engulfing", "evening doji star", "evening star", "side-by-side white lines",
+    "gravestone doji", "hammer", "hanging man", "harami", "harami cross", "high wave", "hikkake",
+    "modified hikkake", "homing pigeon", "identical three crows", "in neck", "inverted hammer", "kicking",
+    "kicking by length", "ladder bottom", "long-legged doji", "long line", "marubozu", "matching low",
+    "mat hold", "morning doji star", "morning star", "on neck", "piercing", "rickshaw man", "three methods",
+    "separating lines", "shooting star", "short line", "spinning top", "stalled pattern", "stick sandwich",
+    "takuri", "tasuki gap", "thrusting", "tristar", "unique three river", "upside gap two crows",
+    "gap three methods",
 ]
 
-_EXPRESSION_CACHE: dict[str, dict] = {}
-
-
-class Sql:
-    """A SQL expression as text, combined with Python operators.
-
-    Patterns are written once as readable predicates; each becomes one SQL
-    string that the JVM parses in a single call, instead of thousands of
-    client-side Column calls.
-    """
-
-    __slots__ = ("text",)
-
-    def __init__(self, text: str):
-        self.text = text
-
-    @staticmethod
-    def of(value) -> "Sql":
-        if isinstance(value, Sql):
-            return value
-        return Sql(f"{float(value)!r}D" if isinstance(value, float) else str(value))
-
-    def _bin(self, op: str, other) -> "Sql":
-        return Sql(f"({self.text} {op} {Sql.of(other).text})")
-
-    def _rbin(self, op: str, other) -> "Sql":
-        return Sql(f"({Sql.of(other).text} {op} {self.text})")
-
-    def __and__(self, o):
-        return self._bin("AND", o)
-
-    def __or__(self, o):
-        return self._bin("OR", o)
-
-    def __invert__(self):
-        return Sql(f"(NOT {self.text})")
-
-    def __gt__(self, o):
-        return self._bin(">", o)
-
-    def __ge__(self, o):
-        return self._bin(">=", o)
-
-    def __lt__(self, o):
-        return self._bin("<", o)
-
-    def __le__(self, o):
-        return self._bin("<=", o)
-
-    def __add__(self, o):
-        return self._bin("+", o)
-
-    def __radd__(self, o):
-        return self._rbin("+", o)
-
-    def __sub__(self, o):
-        return self._bin("-", o)
-
-    def __rsub__(self, o):
-        return self._rbin("-", o)
-
-    def __mul__(self, o):
-        return self._bin("*", o)
-
-    def __rmul__(self, o):
-        return self._rbin("*", o)
-
-
-def lit(v) -> Sql:
-    return Sql.of(float(v))
-
-
-def sabs(x: Sql) -> Sql:
-    return Sql(f"abs({x.text})")
-
-
-def greatest(*xs: Sql) -> Sql:
-    return Sql("greatest(" + ", ".join(Sql.of(x).text for x in xs) + ")")
-
-
-def least(*xs: Sql) -> Sql:
-    return Sql("least(" + ", ".join(Sql.of(x).text for x in xs) + ")")
-
-
-FALSE = Sql("false")
-
-
-class Bars:
-    """Column accessors for bar ``i`` back (0 = the bar being judged).
-
-    Every accessor names a precomputed column (see ``_with_lags``), so the
-    pattern expressions stay small boolean combinations of plain columns.
-    """
-
-    @staticmethod
-    def _c(name: str, i: int) -> Sql:
-        return Sql(f"_{name}{i}")
-
-    def o(self, i=0):
-        return self._c("open", i)
-
-    def h(self, i=0):
-        return self._c("high", i)
-
-    def lo(self, i=0):
-        return self._c("low", i)
-
-    def c(self, i=0):
-        return self._c("close", i)
-
-    def body(self, i=0):
-        return self._c("body", i)
-
-    def rng(self, i=0):
-        return self._c("range", i)
-
-    def top(self, i=0):
-        return self._c("top", i)
-
-    def bot(self, i=0):
-        return self._c("bot", i)
-
-    def upper(self, i=0):
-        return self._c("upper", i)
-
-    def lower(self, i=0):
-        return self._c("lower", i)
-
-    def white(self, i=0):
-        return self._c("white", i)
-
-    def black(self, i=0):
-        return ~self._c("white", i)
-
-    def color(self, i=0):
-        return Sql(f"(CASE WHEN {self.white(i).text} THEN 1 ELSE -1 END)")
-
-    def avg(self, what: str, i: int) -> Sql:
-        return self._c(what, i)
-
-    def long_body(self, i=0):
-        return self._c("longbody", i)
-
-    def short_body(self, i=0):
-        return self._c("shortbody", i)
-
-    def doji(self, i=0):
-        return self._c("doji", i)
-
-    def tiny(self, shadow: Sql, i=0):
-        return shadow < self._c("tinyshadow", i)
-
-    def short_shadow(self, shadow: Sql, i=0):
-        return shadow < self._c("mshadow", i)
-
-    def long_shadow(self, shadow: Sql, i=0):
-        return shadow > self.body(i)
-
-    def very_long_shadow(self, shadow: Sql, i=0):
-        return shadow > lit(2.0) * self.body(i)
-
-    def near(self, i=0):
-        return self._c("near", i)
-
-    def far(self, i=0):
-        return self._c("far", i)
-
-    def equal(self, i=0):
-        return self._c("equal", i)
-
-    def gap_up(self, i, j):
-        """Bar i's body is above bar j's body (i more recent)."""
-        return self.bot(i) > self.top(j)
-
-    def gap_down(self, i, j):
-        return self.top(i) < self.bot(j)
-
-    def full_gap_up(self, i, j):
-        return self.lo(i) > self.h(j)
-
-    def full_gap_down(self, i, j):
-        return self.h(i) < self.lo(j)
-
-    def marubozu(self, i=0):
-        return self._c("marubozu", i)
-
-    def n(self):
-        return Sql("_n")
-
-
-def _with_lags(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Lagged prices, per-bar shape measures and the thresholds patterns compare against.
-
-    Built as SQL text in three projections (lags and means, then shapes, then
-    flags) so each later expression reads plain columns and the plan is
-    assembled with a handful of calls.
-    """
-    part = ", ".join(["symbol", *keys])
-    over = f"OVER (PARTITION BY {part} ORDER BY date"
-    base = df.selectExpr(
-        "*", "abs(close - open) AS _b", "high - low AS _r", "((high - low) - abs(close - open)) / 2.0D AS _s"
-    )
-    first = ["*", f"row_number() {over}) AS _n"]
-    for i in range(0, LOOKBACK + 1):
-        for name in ["open", "high", "low", "close"]:
-            first.append(f"{name} AS _{name}{i}" if i == 0 else f"lag({name}, {i}) {over}) AS _{name}{i}")
-        prev10 = f"{over} ROWS BETWEEN {10 + i} PRECEDING AND {1 + i} PRECEDING)"
-        prev5 = f"{over} ROWS BETWEEN {5 + i} PRECEDING AND {1 + i} PRECEDING)"
-        first += [
-            f"avg(_b) {prev10} AS _mbody{i}",
-            f"avg(_r) {prev10} AS _mrange{i}",
-            f"avg(_s) {prev10} AS _mshadow{i}",
-            f"avg(_r) {prev5} AS _mrange5{i}",
-        ]
-    lagged = base.selectExpr(*first)
-    shapes = ["*"]
-    for i in range(0, LOOKBACK + 1):
-        o, h, lo, c = (f"_{n}{i}" for n in ["open", "high", "low", "close"])
-        shapes += [
-            f"abs({c} - {o}) AS _body{i}",
-            f"{h} - {lo} AS _range{i}",
-            f"greatest({o}, {c}) AS _top{i}",
-            f"least({o}, {c}) AS _bot{i}",
-            f"{h} - greatest({o}, {c}) AS _upper{i}",
-            f"least({o}, {c}) - {lo} AS _lower{i}",
-            f"{c} >= {o} AS _white{i}",
-            f"0.1D * _mrange{i} AS _tinyshadow{i}",
-            f"0.2D * _mrange5{i} AS _near{i}",
-            f"0.6D * _mrange5{i} AS _far{i}",
-            f"0.05D * _mrange5{i} AS _equal{i}",
-        ]
-    shaped = lagged.selectExpr(*shapes)
-    flags = ["*"]
-    for i in range(0, LOOKBACK + 1):
-        flags += [
-            f"_body{i} > _mbody{i} AS _longbody{i}",
-            f"_body{i} < _mbody{i} AS _shortbody{i}",
-            f"_body{i} <= 0.1D * _mrange{i} AS _doji{i}",
-            f"_body{i} > _mbody{i} AND _upper{i} < _tinyshadow{i} AND _lower{i} < _tinyshadow{i} AS _marubozu{i}",
-        ]
-    return shaped.selectExpr(*flags)
-
-
-def _signed(bull: Sql, bear: Sql | None = None) -> Sql:
-    text = f"CASE WHEN coalesce({bull.text}, false) THEN 1"
-    if bear is not None:
-        text += f" WHEN coalesce({bear.text}, false) THEN -1"
-    return Sql(text + " ELSE 0 END")
-
-
-def _colored(cond: Sql, b: "Bars") -> Sql:
-    return Sql(f"CASE WHEN coalesce({cond.text}, false) THEN {b.color(0).text} ELSE 0 END")
-
-
-def standard_pattern_sql() -> dict[str, str]:
-    """Name -> SQL text of the signed pattern value, in the fixed reporting order (built once)."""
-    if "standard" not in _EXPRESSION_CACHE:
-        _EXPRESSION_CACHE["standard"] = _build_standard(Bars())
-    return _EXPRESSION_CACHE["standard"]
-
-
-def _build_standard(b: Bars) -> dict[str, str]:
-    p: dict[str, Sql] = {}
-    o, h, lo, c = b.o, b.h, b.lo, b.c
-
-    p["2CROWS"] = _signed(
-        FALSE,
-        b.white(2) & b.long_body(2) & b.black(1) & b.gap_up(1, 2) & b.black(0)
-        & (o(0) < o(1)) & (o(0) > c(1)) & (c(0) > o(2)) & (c(0) < c(2)),
-    )
-    p["3BLACKCROWS"] = _signed(
-        FALSE,
-        b.white(3) & b.black(2) & b.tiny(b.lower(2), 2) & b.black(1) & b.tiny(b.lower(1), 1)
-        & b.black(0) & b.tiny(b.lower(0), 0)
-        & (o(1) < o(2)) & (o(1) > c(2)) & (o(0) < o(1)) & (o(0) > c(1))
-        & (h(3) > c(2)) & (c(2) > c(1)) & (c(1) > c(0)),
-    )
-    inside = b.long_body(2) & b.short_body(1) & (b.top(1) < b.top(2)) & (b.bot(1) > b.bot(2))
-    p["3INSIDE"] = _signed(
-        inside & b.black(2) & b.white(1) & (c(0) > o(2)),
-        inside & b.white(2) & b.black(1) & (c(0) < o(2)),
-    )
-    # The strike is read as a pause: the sign is that of the three candles before it.
-    in_reach = (
-        (o(2) >= b.bot(3) - b.near(3)) & (o(2) <= b.top(3) + b.near(3))
-        & (o(1) >= b.bot(2) - b.near(2)) & (o(1) <= b.top(2) + b.near(2))
-    )
-    p["3LINESTRIKE"] = _signed(
-        b.white(3) & b.white(2) & b.white(1) & (c(2) > c(3)) & (c(1) > c(2)) & in_reach
-        & b.black(0) & (o(0) > c(1)) & (c(0) < o(3)),
-        b.black(3) & b.black(2) & b.black(1) & (c(2) < c(3)) & (c(1) < c(2)) & in_reach
-        & b.white(0) & (o(0) < c(1)) & (c(0) > o(3)),
-    )
-    p["3OUTSIDE"] = _signed(
-        b.black(2) & b.white(1) & (c(1) > o(2)) & (o(1) < c(2)) & (c(0) > c(1)),
-        b.white(2) & b.black(1) & (o(1) > c(2)) & (c(1) < o(2)) & (c(0) < c(1)),
-    )
-    p["3STARSINSOUTH"] = _signed(
-        b.black(2) & b.long_body(2) & b.long_shadow(b.lower(2), 2)
-        & b.black(1) & (b.body(1) < b.body(2)) & (o(1) > c(2)) & (o(1) <= h(2)) & (lo(1) < c(2))
-        & (lo(1) >= lo(2)) & b.long_shadow(b.lower(1), 1)
-        & b.black(0) & b.short_body(0) & b.tiny(b.lower(0), 0) & b.tiny(b.upper(0), 0)
-        & (lo(0) > lo(1)) & (h(0) < h(1)),
-    )
-    p["3WHITESOLDIERS"] = _signed(
-        b.white(2) & b.tiny(b.upper(2), 2) & b.white(1) & b.tiny(b.upper(1), 1)
-        & b.white(0) & b.tiny(b.upper(0), 0) & (c(0) > c(1)) & (c(1) > c(2))
-        & (o(1) > o(2)) & (o(1) <= c(2) + b.near(2)) & (o(0) > o(1)) & (o(0) <= c(1) + b.near(1))
-        & (b.body(1) > b.body(2) - b.far(2)) & (b.body(0) > b.body(1) - b.far(1)) & ~b.short_body(0),
-    )
-    p["ABANDONEDBABY"] = _signed(
-        b.long_body(2) & b.black(2) & b.doji(1) & b.full_gap_down(1, 2) & b.white(0)
-        & (c(0) > c(2) + lit(0.3) * b.body(2)) & b.full_gap_up(0, 1),
-        b.long_body(2) & b.white(2) & b.doji(1) & b.full_gap_up(1, 2) & b.black(0)
-        & (c(0) < c(2) - lit(0.3) * b.body(2)) & b.full_gap_down(0, 1),
-    )
-    p["ADVANCEBLOCK"] = _signed(
-        FALSE,
-        b.white(2) & b.white(1) & b.white(0) & (c(0) > c(1)) & (c(1) > c(2))
-        & (o(1) > o(2)) & (o(1) <= c(2) + b.near(2)) & (o(0) > o(1)) & (o(0) <= c(1) + b.near(1))
-        & b.long_body(2) & b.short_shadow(b.upper(2), 2)
-        & (((b.body(1) < b.body(2) - b.far(2)) & (b.body(0) < b.body(1) + b.near(1)))
-           | ((b.body(0) < b.body(1) - b.far(1)))
-           | ((b.body(0) < b.body(1)) & (b.body(1) < b.body(2))
-              & (b.upper(0) > b.upper(1)))),
-    )
-    p["BELTHOLD"] = _colored(
-        b.long_body(0)
-        & ((b.white(0) & b.tiny(b.lower(0), 0)) | (b.black(0) & b.tiny(b.upper(0), 0))),
-        b,
-    )
-    p["BREAKAWAY"] = _signed(
-        b.long_body(4) & b.black(4) & b.black(3) & b.black(1) & b.white(0) & b.gap_down(3, 4)
-        & (h(2) < h(3)) & (lo(2) < lo(3)) & (h(1) < h(2)) & (lo(1) < lo(2))
-        & (c(0) > o(3)) & (c(0) < c(4)),
-        b.long_body(4) & b.white(4) & b.white(3) & b.white(1) & b.black(0) & b.gap_up(3, 4)
-        & (h(2) > h(3)) & (lo(2) > lo(3)) & (h(1) > h(2)) & (lo(1) > lo(2))
-        & (c(0) < o(3)) & (c(0) > c(4)),
-    )
-    p["CLOSINGMARUBOZU"] = _colored(
-        b.long_body(0)
-        & ((b.white(0) & b.tiny(b.upper(0), 0)) | (b.black(0) & b.tiny(b.lower(0), 0))),
-        b,
-    )
-    p["CONCEALBABYSWALL"] = _signed(
-        b.black(3) & b.black(2) & b.black(1) & b.black(0)
-        & b.tiny(b.lower(3), 3) & b.tiny(b.upper(3), 3) & b.tiny(b.lower(2), 2) & b.tiny(b.upper(2), 2)
-        & b.gap_down(1, 2) & (h(1) > c(2)) & (h(0) > h(1)) & (lo(0) < lo(1)),
-    )
-    p["COUNTERATTACK"] = _signed(
-        b.black(1) & b.long_body(1) & b.white(0) & b.long_body(0) & (sabs(c(0) - c(1)) <= b.equal(1)),
-        b.white(1) & b.long_body(1) & b.black(0) & b.long_body(0) & (sabs(c(0) - c(1)) <= b.equal(1)),
-    )
-    p["DARKCLOUDCOVER"] = _signed(
-        FALSE,
-        b.white(1) & b.long_body(1) & b.black(0) & (o(0) > h(1))
-        & (c(0) > o(1)) & (c(0) < c(1) - lit(0.5) * b.body(1)),
-    )
-    p["DOJI"] = _signed(b.doji(0))
-    p["DOJISTAR"] = _signed(
-        b.long_body(1) & b.black(1) & b.doji(0) & b.gap_down(0, 1),
-        b.long_body(1) & b.white(1) & b.doji(0) & b.gap_up(0, 1),
-    )
-    p["DRAGONFLYDOJI"] = _signed(b.doji(0) & b.tiny(b.upper(0), 0) & ~b.tiny(b.lower(0), 0))
-    p["ENGULFING"] = _signed(
-        b.black(1) & b.white(0) & (c(0) >= o(1)) & (o(0) <= c(1)) & ((c(0) > o(1)) | (o(0) < c(1))),
-        b.white(1) & b.black(0) & (o(0) >= c(1)) & (c(0) <= o(1)) & ((o(0) > c(1)) | (c(0) < o(1))),
-    )
-    star_up = b.long_body(2) & b.white(2) & b.gap_up(1, 2) & b.black(0) & ~b.short_body(0)
-    star_down = b.long_body(2) & b.black(2) & b.gap_down(1, 2) & b.white(0) & ~b.short_body(0)
-    p["EVENINGDOJISTAR"] = _signed(
-        FALSE, star_up & b.doji(1) & (c(0) < c(2) - lit(0.3) * b.body(2))
-    )
-    p["EVENINGSTAR"] = _signed(
-        FALSE, star_up & b.short_body(1) & (c(0) < c(2) - lit(0.3) * b.body(2))
-    )
-    side_by_side = (
-        b.white(1) & b.white(0) & (sabs(b.body(0) - b.body(1)) < b.near(1))
-        & (sabs(o(0) - o(1)) < b.equal(1))
-    )
-    p["GAPSIDESIDEWHITE"] = _signed(
-        side_by_side & b.gap_up(1, 2) & b.gap_up(0, 2),
-        side_by_side & b.gap_down(1, 2) & b.gap_down(0, 2),
-    )
-    p["GRAVESTONEDOJI"] = _signed(b.doji(0) & b.tiny(b.lower(0), 0) & ~b.tiny(b.upper(0), 0))
-    hammer_shape = b.short_body(0) & b.long_shadow(b.lower(0), 0) & b.tiny(b.upper(0), 0)
-    p["HAMMER"] = _signed(hammer_shape & (b.bot(0) <= lo(1) + b.near(1)))
-    p["HANGINGMAN"] = _signed(FALSE, hammer_shape & (b.bot(0) >= h(1) - b.near(1)))
-    harami_in = (b.top(0) < b.top(1)) & (b.bot(0) > b.bot(1)) & b.long_body(1)
-    p["HARAMI"] = _signed(
-        harami_in & b.short_body(0) & b.black(1), harami_in & b.short_body(0) & b.white(1)
-    )
-    p["HARAMICROSS"] = _signed(harami_in & b.doji(0) & b.black(1), harami_in & b.doji(0) & b.white(1))
-    p["HIGHWAVE"] = _colored(
-        b.short_body(0) & b.very_long_shadow(b.upper(0), 0) & b.very_long_shadow(b.lower(0), 0), b
-    )
-    inside_bar = (h(1) < h(2)) & (lo(1) > lo(2))
-    p["HIKKAKE"] = _signed(
-        inside_bar & (h(0) < h(1)) & (lo(0) < lo(1)),
-        inside_bar & (h(0) > h(1)) & (lo(0) > lo(1)),
-    )
-    nested = (h(2) < h(3)) & (lo(2) > lo(3)) & (h(1) < h(2)) & (lo(1) > lo(2))
-    p["HIKKAKEMOD"] = _signed(
-        nested & (c(2) <= lo(2) + lit(0.2) * b.rng(2)) & (h(0) < h(1)) & (lo(0) < lo(1)),
-        nested & (c(2) >= h(2) - lit(0.2) * b.rng(2)) & (h(0) > h(1)) & (lo(0) > lo(1)),
-    )
-    p["HOMINGPIGEON"] = _signed(
-        b.black(1) & b.long_body(1) & b.black(0) & b.short_body(0) & (o(0) < o(1)) & (c(0) > c(1))
-    )
-    p["IDENTICAL3CROWS"] = _signed(
-        FALSE,
-        b.black(2) & b.black(1) & b.black(0) & b.tiny(b.lower(2), 2) & b.tiny(b.lower(1), 1)
-        & b.tiny(b.lower(0), 0) & (c(1) < c(2)) & (c(0) < c(1))
-        & (sabs(o(1) - c(2)) <= b.equal(2)) & (sabs(o(0) - c(1)) <= b.equal(1)),
-    )
-    neck = b.black(1) & b.long_body(1) & b.white(0) & (o(0) < lo(1))
-    p["INNECK"] = _signed(FALSE, neck & (c(0) <= c(1) + b.equal(1)) & (c(0) >= c(1)))
-    p["INVERTEDHAMMER"] = _signed(
-        b.short_body(0) & b.long_shadow(b.upper(0), 0) & b.tiny(b.lower(0), 0) & b.gap_down(0, 1)
-    )
-    p["KICKING"] = _signed(
-        b.marubozu(1) & b.black(1) & b.marubozu(0) & b.white(0) & b.full_gap_up(0, 1),
-        b.marubozu(1) & b.white(1) & b.marubozu(0) & b.black(0) & b.full_gap_down(0, 1),
-    )
-    kick = (b.marubozu(1) & b.black(1) & b.marubozu(0) & b.white(0) & b.full_gap_up(0, 1)) | (
-        b.marubozu(1) & b.white(1) & b.marubozu(0) & b.black(0) & b.full_gap_down(0, 1)
-    )
-    p["KICKINGBYLENGTH"] = Sql(
-        f"CASE WHEN coalesce({kick.text}, false) THEN "
-        f"(CASE WHEN {(b.body(0) >= b.body(1)).text} THEN {b.color(0).text} ELSE {b.color(1).text} END) ELSE 0 END"
-    )
-    p["LADDERBOTTOM"] = _signed(
-        b.black(4) & b.black(3) & b.black(2) & (o(3) < o(4)) & (o(2) < o(3)) & (c(3) < c(4)) & (c(2) < c(3))
-        & b.black(1) & (b.upper(1) > b.avg("mshadow", 1))
-        & b.white(0) & (o(0) > o(1)) & (c(0) > h(1)),
-    )
-    p["LONGLEGGEDDOJI"] = _signed(
-        b.doji(0) & (b.long_shadow(b.lower(0), 0) | b.long_shadow(b.upper(0), 0))
-        & ((b.lower(0) > b.avg("mrange", 0) * lit(0.4)) | (b.upper(0) > b.avg("mrange", 0) * lit(0.4)))
-    )
-    p["LONGLINE"] = _colored(
-        b.long_body(0) & b.short_shadow(b.upper(0), 0) & b.short_shadow(b.lower(0), 0), b
-    )
-    p["MARUBOZU"] = _colored(b.marubozu(0), b)
-    p["MATCHINGLOW"] = _signed(b.black(1) & b.black(0) & (sabs(c(0) - c(1)) <= b.equal(1)))
-    p["MATHOLD"] = _signed(
-        b.long_body(4) & b.white(4) & b.short_body(3) & b.black(3) & b.gap_up(3, 4)
-        & b.short_body(2) & b.short_body(1) & (c(2) < c(3)) & (c(1) < c(2))
-        & (least(o(2), c(2)) > c(4) - lit(0.5) * b.body(4))
-        & (least(o(1), c(1)) > c(4) - lit(0.5) * b.body(4))
-        & b.white(0) & (o(0) > c(1)) & (c(0) > greatest(h(3), h(2), h(1))),
-    )
-    p["MORNINGDOJISTAR"] = _signed(star_down & b.doji(1) & (c(0) > c(2) + lit(0.3) * b.body(2)))
-    p["MORNINGSTAR"] = _signed(star_down & b.short_body(1) & (c(0) > c(2) + lit(0.3) * b.body(2)))
-    p["ONNECK"] = _signed(FALSE, neck & (sabs(c(0) - lo(1)) <= b.equal(1)))
-    p["PIERCING"] = _signed(
-        b.black(1) & b.long_body(1) & b.white(0) & b.long_body(0) & (o(0) < lo(1))
-        & (c(0) < o(1)) & (c(0) > c(1) + lit(0.5) * b.body(1))
-    )
-    p["RICKSHAWMAN"] = _signed(
-        b.doji(0) & b.long_shadow(b.lower(0), 0) & b.long_shadow(b.upper(0), 0)
-        & (b.bot(0) <= lo(0) + lit(0.5) * b.rng(0) + b.near(0))
-        & (b.top(0) >= lo(0) + lit(0.5) * b.rng(0) - b.near(0))
-    )
-    inner_bear = (
-        b.short_body(3) & b.short_body(2) & b.short_body(1) & b.black(3) & b.black(1)
-        & (c(2) < c(3)) & (c(1) < c(2))
-    )
-    inner_bull = (
-        b.short_body(3) & b.short_body(2) & b.short_body(1) & b.white(3) & b.white(1)
-        & (c(2) > c(3)) & (c(1) > c(2))
-    )
-    p["RISEFALL3METHODS"] = _signed(
-        b.long_body(4) & b.white(4) & inner_bear
-        & (greatest(o(3), c(3), o(2), c(2), o(1), c(1)) < h(4))
-        & (least(o(3), c(3), o(2), c(2), o(1), c(1)) > lo(4))
-        & b.long_body(0) & b.white(0) & (o(0) > c(1)) & (c(0) > c(4)),
-        b.long_body(4) & b.black(4) & inner_bull
-        & (greatest(o(3), c(3), o(2), c(2), o(1), c(1)) < h(4))
-        & (least(o(3), c(3), o(2), c(2), o(1), c(1)) > lo(4))
-        & b.long_body(0) & b.black(0) & (o(0) < c(1)) & (c(0) < c(4)),
-    )
-    p["SEPARATINGLINES"] = _signed(
-        b.black(1) & b.white(0) & (sabs(o(0) - o(1)) <= b.equal(1)) & b.long_body(0) & b.tiny(b.lower(0), 0),
-        b.white(1) & b.black(0) & (sabs(o(0) - o(1)) <= b.equal(1)) & b.long_body(0) & b.tiny(b.upper(0), 0),
-    )
-    p["SHOOTINGSTAR"] = _signed(
-        FALSE,
-        b.short_body(0) & b.long_shadow(b.upper(0), 0) & b.tiny(b.lower(0), 0) & b.gap_up(0, 1),
-    )
-    p["SHORTLINE"] = _colored(
-        b.short_body(0) & b.short_shadow(b.upper(0), 0) & b.short_shadow(b.lower(0), 0), b
-    )
-    p["SPINNINGTOP"] = _colored(
-        b.short_body(0) & b.long_shadow(b.upper(0), 0) & b.long_shadow(b.lower(0), 0), b
-    )
-    p["STALLEDPATTERN"] = _signed(
-        FALSE,
-        b.white(2) & b.white(1) & b.white(0) & (c(0) > c(1)) & (c(1) > c(2))
-        & b.long_body(2) & b.long_body(1) & b.tiny(b.upper(1), 1) & (o(1) > o(2)) & (o(1) <= c(2) + b.near(2))
-        & b.short_body(0) & (o(0) >= c(1) - b.body(0) - b.near(1)),
-    )
-    p["STICKSANDWICH"] = _signed(
-        b.black(2) & b.white(1) & b.black(0) & (lo(1) > c(2)) & (sabs(c(0) - c(2)) <= b.equal(2))
-    )
-    p["TAKURI"] = _signed(b.doji(0) & b.tiny(b.upper(0), 0) & b.very_long_shadow(b.lower(0), 0))
-    p["TASUKIGAP"] = _signed(
-        b.gap_up(1, 2) & b.white(1) & b.black(0) & (o(0) < c(1)) & (o(0) > o(1))
-        & (c(0) < o(1)) & (c(0) > greatest(c(2), o(2))) & (sabs(b.body(1) - b.body(0)) < b.near(1)),
-        b.gap_down(1, 2) & b.black(1) & b.white(0) & (o(0) < o(1)) & (o(0) > c(1))
-        & (c(0) > o(1)) & (c(0) < least(c(2), o(2))) & (sabs(b.body(1) - b.body(0)) < b.near(1)),
-    )
-    p["THRUSTING"] = _signed(
-        FALSE,
-        neck & (c(0) > c(1) + b.equal(1)) & (c(0) <= c(1) + lit(0.5) * b.body(1)),
-    )
-    p["TRISTAR"] = _signed(
-        b.doji(2) & b.doji(1) & b.doji(0) & b.gap_down(1, 2) & (greatest(o(0), c(0)) > greatest(o(1), c(1))),
-        b.doji(2) & b.doji(1) & b.doji(0) & b.gap_up(1, 2) & (least(o(0), c(0)) < least(o(1), c(1))),
-    )
-    p["UNIQUE3RIVER"] = _signed(
-        b.long_body(2) & b.black(2) & b.black(1) & (c(1) > c(2)) & (o(1) <= o(2)) & (lo(1) < lo(2))
-        & b.short_body(0) & b.white(0) & (o(0) > lo(1))
-    )
-    p["UPSIDEGAP2CROWS"] = _signed(
-        FALSE,
-        b.white(2) & b.long_body(2) & b.black(1) & b.short_body(1) & b.gap_up(1, 2)
-        & b.black(0) & (o(0) > o(1)) & (c(0) < c(1)) & (c(0) > c(2)),
-    )
-    p["XSIDEGAP3METHODS"] = _signed(
-        b.white(2) & b.white(1) & b.gap_up(1, 2) & b.black(0) & (o(0) < c(1)) & (o(0) > o(1))
-        & (c(0) < c(2)) & (c(0) > o(2)),
-        b.black(2) & b.black(1) & b.gap_down(1, 2) & b.white(0) & (o(0) > c(1)) & (o(0) < o(1))
-        & (c(0) > c(2)) & (c(0) < o(2)),
-    )
-    bars_needed = {
-        "2CROWS": 3, "3BLACKCROWS": 4, "3INSIDE": 3, "3LINESTRIKE": 4, "3OUTSIDE": 3, "3STARSINSOUTH": 3,
-        "3WHITESOLDIERS": 3, "ABANDONEDBABY": 3, "ADVANCEBLOCK": 3, "BELTHOLD": 1, "BREAKAWAY": 5,
-        "CLOSINGMARUBOZU": 1, "CONCEALBABYSWALL": 4, "COUNTERATTACK": 2, "DARKCLOUDCOVER": 2,
-        "DOJI": 1, "DOJISTAR": 2, "DRAGONFLYDOJI": 1, "ENGULFING": 2, "EVENINGDOJISTAR": 3,
-        "EVENINGSTAR": 3, "GAPSIDESIDEWHITE": 3, "GRAVESTONEDOJI": 1, "HAMMER": 2, "HANGINGMAN": 2,
-        "HARAMI": 2, "HARAMICROSS": 2, "HIGHWAVE": 1, "HIKKAKE": 3, "HIKKAKEMOD": 4, "HOMINGPIGEON": 2,
-        "IDENTICAL3CROWS": 3, "INNECK": 2, "INVERTEDHAMMER": 2, "KICKING": 2, "KICKINGBYLENGTH": 2,
-        "LADDERBOTTOM": 5, "LONGLEGGEDDOJI": 1, "LONGLINE": 1, "MARUBOZU": 1, "MATCHINGLOW": 2,
-        "MATHOLD": 5, "MORNINGDOJISTAR": 3, "MORNINGSTAR": 3, "ONNECK": 2, "PIERCING": 2,
-        "RICKSHAWMAN": 1, "RISEFALL3METHODS": 5, "SEPARATINGLINES": 2, "SHOOTINGSTAR": 2,
-        "SHORTLINE": 1, "SPINNINGTOP": 1, "STALLEDPATTERN": 3, "STICKSANDWICH": 3, "TAKURI": 1,
-        "TASUKIGAP": 3, "THRUSTING": 2, "TRISTAR": 3, "UNIQUE3RIVER": 3, "UPSIDEGAP2CROWS": 3,
-        "XSIDEGAP3METHODS": 3,
-    }
-    assert list(p) == STANDARD_PATTERNS
-    # A pattern needs its own bars plus ten earlier bars for the means it compares against.
-    return {
-        name: f"CASE WHEN _n >= {bars_needed[name] + 10} THEN {expr.text} ELSE 0 END" for name, expr in p.items()
-    }
+#: Earlier rows that a field sums over; prices are taken in whole cents, so that sums are exact.
+SPANS = {"bodies10": 10, "ranges10": 10, "ranges5": 5}
+PRICES = ["open", "high", "low", "close"]
+WORD = 63
+#: Bars that decide whether a bar completes a pattern: the deepest row a rule reads, and the rows summed before it.
+REACH = 17
 
 
 # Custom bullish patterns, reported after the standard ones in this order.
@@ -619,52 +63,123 @@ def custom_pattern_sql() -> dict[str, str]:
     return {k: f"coalesce({v}, false)" for k, v in flags.items()}
 
 
-def pattern_inputs(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Window-derived inputs of every pattern (lags, prior means, last 15 closes), one pass."""
-    part = ", ".join(["symbol", *keys])
-    over = f"OVER (PARTITION BY {part} ORDER BY date ROWS BETWEEN"
-    base = df.selectExpr(
-        "*",
-        # Summed in whole cents: the mean of equal closes is that close.
-        f"sum(CAST(round(close * 100) AS BIGINT)) {over} 9 PRECEDING AND CURRENT ROW)"
-        f" / (100D * count(close) {over} 9 PRECEDING AND CURRENT ROW)) AS _m10",
-        f"collect_list(close) {over} 14 PRECEDING AND CURRENT ROW) AS _last15",
-    )
-    return _with_lags(base, keys)
 
+class Rules:
+    """SQL for the rows of ``candle_rules`` (about two thousand, the same for any number of bars)."""
+
+    def __init__(self, table: DataFrame):
+        tests: dict[tuple, list[tuple]] = {}
+        for r in table.orderBy("pattern", "direction", "variant", "test", "lag", "field").collect():
+            tests.setdefault((r["pattern"], r["direction"], r["variant"], r["test"]), []).append((r["lag"], r["field"], r["weight"]))
+        #: The distinct tests as (rows back, field, weight), counted from their latest bar.
+        self.shapes: dict[tuple, int] = {}
+        variants: dict[tuple, list[tuple[int, int]]] = {}
+        rows: dict[tuple, int] = {}
+        for (pattern, direction, variant, _), terms in tests.items():
+            at = min(lag for lag, _, _ in terms)
+            shape = tuple((lag - at, field, weight) for lag, field, weight in terms)
+            key = (pattern, direction, variant)
+            variants.setdefault(key, []).append((at, self.shapes.setdefault(shape, len(self.shapes))))
+            rows[key] = max(rows.get(key, 1), *(lag + 1 + SPANS.get(field, 0) for lag, field, _ in terms))
+        self.conditions: dict[tuple[str, int], list[str]] = {}
+        self.lags: set[tuple[int, int]] = set()
+        for key, asked in variants.items():
+            bits: dict[tuple[int, int], int] = {}
+            for at, shape in asked:
+                word, bit = divmod(shape, WORD)
+                bits[word, at] = bits.get((word, at), 0) | 1 << bit
+            self.lags |= set(bits)
+            failed = " | ".join(f"(_failed{word}_{at} & {mask}L)" for (word, at), mask in sorted(bits.items()))
+            self.conditions.setdefault(key[:2], []).append(f"(_n >= {rows[key]} AND ({failed}) = 0L)")
+        self.names = [*STANDARD_PATTERNS, *sorted({p for p, _ in self.conditions} - set(STANDARD_PATTERNS))]
+
+    def failed_sql(self) -> list[str]:
+        """The tests that each bar fails, a bit each, in words of 63."""
+        words: dict[int, list[str]] = {}
+        for terms, number in self.shapes.items():
+            word, bit = divmod(number, WORD)
+            words.setdefault(word, []).append(f"IF({self.total(terms)} > 0D, 0L, {1 << bit}L)")
+        return [f"{' | '.join(bits)} AS _failed{word}_0" for word, bits in words.items()]
 
-def pattern_values(inputs: DataFrame, standard: bool = True) -> DataFrame:
-    """Pattern columns from ``pattern_inputs``: ``cdl_<NAME>`` (int, standard), ``pat_<NAME>`` (bool, custom)."""
-    keep = [f"`{c}`" for c in inputs.columns if not c.startswith("_")]
-    exprs = []
-    if standard:
-        exprs += [f"{v} AS cdl_{k}" for k, v in standard_pattern_sql().items()]
-    exprs += [f"{v} AS pat_{k}" for k, v in custom_pattern_sql().items()]
-    return inputs.selectExpr(*keep, *exprs)
+    @staticmethod
+    def total(terms: tuple) -> str:
+        found = ""
+        for lag, field, weight in terms:
+            column = "" if field == "one" else f"_{field}_{lag}"
+            size = "" if column and abs(weight) == 1 else f"{abs(weight)}D"
+            found += f" {'-' if weight < 0 else '+'} {size}{' * ' if size and column else ''}{column}"
+        return found.removeprefix(" + ")
 
+    def fired_sql(self, direction: int) -> str:
+        """The patterns of one direction, a bit each in reporting order."""
+        fired = [f"IF({' OR '.join(found)}, {1 << k}L, 0L)" for k, name in enumerate(self.names) if (found := self.conditions.get((name, direction)))]
+        return " | ".join(fired) or "0L"
 
-def add_patterns(df: DataFrame, keys: tuple[str, ...] = (), standard: bool = True) -> DataFrame:
-    """Add one column per pattern for every bar."""
-    return pattern_values(pattern_inputs(df, keys), standard)
 
+def add_standard_patterns(df: DataFrame, rules: Rules, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``bullish`` and ``bearish``: the standard patterns that each bar completes, a bit each in reporting order.
 
-def standard_names() -> list[str]:
-    return list(STANDARD_PATTERNS)
+    Stored bars have all their prices; a missing one would count as 0.
+    """
+    over = f"OVER (PARTITION BY {', '.join(['symbol', *keys])} ORDER BY date"
+    kept = [f"`{c}`" for c in df.columns]
+    cents = df.selectExpr("*", *[f"coalesce(round({c} * 100D), 0D) AS _{c}_0" for c in PRICES])
+    bodies = cents.selectExpr("*", "greatest(_open_0, _close_0) AS _top_0", "least(_open_0, _close_0) AS _bottom_0", f"row_number() {over}) AS _n")
+    sums = {"bodies10": "_top_0 - _bottom_0", "ranges10": "_high_0 - _low_0", "ranges5": "_high_0 - _low_0"}
+    summed = bodies.selectExpr("*", *[f"coalesce(sum({sums[c]}) {over} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING), 0D) AS _{c}_0" for c, n in SPANS.items()])
+    back = sorted({(field, lag) for terms in rules.shapes for lag, field, _ in terms if lag and field != "one"})
+    lagged = summed.selectExpr("*", *[f"lag(_{field}_0, {lag}, 0D) {over}) AS _{field}_{lag}" for field, lag in back])
+    failed = lagged.selectExpr(*kept, "_n", *rules.failed_sql())
+    earlier = failed.selectExpr("*", *[f"lag(_failed{word}_0, {at}, -1L) {over}) AS _failed{word}_{at}" for word, at in sorted(rules.lags) if at])
+    return earlier.selectExpr(*kept, f"{rules.fired_sql(1)} AS bullish", f"{rules.fired_sql(-1)} AS bearish")
+
+
+def add_custom_patterns(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``pat_<NAME>``, one flag per custom pattern."""
+    over = f"OVER (PARTITION BY {', '.join(['symbol', *keys])} ORDER BY date"
+    inputs = df.selectExpr(
+        "*",
+        # Summed in whole cents: the mean of equal closes is that close.
+        f"sum(CAST(round(close * 100) AS BIGINT)) {over} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"
+        f" / (100D * count(close) {over} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)) AS _m10",
+        f"collect_list(close) {over} ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) AS _last15",
+        f"row_number() {over}) AS _n",
+        *[f"lag({c}, {k}) {over}) AS _{c}{k}" for c in ("open", "close") for k in (1, 2)],
+    )
+    return inputs.selectExpr(*[f"`{c}`" for c in df.columns], *[f"{v} AS pat_{k}" for k, v in custom_pattern_sql().items()])
+
+
+def named(mask: str, names: list[str]) -> str:
+    """SQL for the names of the patterns whose bits are set, in reporting order."""
+    listed = ", ".join(f"IF(({mask} & {1 << k}L) = 0L, NULL, '{name}')" for k, name in enumerate(names))
+    return f"array_compact(array({listed}))"
 
 
-def add_pattern_summary(df: DataFrame, standard: bool = True) -> DataFrame:
-    """Bullish/bearish text (first three names in fixed order, ' | '-joined) and scores min(count, 5)."""
-    names = standard_names() if standard else []
-    bull = [f"CASE WHEN cdl_{n} > 0 THEN '{n}' END" for n in names]
-    bull += [f"CASE WHEN pat_{n} THEN '{n}' END" for n in CUSTOM_PATTERNS]
-    bear = [f"CASE WHEN cdl_{n} < 0 THEN '{n}' END" for n in names]
-    bull_list = "array_compact(array(" + ", ".join(bull) + "))"
-    bear_list = ("array_compact(array(" + ", ".join(bear) + "))") if bear else "CAST(array() AS array<string>)"
-    lists = df.selectExpr("*", f"{bull_list} AS _bull", f"{bear_list} AS _bear")
+def add_summary(df: DataFrame, rules: Rules, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Bullish and bearish text (the first three names, ' | '-joined) and scores min(count, 5), custom patterns last."""
+    flagged = add_custom_patterns(add_standard_patterns(df, rules, keys), keys)
+    custom = ", ".join(f"IF(pat_{n}, '{n}', NULL)" for n in CUSTOM_PATTERNS)
+    lists = flagged.selectExpr(
+        *[f"`{c}`" for c in df.columns],
+        f"concat({named('bullish', rules.names)}, array_compact(array({custom}))) AS _bull", f"{named('bearish', rules.names)} AS _bear",
+    )
+    text = "CASE WHEN size({0}) > 0 THEN array_join(slice({0}, 1, 3), ' | ') ELSE '{1}' END AS {2}_text"
     return lists.selectExpr(
         *[f"`{c}`" for c in df.columns],
-        f"CASE WHEN size(_bull) > 0 THEN array_join(slice(_bull, 1, 3), ' | ') ELSE '{NO_BULLISH}' END AS bull_text",
-        "CAST(least(size(_bull), 5) AS double) AS bull_score",
-        f"CASE WHEN size(_bear) > 0 THEN array_join(slice(_bear, 1, 3), ' | ') ELSE '{NO_BEARISH}' END AS bear_text",
-        "CAST(least(size(_bear), 5) AS double) AS bear_score",
+        text.format("_bull", NO_BULLISH, "bull"), "CAST(least(size(_bull), 5) AS double) AS bull_score",
+        text.format("_bear", NO_BEARISH, "bear"), "CAST(least(size(_bear), 5) AS double) AS bear_score",
     )
+
+
+def trailing_candles(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``_candles``: the bars up to each row that its patterns depend on."""
+    over = f"OVER (PARTITION BY {', '.join(['symbol', *keys])} ORDER BY date ROWS BETWEEN {REACH - 1} PRECEDING AND CURRENT ROW)"
+    return df.selectExpr("*", f"collect_list(struct(date, {', '.join(PRICES)})) {over} AS _candles")
+
+
+def summary_of_trailing(rows: DataFrame, rules: Rules, keys: tuple[str, ...]) -> DataFrame:
+    """``add_summary`` for a few rows alone, from the bars that ``trailing_candles`` put beside them."""
+    own = [c for c in rows.columns if c != "_candles"]
+    bars = rows.select("symbol", *keys, F.struct(*own).alias("_row"), F.inline("_candles"))
+    judged = add_summary(bars, rules, keys).where(F.col("date") == F.col("_row.date"))
+    return judged.select("_row.*", "bull_text", "bull_score", "bear_text", "bear_score")

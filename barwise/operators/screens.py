@@ -157,14 +157,14 @@ def slice_features(frame: DataFrame, macd_days: int = MACD_DAYS, with_inputs: bo
     """Indicators of every slice row, windows partitioned by (symbol, asof).
 
     With ``with_inputs`` the same pass also carries each row's MACD slice
-    (closes of the last ``macd_days`` calendar days) and the pattern inputs,
+    (closes of the last ``macd_days`` calendar days) and the candles before it,
     so later steps only evaluate expressions on the few candidate rows.
     """
     feats = indicators.add_indicators(frame, keys=("asof",))
     if not with_inputs:
         return feats
     feats = macd.slice_closes(feats, macd_days, keys=("asof",), out="_macd_closes")
-    return patterns.pattern_inputs(feats, keys=("asof",))
+    return patterns.trailing_candles(feats, keys=("asof",))
 
 
 def candidates(features: DataFrame) -> DataFrame:
@@ -192,10 +192,10 @@ def funnel_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def confirm_macd(cands: DataFrame) -> DataFrame:
+def confirm_macd(cands: DataFrame, rules: patterns.Rules | None) -> DataFrame:
     """Keep candidates whose mean-seeded MACD line rose on the as-of date (needs 34 bars in the slice).
 
-    Adds ``macd``, ``macd_1`` and the bullish ``kline_pattern`` text.
+    Adds ``macd``, ``macd_1`` and the bullish ``kline_pattern`` text, which is NULL without ``rules``.
     """
     folded = cands.withColumn("_m", macd.seeded_fold(F.col("_macd_closes")))
     rising = folded.where(
@@ -204,7 +204,9 @@ def confirm_macd(cands: DataFrame) -> DataFrame:
     )
     rising = rising.withColumn("macd", F.col("_m")["macd"]).withColumn("macd_1", F.col("_m")["macd_1"])
     keep = [c for c in rising.columns if not c.startswith("_")]
-    with_text = patterns.add_pattern_summary(patterns.pattern_values(rising))
+    if rules is None:
+        return rising.select(*keep, F.lit(None).cast("string").alias("kline_pattern"))
+    with_text = patterns.summary_of_trailing(rising.select(*keep, "_candles"), rules, ("asof",))
     return with_text.select(*keep, F.col("bull_text").alias("kline_pattern"))
 
 
@@ -232,7 +234,7 @@ def limit_price(close: F.Column, atr14: F.Column, alpha: float = LIMIT_ALPHA) ->
     return F.when(p <= 0, round_half_away(F.lit(0.99) * close, 2)).otherwise(p)
 
 
-def confirmed(bars: DataFrame, as_of_dates: list, exclude_growth: bool = False) -> DataFrame:
+def confirmed(bars: DataFrame, as_of_dates: list, exclude_growth: bool = False, rules: patterns.Rules | None = None) -> DataFrame:
     """Scored, MACD-confirmed candidates of every as-of date."""
     asof = as_of_table(bars.sparkSession, bars, as_of_dates)
     frame = slice_frame(bars, asof, as_of_dates, likely_only=True)
@@ -240,12 +242,16 @@ def confirmed(bars: DataFrame, as_of_dates: list, exclude_growth: bool = False)
     if exclude_growth:
         cands = cands.where(~is_growth_board(F.col("symbol")))
     # dealt anew: few rows are left, and all of a busy day's may sit in a few tasks
-    return scores(confirm_macd(cands.repartition("symbol", "asof")))
+    return scores(confirm_macd(cands.repartition("symbol", "asof"), rules))
 
 
-def screen(bars: DataFrame, as_of_dates: list, top_n: int = TOP_N, exclude_growth: bool = False) -> DataFrame:
-    """Picks for every as-of date: ``PICK_COLUMNS`` with ``date`` = the as-of date."""
-    scored = confirmed(bars, as_of_dates, exclude_growth)
+def screen(bars: DataFrame, as_of_dates: list, top_n: int = TOP_N, exclude_growth: bool = False,
+           rules: patterns.Rules | None = None) -> DataFrame:
+    """Picks for every as-of date: ``PICK_COLUMNS`` with ``date`` = the as-of date.
+
+    Candle patterns are named if ``rules`` are given.
+    """
+    scored = confirmed(bars, as_of_dates, exclude_growth, rules)
     rank = Window.partitionBy("asof").orderBy(F.col("total_score").desc(), F.col("symbol").asc())
     picks = scored.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= top_n)
     return picks.select(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from barwise import DEFAULT_AS_OF
 from barwise.operators import patterns
 from barwise.plans.panel import PANEL_DATES, qfq_panel
+from barwise.sources.tables import read_table
 
 
 def _custom(spark, data_dir, as_of, n, name) -> DataFrame:
-    scanned = patterns.add_patterns(qfq_panel(spark, data_dir, as_of, n), standard=False)
+    scanned = patterns.add_custom_patterns(qfq_panel(spark, data_dir, as_of, n))
     return scanned.select("symbol", "date", F.col(f"pat_{name}").alias("fired"))
 
 
@@ -40,16 +41,19 @@ def rounding_bottom(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n:
     return _custom(spark, data_dir, as_of, n, "ROUNDINGBOTTOM")
 
 
+def candle_rules(spark: SparkSession, data_dir: str) -> patterns.Rules:
+    """The standard patterns as the ``candle_rules`` table states them."""
+    return patterns.Rules(read_table(spark, data_dir, "candle_rules"))
+
+
 def standard_candle_patterns(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = PANEL_DATES) -> DataFrame:
     """Every panel bar labelled with the standard patterns it completes, split by direction."""
-    scanned = patterns.add_patterns(qfq_panel(spark, data_dir, as_of, n))
-    names = patterns.standard_names()
-    bull = F.array_compact(F.array(*[F.when(F.col(f"cdl_{p}") > 0, F.lit(p)) for p in names]))
-    bear = F.array_compact(F.array(*[F.when(F.col(f"cdl_{p}") < 0, F.lit(p)) for p in names]))
-    return scanned.select("symbol", "date", bull.alias("bullish"), bear.alias("bearish"))
+    rules = candle_rules(spark, data_dir)
+    scanned = patterns.add_standard_patterns(qfq_panel(spark, data_dir, as_of, n), rules)
+    return scanned.selectExpr("symbol", "date", *[f"{patterns.named(side, rules.names)} AS {side}" for side in ("bullish", "bearish")])
 
 
 def pattern_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = PANEL_DATES) -> DataFrame:
     """Per bar: first three bullish and bearish names in fixed order, and capped counts as scores."""
-    scanned = patterns.add_pattern_summary(patterns.add_patterns(qfq_panel(spark, data_dir, as_of, n)))
+    scanned = patterns.add_summary(qfq_panel(spark, data_dir, as_of, n), candle_rules(spark, data_dir))
     return scanned.select("symbol", "date", "bull_text", "bull_score", "bear_text", "bear_score")

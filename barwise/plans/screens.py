@@ -10,6 +10,7 @@ from barwise import DEFAULT_AS_OF, INDEX_SYMBOL
 from barwise.functions.rounding import round_half_away
 from barwise.operators import adjust, indicators, screens
 from barwise.operators.calendar import as_date, last_n_dates, session_dates
+from barwise.plans.patterns import candle_rules
 from barwise.sources.tables import stored_bars
 from barwise.storage import run_folder, write_table
 
@@ -45,7 +46,9 @@ def screen_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 def macd_rising_filter(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Band-expansion candidates whose MACD line rose on T, with their bullish pattern text."""
     bars = stored_bars(spark, data_dir)
-    return screens.confirmed(bars, [as_date(as_of)]).select("symbol", "macd", "macd_1", "kline_pattern")
+    return screens.confirmed(bars, [as_date(as_of)], rules=candle_rules(spark, data_dir)).select(
+        "symbol", "macd", "macd_1", "kline_pattern"
+    )
 
 
 def signal_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -74,12 +77,12 @@ def atr_limit_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def daily_signal_screen(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, top_n: int = screens.TOP_N) -> DataFrame:
     """The main daily screen: top ``top_n`` picks on T."""
-    return screens.screen(stored_bars(spark, data_dir), [as_date(as_of)], top_n)
+    return screens.screen(stored_bars(spark, data_dir), [as_date(as_of)], top_n, rules=candle_rules(spark, data_dir))
 
 
 def exclude_growth_boards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, top_n: int = screens.TOP_N) -> DataFrame:
     """The daily screen with ChiNext and STAR symbols removed before the cut."""
-    return screens.screen(stored_bars(spark, data_dir), [as_date(as_of)], top_n, exclude_growth=True)
+    return screens.screen(stored_bars(spark, data_dir), [as_date(as_of)], top_n, True, candle_rules(spark, data_dir))
 
 
 def pick_forward_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = REPLAY_DATES,
@@ -120,4 +123,4 @@ def signal_history_replay(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     dates = last_n_dates(bars, as_date(as_of), days)
     if not dates:
         return screens.screen(bars, [as_date(as_of)], top_n).where(F.lit(False))
-    return screens.screen(bars, dates, top_n)
+    return screens.screen(bars, dates, top_n, rules=candle_rules(spark, data_dir))

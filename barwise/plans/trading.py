@@ -14,6 +14,7 @@ from barwise.functions.rounding import round_half_away
 from barwise.functions.labels import REASON_ENTRY_FILL, STATUS_FILLED, STATUS_PENDING, TRADE_BUY, TRADE_SELL
 from barwise.operators import adjust, indicators, orders, patterns, positions, screens
 from barwise.operators.calendar import as_date
+from barwise.plans.patterns import candle_rules
 from barwise.sources.tables import PRICE_COLUMNS, read_table, stored_bars
 from barwise.storage import run_folder, write_table
 
@@ -182,17 +183,17 @@ def _panels(bars, as_of):
     return adjust.forward_adjust(hfq, adjust.latest_factor(bars, t)), hfq
 
 
-def _bearish_bars(qfq: DataFrame, held: DataFrame) -> DataFrame:
+def _bearish_bars(qfq: DataFrame, held: DataFrame, rules: patterns.Rules) -> DataFrame:
     """(symbol, date) of the held symbols' bars that complete a bearish pattern."""
     own = qfq.join(held.select("symbol").distinct(), "symbol", "left_semi")
-    return patterns.add_pattern_summary(patterns.add_patterns(own)).where(F.col("bear_score") > 0).select("symbol", "date")
+    return patterns.add_standard_patterns(own, rules).where(F.col("bearish") != 0).select("symbol", "date")
 
 
 def _exits(spark, data_dir, as_of, bearish_patterns: bool = False):
     bars = stored_bars(spark, data_dir)
     qfq, hfq = _panels(bars, as_of)
     held = _positions(spark, data_dir)
-    bearish = _bearish_bars(qfq, held) if bearish_patterns else None
+    bearish = _bearish_bars(qfq, held, candle_rules(spark, data_dir)) if bearish_patterns else None
     return positions.exit_signals(held, qfq, hfq, as_of, bearish=bearish)
 
 

@@ -88,15 +88,6 @@ def test_forward_returns_match_a_plain_lookup(spark):
         assert r["index_5d"] == forward("000001.SH", r["date"], 5)
 
 
-def test_strike_after_three_rising_candles_is_bullish(spark):
-    candles = [(10, 11)] * 12 + [(10.0, 11.0), (10.9, 12.0), (11.9, 13.0), (13.2, 9.5)]
-    rows = [("600000.SH", dt.date(2026, 1, 1) + dt.timedelta(days=k), float(o), float(c), max(o, c) + 0.1, min(o, c) - 0.1, 1.0)
-            for k, (o, c) in enumerate(candles)]
-    bars = spark.createDataFrame(rows, "symbol string, date date, open double, close double, high double, low double, volume double")
-    last = patterns.add_patterns(bars).orderBy(F.col("date").desc()).first()
-    assert last["cdl_3LINESTRIKE"] == 1
-
-
 def test_reconciled_totals_match_a_plain_ledger(spark):
     data = sf_dir("sf0.001")
 

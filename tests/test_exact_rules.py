@@ -26,7 +26,7 @@ def test_flat_prices_give_no_exit_and_no_propeller(spark):
         "*", (F.col("close") - 0.01).alias("open"), (F.col("close") + 0.05).alias("high"), (F.col("close") - 0.06).alias("low"),
         F.lit(100.0).alias("volume"),
     )
-    assert patterns.add_patterns(candles, standard=False).where("pat_LOWPROPELLER").count() == 0
+    assert patterns.add_custom_patterns(candles).where("pat_LOWPROPELLER").count() == 0
 
 
 def test_expiry_leaves_other_columns_as_stored(spark):

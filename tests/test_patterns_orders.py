@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from barwise.operators import orders, patterns, performance, positions, retention
 from barwise.operators.calendar import trading_day_gap
 
+from conftest import sf_dir
+
 D0 = dt.date(2026, 1, 5)  # a Monday
 
 
@@ -19,7 +21,7 @@ def ohlc(spark, rows, symbol="A.SH"):
 
 
 def flags(df, name):
-    scanned = patterns.add_patterns(df, standard=False).orderBy("date")
+    scanned = patterns.add_custom_patterns(df).orderBy("date")
     return [r[f"pat_{name}"] for r in scanned.collect()]
 
 
@@ -49,11 +51,10 @@ def test_low_propeller_needs_a_body(spark):
 def test_standard_patterns_and_summary(spark):
     # ten quiet bars, then a long black bar engulfed by a long white bar
     rows = [(10, 10.2, 9.8, 10.05)] * 11 + [(10.5, 10.6, 9.4, 9.5), (9.4, 10.8, 9.3, 10.7)]
-    scanned = patterns.add_pattern_summary(patterns.add_patterns(ohlc(spark, rows))).orderBy("date").collect()
-    assert scanned[-1]["cdl_ENGULFING"] == 1
-    assert "ENGULFING" in scanned[-1]["bull_text"]
-    assert scanned[0]["bull_text"] == patterns.NO_BULLISH or scanned[0]["bull_score"] <= 5
-    assert len(patterns.standard_names()) == 61
+    rules = patterns.Rules(spark.read.parquet(sf_dir("sf0.001") + "/candle_rules.parquet"))
+    scanned = patterns.add_summary(ohlc(spark, rows), rules).orderBy("date").collect()
+    assert "engulfing" in scanned[-1]["bull_text"] and scanned[-1]["bull_score"] >= 1
+    assert scanned[0]["bull_text"] == patterns.NO_BULLISH and scanned[0]["bear_text"] == patterns.NO_BEARISH
 
 
 def sessions(spark, days):
