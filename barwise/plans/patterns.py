@@ -57,3 +57,13 @@ def pattern_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n:
     """Per bar: first three bullish and bearish names in fixed order, and capped counts as scores."""
     scanned = patterns.add_summary(qfq_panel(spark, data_dir, as_of, n), candle_rules(spark, data_dir))
     return scanned.select("symbol", "date", "bull_text", "bull_score", "bear_text", "bear_score")
+
+
+def standard_candle_patterns_exact(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = PANEL_DATES) -> DataFrame:
+    """One row per panel bar and standard pattern that it completes: ``direction`` is 1 if bullish, -1 if bearish."""
+    labels = standard_candle_patterns(spark, data_dir, as_of, n)
+
+    def marked(side: str, direction: int) -> F.Column:
+        return F.transform(side, lambda name: F.struct(name.alias("pattern"), F.lit(direction).alias("direction")))
+
+    return labels.select("symbol", "date", F.inline(F.concat(marked("bullish", 1), marked("bearish", -1))))
