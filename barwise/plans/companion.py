@@ -12,7 +12,7 @@ from barwise.functions.rounding import round_half_away
 from barwise.operators.calendar import as_date
 from barwise.sources import landed
 from barwise.sources.tables import read_table
-from barwise.storage import run_folder, write_table
+from barwise.storage import read_written, run_folder
 
 ADJUSTED_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "amount"]
 BOOTSTRAP_DAYS = 90
@@ -53,19 +53,30 @@ def new_rows(vendor: DataFrame, universe: DataFrame, stored: DataFrame, flag: st
     return incoming.join(overlap, ["symbol", "date"], "left_anti").select(*ADJUSTED_COLUMNS)
 
 
+def _with_added(spark: SparkSession, stored: DataFrame, folder: str) -> DataFrame:
+    """The stored table and the rows that runs have added to ``folder``."""
+    added = read_written(spark, folder)
+    return stored if added is None else stored.unionByName(added)
+
+
 def incremental_update(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
                        stored_hfq: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append new qfq and hfq vendor bars after the stored table's last date; write both tables."""
+    """Append new qfq and hfq vendor bars after the stored table's last date; only the new rows are written.
+
+    They go to ``out_dir``, and a later run with the same folder goes on from them.
+    """
     out = out_dir or run_folder(spark, "companion_incremental_update")
-    qfq = read_table(spark, data_dir, "daily_qfq").select(*ADJUSTED_COLUMNS)
-    hfq = stored_hfq if stored_hfq is not None else qfq.where(F.lit(False))
+    base = read_table(spark, data_dir, "daily_qfq").select(*ADJUSTED_COLUMNS)
+    base_hfq = stored_hfq if stored_hfq is not None else base.where(F.lit(False))
+    qfq, hfq = _with_added(spark, base, f"{out}/daily_qfq"), _with_added(spark, base_hfq, f"{out}/daily_hfq")
     window = update_window(qfq, as_of)
     if window is not None:
         vendor = read_table(spark, data_dir, "vendor_rows")
         universe = listed_universe(read_table(spark, data_dir, "securities"))
-        qfq = qfq.unionByName(new_rows(vendor, universe, qfq, FORWARD_FLAG, window))
-        hfq = hfq.unionByName(new_rows(vendor, universe, hfq, BACKWARD_FLAG, window))
-    return write_table(qfq, f"{out}/daily_qfq"), write_table(hfq, f"{out}/daily_hfq")
+        # The qfq table tells the next run where to start, so its rows are written last.
+        new_rows(vendor, universe, hfq, BACKWARD_FLAG, window).write.mode("append").parquet(f"{out}/daily_hfq")
+        new_rows(vendor, universe, qfq, FORWARD_FLAG, window).write.mode("append").parquet(f"{out}/daily_qfq")
+    return _with_added(spark, base, f"{out}/daily_qfq"), _with_added(spark, base_hfq, f"{out}/daily_hfq")
 
 
 def companion_incremental_update(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
@@ -126,6 +137,6 @@ def companion_momentum_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def companion_daily_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
                         stored_hfq: DataFrame | None = None) -> DataFrame:
-    """Append the day's vendor bars (both tables written), then screen the updated table."""
+    """Append the day's vendor bars to both tables, then screen the updated table."""
     qfq, _ = incremental_update(spark, data_dir, as_of, out_dir, stored_hfq)
     return momentum_screen(qfq)

@@ -12,7 +12,6 @@ any old date is valid.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
@@ -20,6 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from barwise.sources import landed
 from barwise.sources.bar_store import BarStore
 from barwise.sources.tables import BAR_COLUMNS
+from barwise.storage import read_written
 
 LANDED_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in landed.CSV_FIELDS]
@@ -65,7 +65,7 @@ def merge_new_batches(store: BarStore, log_dir: str) -> None:
     The store records the last batch together with the merge, so a run that stopped before that merges the same batches
     again, and one that stopped after it merges none of them twice.
     """
-    log = read_log(store.spark, log_dir)
+    log = read_written(store.spark, log_dir)
     if log is None:
         return
     new = log.where(F.col("batch") > store.last_batch)
@@ -73,13 +73,3 @@ def merge_new_batches(store: BarStore, log_dir: str) -> None:
     if last is not None:
         bars = landed.last_arrival(new.select(*BAR_COLUMNS, *landed.ARRIVAL))
         store.merge(bars, by_arrival=True, batch=last)
-
-
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """The change log, or None if no batch has been written yet."""
-    try:
-        return spark.read.parquet(log_dir)
-    except AnalysisException as failure:
-        if failure.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
