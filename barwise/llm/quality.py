@@ -114,26 +114,28 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def train(texts: list[bytes], good: np.ndarray, rounds: int = 200) -> Scorer:
-    """Logistic regression on probable labels, both classes weighing the same."""
-    rows, cols, extra = [], [], np.zeros((len(texts), len(RULES) + 1))
-    for i, text in enumerate(texts):
-        words = text.split()
-        found = [f for w in words[:2000] for f in form_features(w)]
-        rows.append(np.full(len(found), i))
-        cols.append(np.array(found, np.int64))
-        extra[i] = [1.0, *np.sqrt(measures(text, words))]
+def example(text: bytes) -> tuple[list[int], list[float], list[float]]:
+    """A whole text as training sees it: buckets of its words' features, how often a word has each, and its measures."""
+    words = text.split()
+    counts = np.bincount(np.array([f for w in words for f in form_features(w)], np.int64), minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    return found.tolist(), (counts[found] / max(1, len(words))).tolist(), measures(text, words)
+
+
+def train(examples: list[tuple], good: np.ndarray, rounds: int = 200) -> Scorer:
+    """Logistic regression on probable labels, both classes weighing the same. ``examples`` are as ``example`` gives them."""
     weights, more = np.zeros(BUCKETS), np.zeros(len(RULES) + 1)
-    if not texts:
+    if not examples:
         return Scorer(weights, more)
-    lengths = np.array([max(1, len(c) / 3) for c in cols])
-    row, col = np.concatenate(rows), np.concatenate(cols)
+    row = np.repeat(np.arange(len(examples)), [len(e[0]) for e in examples])
+    col, part = (np.concatenate([np.array(e[k], kind) for e in examples]) for k, kind in ((0, np.int64), (1, float)))
+    extra = np.array([[1.0, *np.sqrt(e[2])] for e in examples])
     share = np.where(good > 0.5, 0.5 / max(1, (good > 0.5).sum()), 0.5 / max(1, (good <= 0.5).sum()))
     seen, seen_more = np.full(BUCKETS, 1e-8), np.full(len(more), 1e-8)
     for _ in range(rounds):
-        total = np.bincount(row, weights[col], len(texts)) / lengths + extra @ more
+        total = np.bincount(row, weights[col] * part, len(examples)) + extra @ more
         error = (good - 1 / (1 + np.exp(-np.clip(total, -50, 50)))) * share
-        step = np.bincount(col, (error / lengths)[row], BUCKETS) - 1e-6 * weights
+        step = np.bincount(col, error[row] * part, BUCKETS) - 1e-6 * weights
         step_more = error @ extra
         seen += step**2
         seen_more += step_more**2
@@ -155,18 +157,29 @@ def weak_votes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def fitted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Scorer:
-    """The scorer trained on ``SAMPLE_DOCS`` to twice as many documents; the votes of all documents give its labels."""
+    """The scorer trained on ``SAMPLE_DOCS`` to twice as many documents; the votes of all documents give its labels.
+
+    Tasks read the chosen texts whole and send only counts, at most ``BUCKETS`` for a text of any length.
+    """
     patterns = weak_votes(docs, id_col, text_col).groupBy("votes").count().orderBy("votes").collect()
     found = np.array([r["votes"] for r in patterns], np.int64).reshape(-1, len(RULES))
     belief = dict(zip(map(tuple, found.tolist()), believed(found, np.array([r["count"] for r in patterns], float))))
-    texts = [bytes(r["text"])[:20_000] for r in keyed_text(sample(docs, id_col, SAMPLE_DOCS), id_col, text_col, as_bytes=True).select("text").collect()]
-    return train(texts, np.array([belief.get(tuple(votes(measures(t, t.split()))), 0.5) for t in texts]))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = zip(*map(example, batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip(found, (pa.int32(), pa.float64(), pa.float64()))], ["buckets", "shares", "measures"])
+
+    chosen = keyed_text(sample(docs, id_col, SAMPLE_DOCS), id_col, text_col, as_bytes=True)
+    examples = [tuple(r) for r in chosen.mapInArrow(counted, "buckets array<int>, shares array<double>, measures array<double>").collect()]
+    return train(examples, np.array([belief.get(tuple(votes(e[2])), 0.5) for e in examples]))
 
 
 def score_quality(docs: DataFrame, scorer: Scorer | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``score``, the probability that the whole text is good, for every row of ``docs``.
 
-    Null and empty texts are scored by what an empty text has: nothing bad. Repeated rows come back as they are.
+    Null and empty texts all get one score: that of a text without words, which training sets. Repeated rows come back as
+    they are.
     """
     source = keyed_text(docs, id_col, text_col, as_bytes=True)
     scorer = scorer or fitted(docs, id_col, text_col)
