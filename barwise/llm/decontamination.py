@@ -139,14 +139,18 @@ class ItemAutomaton:
         return spans, found
 
 
-def benchmark_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", block_words: int = BLOCK_WORDS) -> Iterator[list]:
-    """The items as (id, words), in blocks of about ``block_words`` words, one block at a time."""
+def benchmark_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", block_words: int = BLOCK_WORDS) -> tuple[int, Iterator[list]]:
+    """How many blocks of about ``block_words`` words the benchmark has, and their items as (id, words), read one by one."""
     source = keyed_text(benchmark, item_col, text_col, as_bytes=True)
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // (6 * block_words)))
-    for k in range(blocks):
-        rows = source.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
-        yield [(r["id"], alnum_words(bytes(r["text"]))) for r in rows]
+
+    def read() -> Iterator[list]:
+        for k in range(blocks):
+            rows = source.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
+            yield [(r["id"], alnum_words(bytes(r["text"]))) for r in rows]
+
+    return blocks, read()
 
 
 def _scan(batches: Iterator[pa.RecordBatch], items: list, window: int, item_type: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -176,23 +180,27 @@ def find_leaks(
     words) and ``items`` (ids of the items that occur).
 
     A run counts if it has ``window`` words, or is a whole item of fewer. Words are lower-cased runs of letters, digits
-    and characters outside ASCII; a null or empty text has none, and an item without words never occurs. Each row of
+    and characters outside ASCII; a null or empty text has none, and an item without words never occurs. Items that share
+    an id count as one. Each row of
     ``docs`` comes back as one row, also where ids are null or repeat. For that, a benchmark of several blocks needs a
     written copy of the texts with a key for each row, unless the caller knows that ids are ``unique``.
     """
     source = keyed_text(docs, id_col, text_col, as_bytes=True)
-    blocks = list(benchmark_blocks(benchmark, item_col, text_col, block_words))
-    keyed = len(blocks) > 1 and not unique
+    number, blocks = benchmark_blocks(benchmark, item_col, text_col, block_words)
+    keyed = number > 1 and not unique
     if keyed:
         source = saved(source.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"), "documents")
     kind = benchmark.schema[item_col].dataType
     item_type = to_arrow_type(kind)
     schema = schema_with(source, StructField("n_words", LongType()), StructField("bounds", ArrayType(LongType())), StructField("items", ArrayType(kind)))
-    parts = [source.mapInArrow(lambda it, items=items: _scan(it, items, window, item_type), schema) for items in blocks]
-    found = parts[0]
-    if len(parts) > 1:
+    parts = (source.mapInArrow(lambda it, items=items: _scan(it, items, window, item_type), schema) for items in blocks)
+    if number == 1:
+        found = next(parts).withColumn("items", F.array_distinct("items"))
+    else:
+        # What each block finds is written before the next one is read, so that only one is in memory at a time.
         joined = {c: F.flatten(F.collect_list(c)) for c in ("bounds", "items")}
-        found = reduce(DataFrame.unionAll, parts).groupBy("id").agg(F.max("n_words").alias("n_words"), joined["bounds"].alias("bounds"), F.array_distinct(joined["items"]).alias("items"))
+        written = reduce(DataFrame.unionAll, (saved(part, "leaks") for part in parts))
+        found = written.groupBy("id").agg(F.max("n_words").alias("n_words"), joined["bounds"].alias("bounds"), F.array_distinct(joined["items"]).alias("items"))
     return found.select(F.col("id.id" if keyed else "id").alias("id"), "n_words", _covered(F.col("bounds")).alias("n_hit"), "bounds", "items")
 
 
