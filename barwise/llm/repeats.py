@@ -1,8 +1,8 @@
 """Removal of passages that repeat an earlier one, with suffix trees split by prefix.
 
 Each position of a text starts a suffix, and suffixes that share their first words lie in one subtree. How many begin
-with which words is counted first. Rare beginnings are packed together and frequent ones are split by a longer prefix, so
-that each group of suffixes fits in memory. A subtree is kept as its sorted suffixes, told apart down to the
+with which words is counted first. Rare beginnings are packed together. Frequent ones are counted again with more words,
+until each group of suffixes fits in memory. A subtree is kept as its sorted suffixes, told apart down to the
 depth of a window; a node there with several suffixes is a repeat, and all but the earliest of them are removed.
 """
 
@@ -22,46 +22,73 @@ from barwise.llm.words import WordHashes, space_words, window_hashes
 WINDOW = 20
 #: Suffixes in one group; a task needs about 100 bytes for each.
 GROUP_SUFFIXES = 3_000_000
-#: First words are counted by this many hash buckets.
+#: Beginnings are counted by this many hash buckets.
 BUCKETS = 1 << 14
-#: Words of the longer prefix.
-LONG_PREFIX = 4
-
-
-def first_words(docs: DataFrame, window: int) -> np.ndarray:
-    """How many suffixes begin with a word of each bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches):
-            for text in batch.column("text").to_pylist():
-                words = hashes.of(space_words(text))
-                total += np.bincount((words[: max(0, len(words) - window + 1)] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
-
-    found = docs.mapInArrow(count, StructType([StructField("bucket", LongType()), StructField("n", LongType())]))
-    total = np.zeros(BUCKETS, np.int64)
-    for bucket, n in found.groupBy("bucket").agg(F.sum("n")).collect():
-        total[bucket] = n
-    return total
+#: Lengths that a prefix grows to, in words; what is still too frequent then is split by the whole window.
+LENGTHS = (1, 4, 16)
 
 
 class Prefixes:
-    """Which group a suffix belongs to: by its first word, or by ``LONG_PREFIX`` words where that word is frequent."""
-
-    def __init__(self, counts: np.ndarray, limit: int):
-        self.parts = np.maximum(1, -(-counts // limit))
-        rare = np.where(self.parts == 1, counts, 0)
-        packed = np.cumsum(rare) // limit
-        frequent = np.where(self.parts > 1, self.parts, 0)
-        self.first = np.where(self.parts == 1, packed, packed[-1] + 1 + np.cumsum(frequent) - frequent)
-        self.groups = int(packed[-1] + 1 + frequent.sum())
-
-    def of(self, words: np.ndarray, count: int) -> np.ndarray:
-        bucket = (words[:count] % np.uint64(BUCKETS)).astype(np.int64)
-        longer = (window_hashes(words, LONG_PREFIX)[:count] >> np.uint64(20)).astype(np.int64)
-        return self.first[bucket] + longer % self.parts[bucket]
+    """Which group a suffix belongs to, by the shortest prefix that is rare enough."""
+
+    def __init__(self, window: int, limit: int):
+        self.window, self.limit = window, limit
+        #: For each length so far, the group of each bucket; -1 where the beginning is too frequent.
+        self.levels: list[tuple[int, np.ndarray]] = []
+        self.groups, self.parts = 0, 1
+
+    def add(self, length: int, counts: np.ndarray) -> bool:
+        """Take in how many open suffixes begin with each bucket of ``length`` words; whether some stay open."""
+        rare = np.where(counts <= self.limit, counts, 0)
+        packed = np.cumsum(rare) // self.limit
+        self.levels.append((length, np.where(counts <= self.limit, self.groups + packed, -1)))
+        self.groups += int(packed[-1]) + 1
+        self.parts = max(1, -(-int((counts - rare).sum()) // self.limit))
+        return bool((counts > self.limit).any())
+
+    def of(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The group of each suffix of a text, -1 if open; ``keys`` are the hashes of its windows."""
+        group = np.full(len(keys), -1)
+        for length, groups in self.levels:
+            still = np.flatnonzero(group < 0)
+            if len(still):
+                group[still] = groups[buckets(words, length)[still]]
+        return group
+
+    def split(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The same, with open suffixes dealt by their whole window."""
+        group = self.of(words, keys)
+        return np.where(group < 0, self.groups + (keys >> np.uint64(20)).astype(np.int64) % self.parts, group)
+
+
+def buckets(words: np.ndarray, length: int) -> np.ndarray:
+    return (window_hashes(words, length) % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def grown_prefixes(docs: DataFrame, window: int, limit: int) -> Prefixes:
+    """Prefixes that are lengthened, in one pass over the texts for each length, until no group is too large."""
+    prefixes = Prefixes(window, limit)
+    for length in (x for x in LENGTHS if x <= window):
+
+        def count(batches: Iterator[pa.RecordBatch], length=length) -> Iterator[pa.RecordBatch]:
+            hashes, total = WordHashes(), np.zeros(BUCKETS, np.int64)
+            for batch in slices(batches):
+                for text in batch.column("text").to_pylist():
+                    words = hashes.of(space_words(text))
+                    if len(words) >= window:
+                        # Only the number of windows matters here, not their hashes.
+                        still = prefixes.of(words, words[: len(words) - window + 1]) < 0
+                        total += np.bincount(buckets(words, length)[: len(still)][still], minlength=BUCKETS)
+            seen = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
+
+        found = docs.mapInArrow(count, StructType([StructField("bucket", LongType()), StructField("n", LongType())]))
+        total = np.zeros(BUCKETS, np.int64)
+        for bucket, n in found.groupBy("bucket").agg(F.sum("n")).collect():
+            total[bucket] = n
+        if not prefixes.add(length, total):
+            break
+    return prefixes
 
 
 def repeated(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -81,7 +108,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
     ``docs`` has ``id`` and ``text``. Suffixes travel in packs, one for each batch of texts and group, and the repeats among
     them travel back to their batch.
     """
-    prefixes = Prefixes(first_words(docs, window), group_suffixes)
+    prefixes = grown_prefixes(docs, window, group_suffixes)
+    groups_in_all = prefixes.groups + prefixes.parts
     id_field = docs.schema["id"]
     pack = [StructField("batch", LongType()), StructField("ids", ArrayType(id_field.dataType)), StructField("sizes", ArrayType(IntegerType())), StructField("starts", ArrayType(IntegerType()))]
 
@@ -94,7 +122,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
             for text in batch.column("text").to_pylist():
                 words = hashes.of(space_words(text))
                 keys.append(window_hashes(words, window))
-                groups.append(prefixes.of(words, len(keys[-1])) if len(keys[-1]) else np.zeros(0, np.int64))
+                groups.append(prefixes.split(words, keys[-1]))
             counts = np.array([len(k) for k in keys], np.int64)
             if not counts.sum():
                 continue
@@ -115,7 +143,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
                     lists(ids.take(pa.array(row[a:b][cuts])), [len(cuts)], ids.type),
                     lists(np.diff(cuts, append=b - a), [len(cuts)], pa.int32()),
                     lists(start[a:b], [b - a], pa.int32()),
-                    pa.array([group[a] if group[a] >= 0 else number % prefixes.groups], pa.int32()),
+                    pa.array([group[a] if group[a] >= 0 else number % groups_in_all], pa.int32()),
                     lists(told, [len(told)], pa.int64()),
                 ], ["batch", "ids", "sizes", "starts", "group", "keys"])
 
@@ -154,10 +182,16 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
     """``id``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by spaces; one row per row of ``docs``.
 
     A word goes if a run of ``window`` words around it also starts earlier in the corpus. Words stand between white
-    space. Null texts and short ones lose nothing. Ids are to be unique and not null.
+    space. Null texts and short ones lose nothing. Earlier means a smaller id. Null ids come last, and rows that share an id
+    follow one another, so that one of two equal rows keeps its text.
     """
-    source = keyed_text(docs, id_col, text_col, as_bytes=True)
-    spans = saved(repeated_spans(source, window, group_suffixes), "repeats").withColumnRenamed("id", "_id")
+    source = keyed_text(docs, id_col, text_col, as_bytes=True).withColumn("name", F.col("id"))
+    rows, distinct = source.agg(F.count("*"), F.count_distinct("id")).first()
+    if rows != distinct:
+        # Rows get numbers in the order of their ids, in a written copy, as the numbers have to stay the same.
+        ordered = source.orderBy(F.col("id").asc_nulls_last(), F.xxhash64("text"))
+        source = saved(ordered.select(F.monotonically_increasing_id().alias("id"), "text", "name"), "documents")
+    spans = saved(repeated_spans(source.select("id", "text"), window, group_suffixes), "repeats").withColumnRenamed("id", "_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -171,10 +205,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
                 sizes.append(len(words))
                 removed.append(len(words) - len(kept))
                 texts.append(b" ".join(kept).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())], ["id", "n_words", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    known = source.join(hinted(spans), source["id"] == spans["_id"], "left").select("id", "text", "bounds")
-    return known.mapInArrow(cut, schema_with(source, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())))
+    known = source.join(hinted(spans), source["id"] == spans["_id"], "left").select("name", "text", "bounds")
+    id_field = StructField("id", source.schema["name"].dataType)
+    return known.mapInArrow(cut, StructType([id_field, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())]))
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
