@@ -5,7 +5,8 @@ its inside, or outside. A token's score comes from its own shape, from the words
 kind of file; Viterbi finds the best tags of the whole text. It adds what the patterns miss, such as a bearer token.
 
 The field is trained on a bounded sample of the corpus: what the patterns find there is labelled, and further secrets
-are random strings put into the sampled lines in the ways people write them.
+are random strings put into the sampled lines in the ways people write them. Links, ids and file names with random parts
+are put in as well, as examples of what is no secret.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +33,9 @@ KEYWORDS = ("passw", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "model")
 
 TOKEN = re.compile(r"""[^\s"'=:]+|[=:]""")
+#: Links, paths and names with an ending, and tokens that start with a short mark of their issuer.
+LINK = re.compile(r"//|www\.|/?[\w-]+(?:\.[\w-]+)*/[\w./?&%#-]*$|[\w-]+\.[a-z]{2,4}$")
+MARK = re.compile(r"[a-z]{2,6}[-_](?:[a-z]{2,5}[-_])?(?=\w*\d)[\w-]{12,}$")
 OUTSIDE, BEGIN, INSIDE = range(3)
 SAMPLE_DOCS = 800
 SNIPPET = 40
@@ -62,7 +67,7 @@ def shape(token: str) -> tuple[str, ...]:
         f"{''.join(sorted(set(kinds)))}{size}",
         f"turns{min(turns, 12) // 2}",
         f"has{''.join(sorted(set(kinds)))}{min(10 * turns // len(token), 5)}",
-        "mail" if "@" in token else "hex" if len(token) > 11 and not token.strip("0123456789abcdef") else "other",
+        "mark" if MARK.match(token) else "link" if LINK.match(token) else "mail" if "@" in token else "hex" if len(token) > 11 and not token.strip("0123456789abcdef") else "other",
     )
 
 
@@ -157,19 +162,40 @@ def made_secret(rng: random.Random) -> str:
     """A line part that holds a random credential, as people write them."""
     letters = rng.choice([string.ascii_letters + string.digits, string.hexdigits.lower()[:16], string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits])
     value = "".join(rng.choices(letters, k=rng.randint(16, 44)))
+    if rng.random() < 0.25:
+        # Tokens of services start with a short mark, such as xoxb- or ghp_.
+        mark = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 5)))
+        value = mark + rng.choice(["-{}-{}", "_{}{}", "_live_{}{}", "-{}{}"]).format("".join(rng.choices(string.digits, k=rng.randint(1, 12))), "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(16, 36))))
     form = rng.choice(["pwd = {}", "passphrase: {}", "Authorization: Bearer {}", "bearer {}", "credential = '{}'", 'private_key: "{}"', "auth={}", "access_key={}", "client key {}", "{}"])
     return form.format(f"\x00{value}\x00")
 
 
-def examples(texts: list[str]) -> list[tuple[list[str], list[int], str]]:
-    """Tokens, tags and file kind of one stretch of each text; every second one has a made secret put in."""
+def made_decoy(rng: random.Random) -> str:
+    """A link, id or file name with a random part, which is no secret."""
+    code = "".join(rng.choices(string.ascii_letters + string.digits + "-_", k=rng.randint(6, 24)))
+    number = "".join(rng.choices(string.digits, k=rng.randint(5, 20)))
+    digest = "".join(rng.choices("0123456789abcdef", k=32))
+    form = rng.choice([
+        "https://example.com/watch/{c}?v=2", "https://example.com/watch?v={c}", "see http://www.example.org/{c}/index.html", "https://example.com/a/{c}", "www.example.com/{n}",
+        "order {n}", "id: {n}", "IMG_{n}.jpg", "{c}.png", "ISBN {n}", "id {d8}-{d4}-{d4}-{d4}-{d12}", "version {n}-{d4}",
+    ])
+    return form.format(c=code, n=number, d4=digest[:4], d8=digest[4:12], d12=digest[12:24])
+
+
+def stretch(text: str | None) -> str:
+    """The part of a text that training sees: around one of its known secrets, or else anywhere in it."""
+    text = text or ""
+    rng, spans = random.Random(zlib.crc32(text.encode())), pattern_spans(text)
+    begin = max(0, (rng.choice(spans)[0] if spans else rng.randint(0, len(text))) - 90)
+    return text[begin : begin + 280]
+
+
+def examples(parts: list[str]) -> list[tuple[list[str], list[int], str]]:
+    """Tokens, tags and file kind of each stretch of text; a made secret is put into every second one, and a decoy into the others."""
     rng = random.Random(11)
     found = []
-    for k, text in enumerate(texts):
-        spans = pattern_spans(text)
-        begin = max(0, (spans[0][0] if spans else rng.randint(0, len(text))) - 90)
-        part = text[begin : begin + 280]
-        secret = made_secret(rng) if k % 2 else ""
+    for k, part in enumerate(parts):
+        secret = made_secret(rng) if k % 2 else made_decoy(rng)
         cut = part.find(" ", rng.randint(0, len(part))) + 1
         part = f"{part[:cut].replace(chr(0), ' ')}{secret} {part[cut:].replace(chr(0), ' ')}"
         marks = [i - n for n, i in enumerate(m.start() for m in re.finditer("\x00", part))]
@@ -186,9 +212,9 @@ def examples(texts: list[str]) -> list[tuple[list[str], list[int], str]]:
     return found
 
 
-def train(texts: list[str]) -> Field:
-    """Fit the field by gradient ascent on the likelihood of the tags; without texts it tags nothing."""
-    data = examples(texts)
+def train(parts: list[str]) -> Field:
+    """Fit the field by gradient ascent on the likelihood of the tags; without any text it tags nothing."""
+    data = examples(parts)
     moves = np.zeros((3, 3))
     moves[OUTSIDE, INSIDE] = -1e3
     if not data:
@@ -258,8 +284,12 @@ def secret_spans(text: str, scores: Scores) -> list[tuple[int, int, str]]:
 
 
 def fitted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Field:
-    """The field trained on ``SAMPLE_DOCS`` to twice as many documents, chosen by a hash of their ids."""
-    return train([r[0] for r in sample(docs, id_col, SAMPLE_DOCS).select(F.substring(F.coalesce(docs[text_col], F.lit("")), 1, 20_000)).collect()])
+    """The field trained on a stretch of each of ``SAMPLE_DOCS`` to twice as many documents, chosen by a hash of their ids.
+
+    Tasks search these texts whole, and a stretch may lie anywhere in them.
+    """
+    part = F.udf(stretch, StringType())
+    return train([r[0] for r in sample(docs, id_col, SAMPLE_DOCS).select(part(docs[text_col])).collect()])
 
 
 def find_secrets(docs: DataFrame, field: Field | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
