@@ -5,8 +5,9 @@
 * qfq (forward-adjusted): hfq divided by the symbol's latest factor as of T and
   rounded again, so the last price equals the traded price.  Used for signals.
 
-The latest factor is an as-of lookup over all history (a suspended stock keeps
-its factor), done as a partial aggregation per symbol.  Volume and amount are
+The latest factor is an as-of lookup (a suspended stock keeps its factor), done
+as a partial aggregation per symbol.  A panel finds nearly all of them among its
+own bars, and reads older years only for symbols without a price since.  Volume and amount are
 never adjusted.
 """
 
@@ -77,6 +78,18 @@ def panel_window(bars: DataFrame, as_of, n: int = 320) -> DataFrame:
     return bars.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(t)))
 
 
+def window_factors(bars: DataFrame, window: DataFrame, as_of) -> DataFrame:
+    """``latest_factor`` of the symbols in ``window``, which holds all of their bars from some date up to T.
+
+    Bars before the window are read only if some symbol has no positive close in it.
+    """
+    unpriced = window.groupBy("symbol").agg(F.count_if(F.col("close") > 0).alias("_priced")).where("_priced = 0").select("symbol")
+    found = latest_factor(window, as_of)
+    if unpriced.isEmpty():
+        return found
+    return found.unionByName(latest_factor(bars.join(unpriced, "symbol", "left_semi"), as_of))
+
+
 def hfq_panel(bars: DataFrame, as_of, n: int = 320) -> DataFrame:
     return backward_adjust(panel_window(bars, as_of, n))
 
@@ -87,6 +100,13 @@ def symbol_panel(bars: DataFrame, symbol: str, as_of, n: int = 320) -> DataFrame
     return forward_adjust(hfq_panel(bars, as_of, n).where(own), latest_factor(bars.where(own), as_of))
 
 
+def panels(bars: DataFrame, as_of, n: int = 320) -> tuple[DataFrame, DataFrame]:
+    """The forward-adjusted and the backward-adjusted panel of the last ``n`` sessions."""
+    window = panel_window(bars, as_of, n)
+    hfq = backward_adjust(window)
+    return forward_adjust(hfq, window_factors(bars, window, as_of)), hfq
+
+
 def qfq_panel(bars: DataFrame, as_of, n: int = 320) -> DataFrame:
     """The forward-adjusted panel every indicator and screen reads."""
-    return forward_adjust(hfq_panel(bars, as_of, n), latest_factor(bars, as_of))
+    return panels(bars, as_of, n)[0]

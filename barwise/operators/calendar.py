@@ -32,16 +32,25 @@ def session_dates(bars: DataFrame, as_of=None) -> DataFrame:
 
 def recent_trade_dates(bars: DataFrame, as_of, n: int) -> DataFrame:
     """The last ``n`` session dates up to ``as_of``, with ``pos`` 1 for the oldest kept."""
-    recent = session_dates(bars, as_of).orderBy(F.col("date").desc()).limit(n)
+    start = window_start(bars, as_of, n)
+    recent = session_dates(bars.where(F.col("date") >= F.lit(start)), as_of)
     return recent.select(
         "date", F.row_number().over(Window.orderBy("date")).cast("int").alias("pos")
     )
 
 
 def last_n_dates(bars: DataFrame, as_of, n: int) -> list[_dt.date]:
-    """The last ``n`` session dates up to ``as_of`` as a small ascending Python list."""
-    rows = session_dates(bars, as_of).orderBy(F.col("date").desc()).limit(n).collect()
-    return sorted(r["date"] for r in rows)
+    """The last ``n`` session dates up to ``as_of`` as a small ascending Python list.
+
+    Only bars of a span that should hold ``n`` sessions are read. If it doesn't, and there are older bars, a longer span is.
+    """
+    t, span = as_date(as_of), 2 * n + 30
+    while True:
+        start = _dt.date.fromordinal(max(1, t.toordinal() - span))
+        found = sorted(r["date"] for r in session_dates(bars.where(F.col("date") >= F.lit(start)), t).collect())
+        if len(found) >= n or bars.where(F.col("date") < F.lit(start)).isEmpty():
+            return found[-n:] if n else []
+        span *= 4
 
 
 def window_start(bars: DataFrame, as_of, n: int):

@@ -123,12 +123,14 @@ def first_fills(orders: DataFrame, bars: DataFrame, as_of, days: int = VALID_SES
 
 def volatility_budget(orders: DataFrame, headroom: DataFrame, accounts: DataFrame,
                       budget_cap: float = 50000.0, slots: int = 5) -> DataFrame:
-    """Inverse-volatility budget of each pending order, capped by headroom and cash."""
-    j = (
-        pending(orders)
-        .join(headroom.select("account_id", "headroom", "free_slots", "blocked"), "account_id", "inner")
-        .join(accounts.select("account_id", "total_assets", "available_cash"), "account_id", "inner")
+    """Inverse-volatility budget of each pending order, capped by headroom and cash.
+
+    Both tables of accounts meet first, so that the orders, of which one account may hold many, are joined only once.
+    """
+    means = headroom.select("account_id", "headroom", "free_slots", "blocked").join(
+        accounts.select("account_id", "total_assets", "available_cash"), "account_id", "inner"
     )
+    j = pending(orders).join(means, "account_id", "inner")
     a = F.when(F.col("atr_pct").isNull() | (F.col("atr_pct") <= 0), F.lit(DEFAULT_ATR_PCT)).otherwise(F.col("atr_pct"))
     base = F.least(F.lit(budget_cap), F.col("total_assets") / F.lit(float(slots)))
     weight = F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.lit(DEFAULT_ATR_PCT) / a))

@@ -28,9 +28,10 @@ def adjusted_price_rebuild(
     """
     bars = stored_bars(spark, data_dir)
     out = out_dir or run_folder(spark, "adjusted_price_rebuild")
-    hfq = adjust.hfq_panel(bars, as_of, n).withColumn("month", F.date_format("date", "yyyy-MM"))
+    window = adjust.panel_window(bars, as_of, n)
+    hfq = adjust.backward_adjust(window).withColumn("month", F.date_format("date", "yyyy-MM"))
     stored_hfq = write_table(hfq, f"{out}/hfq", partition_by=["month"]).drop("month")
-    qfq = adjust.forward_adjust(stored_hfq, adjust.latest_factor(bars, as_of))
+    qfq = adjust.forward_adjust(stored_hfq, adjust.window_factors(bars, window, as_of))
     return qfq.select(*adjust.PANEL_COLUMNS)
 
 

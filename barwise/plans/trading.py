@@ -177,12 +177,6 @@ def order_outcome_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     )
 
 
-def _panels(bars, as_of):
-    t = as_date(as_of)
-    hfq = adjust.hfq_panel(bars, t)
-    return adjust.forward_adjust(hfq, adjust.latest_factor(bars, t)), hfq
-
-
 def _bearish_bars(qfq: DataFrame, held: DataFrame, rules: patterns.Rules) -> DataFrame:
     """(symbol, date) of the held symbols' bars that complete a bearish pattern."""
     own = qfq.join(held.select("symbol").distinct(), "symbol", "left_semi")
@@ -191,7 +185,7 @@ def _bearish_bars(qfq: DataFrame, held: DataFrame, rules: patterns.Rules) -> Dat
 
 def _exits(spark, data_dir, as_of, bearish_patterns: bool = False):
     bars = stored_bars(spark, data_dir)
-    qfq, hfq = _panels(bars, as_of)
+    qfq, hfq = adjust.panels(bars, as_of)
     held = _positions(spark, data_dir)
     bearish = _bearish_bars(qfq, held, candle_rules(spark, data_dir)) if bearish_patterns else None
     return positions.exit_signals(held, qfq, hfq, as_of, bearish=bearish)
