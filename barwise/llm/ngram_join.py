@@ -3,8 +3,8 @@
 1. Documents with the same set of n-grams are one node from the start.
 2. Which sets can be similar at all? Two similar sets differ in few n-grams. If each set is cut by hash into half as many
    parts again, at least a third of the parts are the same in both. A set that doesn't share as many parts with any others
-   is out, which clears away texts that have only a passage in common. Sets with an equal part are tied, and tied sets
-   make a block.
+   is out, which clears away texts that have only a passage in common. Two sets with enough equal parts are tied, and tied
+   sets make a block. Equal parts with different partners don't add up, so blocks stay as small as groups of near copies.
 3. In a block, each set asks the inverted lists for the sets that share enough n-grams with it. Short lists are merged and
    counted; the long ones are only probed, by binary search, for sets that can still reach the number (DivideSkip).
 
@@ -32,6 +32,8 @@ SIMILAR = 85
 BLOCK_BYTES = 8 << 20
 #: Times that sets without enough equal parts are put aside.
 PRUNINGS = 2
+#: Sets with an equal part whose pairs are counted one by one. If more have it, it ties them only where it has to.
+PAIRED = 64
 #: Weight of list lengths when DivideSkip chooses how many lists count as long.
 SKIP = 0.0085
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -108,18 +110,28 @@ def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int, simila
 
 def tied_sets(found: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) such that similar sets are in one component."""
-    own = Window.partitionBy("signature")
+    own, kind = Window.partitionBy("signature"), F.col("signature").bitwiseAND(31).alias("class")
     met = found.select("set", F.explode("signatures").alias("signature"))
-    kind = F.col("signature").bitwiseAND(31).alias("class")
     least = found.select("set", F.explode("least").alias("signature")).select("set", kind, F.shiftright("signature", 5).alias("least"))
     least = saved(least.distinct(), "least")
     for _ in range(PRUNINGS):
         near = met.withColumn("a", F.min("set").over(own)).withColumn("b", F.max("set").over(own))
         met = saved(near.where("a < b").select("set", "signature"), "met")
         shares = met.groupBy("set", kind).agg(F.count_distinct("signature").alias("shares"))
-        able = saved(shares.join(least, ["set", "class"]).where("shares >= least").select("set", "class"), "able")
-        met = met.withColumn("class", kind).join(hinted(able), ["set", "class"], "left_semi").select("set", "signature")
-    return met.withColumn("a", F.min("set").over(own)).where("set <> a").select("a", F.col("set").alias("b"))
+        able = saved(shares.join(least, ["set", "class"]).where("shares >= least").select("set", "class", "least"), "able")
+        met = met.withColumn("class", kind).join(hinted(able), ["set", "class"]).select("set", "class", "signature", "least")
+    held = met.distinct().withColumn("holders", F.count("*").over(own)).where("holders > 1")
+    # A similar set shares at least ``rare`` signatures that few sets have.
+    common, of_set = F.col("holders") > PAIRED, Window.partitionBy("set", "class")
+    held = saved(held.withColumn("rare", F.col("least") - F.count_if(common).over(of_set)), "held")
+    one, other = (held.where(~common).select("signature", "class", F.col("set").alias(s), F.col("rare").alias(f"rare_{s}")) for s in "ab")
+    pairs = one.join(other.drop("class"), "signature").where("a < b").groupBy("a", "b", "class")
+    paired = pairs.agg(F.count("*").alias("shares"), F.max(F.greatest("rare_a", "rare_b")).alias("rare")).where("shares >= rare")
+    # Where that may be none, the first common signature that both have, from the rarest on, is among these of each set.
+    order = F.row_number().over(of_set.orderBy("holders", "signature"))
+    crowded = held.where(common & (F.col("rare") <= 0)).withColumn("order", order).where("order <= 1 - rare")
+    tied = crowded.withColumn("a", F.min("set").over(own)).where("set <> a")
+    return paired.select("a", "b").unionAll(tied.select("a", F.col("set").alias("b")))
 
 
 def search(sets: list[np.ndarray], parts: np.ndarray, left: int, right: int, similar: int) -> Iterator[tuple[int, int]]:
