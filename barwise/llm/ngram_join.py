@@ -18,11 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from barwise.llm.components import Union, components, pair_blocks
-from barwise.llm.frames import hinted, keyed_text, lists, saved, schema_with, slices, table
+from barwise.llm.frames import hinted, keyed_text, saved, schema_with, slices, table
 from barwise.llm.words import WordHashes, mixed, window_hashes
 
 SHINGLE = 4
@@ -30,6 +31,8 @@ SHINGLE = 4
 SIMILAR = 85
 #: Bytes of text in one block of a search; about 1 GB of memory would be reached at 20 times this.
 BLOCK_BYTES = 8 << 20
+#: Bytes of text whose signatures are compared at once; each byte gives less than half a signature of twelve bytes.
+BUCKET_BYTES = 16 << 20
 #: Times that sets without enough equal parts are put aside.
 PRUNINGS = 2
 #: Sets with an equal part whose pairs are counted one by one. If more have it, it ties them only where it has to.
@@ -81,14 +84,18 @@ def signatures(found: np.ndarray, similar: int) -> tuple[np.ndarray, list[int]]:
 
 
 def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int, similar: int) -> DataFrame:
-    """``id``, ``n`` (size of the set), ``set`` (a number for its content), and its ``signatures`` and ``least`` shares.
+    """Two kinds of rows: the sets, and the signatures that several different sets have.
 
-    Of copies in a batch only the first has signatures.
+    A row of ``docs`` gives its ``id``, ``n`` (size of the set), ``set`` (a number for its content) and ``least`` shares; of
+    copies in a batch only the first has shares. The other rows have only ``set`` and ``signature``. Most signatures belong
+    to one set and are of no use. They travel once, in packs of their last four bytes, and are never stored.
     """
     source = keyed_text(docs, id_col, text_col, as_bytes=True)
+    buckets = 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    empty = np.zeros(0, np.uint64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, task = WordHashes(), -1 - TaskContext.get().partitionId()
         for batch in slices(batches):
             sizes, keys, signed, least, met = [], [], [], [], set()
             for text in batch.column("text").to_pylist():
@@ -96,27 +103,56 @@ def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int, simila
                 key = int(mixed(mixed(found).sum(dtype=np.uint64) + np.uint64(len(found))).astype(np.int64)) if len(found) else None
                 sizes.append(len(found))
                 keys.append(key)
-                made, shares = (found[:0], []) if key in met or key is None else signatures(found, similar)
+                made, shares = (empty, []) if key in met or key is None else signatures(found, similar)
                 signed.append(made)
                 least.append(shares)
                 met.add(key)
-            values = np.concatenate(signed).astype(np.int64) if signed else np.zeros(0, np.int64)
-            columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists(values, [len(s) for s in signed], pa.int64()), pa.array(least, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "set", "signatures", "least"])
-
-    numbers = ArrayType(LongType())
-    return source.mapInArrow(scan, schema_with(source, StructField("n", LongType()), StructField("set", LongType()), StructField("signatures", numbers), StructField("least", numbers)))
+            rows = pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(least, pa.list_(pa.int64()))], ["id", "n", "set", "least"])
+            yield packed(rows, np.full(batch.num_rows, task), [None] * batch.num_rows, [None] * batch.num_rows)
+            values = np.concatenate([empty, *signed])
+            owners = np.repeat(np.array([k or 0 for k in keys], np.int64), [len(s) for s in signed])
+            # Small numbers are sorted much faster.
+            bucket = ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            starts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+            places = bucket[order[starts]]
+            parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+            nothing = pa.RecordBatch.from_arrays([pa.nulls(len(parts), f.type) for f in rows.schema], rows.schema.names)
+            yield packed(nothing, places, [owners[k].tobytes() for k in parts], [values[k].astype(np.uint32).tobytes() for k in parts])
+
+    def packed(rows: pa.RecordBatch, places: np.ndarray, owners: list, ends: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*rows.columns, pa.array(places, pa.int64()), pa.array(owners, pa.binary()), pa.array(ends, pa.binary())], [*rows.schema.names, "bucket", "owners", "ends"])
+
+    def shared(group: pa.Table) -> pa.Table:
+        rows, bucket = group.select(["id", "n", "set", "least"]), group["bucket"][0].as_py()
+        if bucket < 0:
+            return rows.append_column("signature", pa.nulls(len(rows), pa.int64()))
+        owners, ends = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (("owners", np.int64), ("ends", np.uint32)))
+        order = np.argsort(ends)
+        owners, ends = owners[order], ends[order]
+        starts = np.flatnonzero(np.diff(ends, prepend=ends[0] ^ np.uint32(1)))
+        several = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+        kept = np.repeat(several, np.diff(starts, append=len(ends)))
+        owners, found = owners[kept], ends[kept].astype(np.int64) + (bucket << 32)
+        nothing = {c: pa.nulls(len(found), rows.schema.field(c).type) for c in ("id", "n", "least")}
+        return pa.table({"id": nothing["id"], "n": nothing["n"], "set": owners, "least": nothing["least"], "signature": found})
+
+    fields = [StructField("n", LongType()), StructField("set", LongType()), StructField("least", ArrayType(LongType()))]
+    packs = [StructField("bucket", LongType()), StructField("owners", BinaryType()), StructField("ends", BinaryType())]
+    sent = source.mapInArrow(scan, schema_with(source, *fields, *packs))
+    return sent.groupBy("bucket").applyInArrow(shared, schema_with(source, *fields, StructField("signature", LongType())))
 
 
 def tied_sets(found: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) such that similar sets are in one component."""
+    """Links (``a``, ``b``) such that similar sets are in one component. ``found`` is as ``document_sets`` gives it."""
     own, kind = Window.partitionBy("signature"), F.col("signature").bitwiseAND(31).alias("class")
-    met = found.select("set", F.explode("signatures").alias("signature"))
+    met = found.where("signature is not null").select("set", "signature")
     least = found.select("set", F.explode("least").alias("signature")).select("set", kind, F.shiftright("signature", 5).alias("least"))
     least = saved(least.distinct(), "least")
-    for _ in range(PRUNINGS):
-        near = met.withColumn("a", F.min("set").over(own)).withColumn("b", F.max("set").over(own))
-        met = saved(near.where("a < b").select("set", "signature"), "met")
+    for turn in range(PRUNINGS):
+        if turn:
+            near = met.withColumn("a", F.min("set").over(own)).withColumn("b", F.max("set").over(own))
+            met = saved(near.where("a < b").select("set", "signature"), "met")
         shares = met.groupBy("set", kind).agg(F.count_distinct("signature").alias("shares"))
         able = saved(shares.join(least, ["set", "class"]).where("shares >= least").select("set", "class", "least"), "able")
         met = met.withColumn("class", kind).join(hinted(able), ["set", "class"]).select("set", "class", "signature", "least")
@@ -177,9 +213,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words stand between white space and are lower-cased from A to Z. Two texts link if their sets have ``similar`` hundredths
     of their union in common. Null texts and texts without words link with nothing. Repeated rows are copies of one text.
     """
-    found = saved(document_sets(docs, id_col, text_col, size, similar), "sets")
+    stored = saved(document_sets(docs, id_col, text_col, size, similar), "sets")
+    found = stored.where("signature is null")
     first = saved(found.where("set is not null").groupBy("set").agg(F.min("id").alias("first")), "firsts")
-    tied = components(tied_sets(found))
+    tied = components(tied_sets(stored))
     blocks = saved(tied.select(F.col("node").alias("set"), "root").unionAll(tied.select(F.col("root").alias("set"), "root").distinct()).join(first, "set"), "blocks")
     chosen = keyed_text(docs, id_col, text_col, as_bytes=True).join(hinted(blocks.select(F.col("first").alias("id"), "set", "root")), "id").dropDuplicates(["set"])
     dealt = pair_blocks(chosen.select("root", "set", "text"), "root", F.octet_length("text"), BLOCK_BYTES)
