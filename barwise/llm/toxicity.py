@@ -2,8 +2,9 @@
 
 A word's embedding is the mean of the vectors that its hashed spelling parts point to, so that inflected and unseen
 forms of an insult lie near the known one. Filters of one to three words run over the text, and the highest value of each
-filter, wherever it stands, decides. The network is trained in NumPy on a bounded sample of labelled documents. The
-threshold is then set for each language, which is told from common words of the text itself.
+filter, wherever it stands, decides. All labelled documents train the network: they are dealt to shards, each shard goes
+on from the same weights, and what the shards make of them is averaged before the next turn. A fifth of the documents is
+kept back to set the threshold for each language, which is told from common words of the text itself.
 """
 
 from __future__ import annotations
@@ -11,25 +12,32 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from barwise.llm.frames import keyed_text, sample, schema_with, slices, table
+from barwise.llm.frames import hinted, keyed_text, saved, schema_with, slices, table
 from barwise.llm.words import Distinct, alnum_words
 
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 BUCKETS = 1 << 15
 PARTS = 6
-#: Labelled documents of each class that training uses: this many, and never over twice as many.
-CLASS_DOCS = 1_500
-#: Documents that training looks at in all; a small sample is gone through more often.
+#: Most labelled documents, and bytes of their text, that a shard is to have.
+SHARD_DOCS = 6_000
+SHARD_BYTES = 64 << 20
+#: Documents that training in a shard looks at in all; a small shard is gone through more often.
 VISITS = 24_000
+#: Times that a shard is gone through before the weights are averaged.
+TOGETHER = 2
 BATCH = 32
-#: Text that training reads in all. If the chosen documents have more, fewer of them are taken, each of them whole.
-TRAIN_BYTES = 256 << 20
+#: Shards send their weights as whole numbers of this fraction, so that a sum doesn't depend on the order.
+FRACTION = 1 << 24
+#: Steps between 0 and 1 in which results are counted for the thresholds.
+GRAIN = 64
 #: Words of a text that the filters run over at a time.
 STEP = 50_000
 TABLE_WORDS = 300_000
@@ -37,6 +45,9 @@ TABLE_WORDS = 300_000
 COMMON_WORDS = {"en": "the and of to with that this was", "de": "der die und das ist nicht mit von", "fr": "le les des et une dans qui pour", "es": "el los las del una para con por"}
 LANGUAGE = {word.encode(): k for k, words in enumerate(COMMON_WORDS.values(), 1) for word in words.split()}
 TAPS = [(width, tap) for width in WIDTHS for tap in range(width)]
+#: For each place in a filter width, the numbers of its filters, and how far it is from where a filter begins.
+FILTER = np.array([WIDTHS.index(width) * FILTERS + np.arange(FILTERS) for width, _ in TAPS])
+OFFSET = np.array([[tap] for _, tap in TAPS])
 
 
 def parts(word: bytes) -> list[int]:
@@ -88,71 +99,76 @@ class Network:
             best, places = np.where(higher, top, best), np.where(higher, at + start, places)
         return best, places
 
+    def filtered(self, vectors: np.ndarray) -> np.ndarray:
+        return np.tensordot(vectors, self.filters, (1, 1))
+
     def word_values(self, buckets: np.ndarray) -> np.ndarray:
-        return np.einsum("ns,tsf->ntf", self.embedding[buckets].mean(1), self.filters)
+        return self.filtered(self.embedding[buckets].mean(1))
 
 
-def train(texts: list[bytes], toxic: np.ndarray) -> Network:
-    """Fit the network with Adagrad; both classes weigh the same. Without both classes it finds nothing toxic."""
-    net = Network.new()
-    if len(set(toxic.tolist())) < 2:
-        net.out[:] = 0
-        net.out[-1] = -3.0
-        return net
+def flat(arrays: list[np.ndarray]) -> np.ndarray:
+    """All numbers in rows of ``SIZE``; an embedding is one row."""
+    joined = np.concatenate([a.ravel() for a in arrays])
+    return np.pad(joined, (0, -len(joined) % SIZE)).reshape(-1, SIZE)
+
+
+def unflat(rows: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+    ends = np.cumsum([a.size for a in like])
+    return [part.reshape(a.shape).copy() for part, a in zip(np.split(rows.ravel(), ends), like)]
+
+
+def train(net: Network, state: list[np.ndarray], texts: list[bytes], toxic: np.ndarray, weights: tuple[float, float], passes: int, seed: int) -> None:
+    """Go over the texts with Adagrad, ``passes`` times. Changes the network and ``state``, its sums of squared steps.
+
+    ``weights`` are those of a clean and of a toxic document.
+    """
     known = Distinct()
     docs = [known.rows(alnum_words(t)) for t in texts]
-    buckets = np.array([parts(w) for w in known.new], np.int64)
-    rng = np.random.default_rng(7)
-    checked = rng.random(len(docs)) < 0.2
-    weight = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum())) * len(docs)
-    state = [np.full(x.shape, 1e-2) for x in (net.embedding, net.filters, net.bias, net.out)]
-    for _ in range(max(1, min(60, VISITS // len(docs)))):
-        for chosen in np.array_split(rng.permutation(np.flatnonzero(~checked)), -(-len(docs) // BATCH)):
-            words, inverse = np.unique(np.concatenate([docs[i] for i in chosen] or [docs[0]]), return_inverse=True)
-            values, ends = net.word_values(buckets[words]), np.cumsum([len(docs[i]) for i in chosen])
+    buckets = np.array([parts(w) for w in known.new], np.int64).reshape(-1, PARTS)
+    rng = np.random.default_rng(seed)
+    for _ in range(passes):
+        for chosen in np.array_split(rng.permutation(len(docs)), -(-len(docs) // BATCH)):
+            words, inverse = np.unique(np.concatenate([docs[i] for i in chosen]), return_inverse=True)
+            vectors = net.embedding[buckets[words]].mean(1)
+            values, ends = net.filtered(vectors), np.cumsum([len(docs[i]) for i in chosen])
             steps = [np.zeros_like(net.filters), np.zeros_like(net.bias), np.zeros_like(net.out)]
             word_step = np.zeros((len(words), SIZE))
-            vectors = net.embedding[buckets[words]].mean(1)
+            at, errors = [], []
             for i, end in zip(chosen, ends):
                 rows = inverse[end - len(docs[i]) : end]
                 top, places = net.highest(values, rows)
                 active = np.maximum(top + net.bias, 0)
-                error = weight[i] * (toxic[i] - 1 / (1 + np.exp(-np.clip(active @ net.out[:-1] + net.out[-1], -30, 30))))
+                error = weights[toxic[i]] * (toxic[i] - 1 / (1 + np.exp(-np.clip(active @ net.out[:-1] + net.out[-1], -30, 30))))
                 steps[2] += error * np.append(active, 1.0)
                 back = error * net.out[:-1] * (active > 0) * (places >= 0)
                 steps[1] += back
-                for k, (width, tap) in enumerate(TAPS):
-                    group = WIDTHS.index(width) * FILTERS
-                    for f in np.flatnonzero(back[group : group + FILTERS]):
-                        row, b = rows[places[group + f] + tap], back[group + f]
-                        steps[0][k, :, f] += b * vectors[row]
-                        word_step[row] += b * net.filters[k, :, f]
+                if back.any():
+                    # Filters wider than the text have no error, so any row will do for them.
+                    at.append(rows[np.minimum(np.maximum(places, 0)[FILTER] + OFFSET, len(rows) - 1)])
+                    errors.append(back[FILTER])
+            if at:
+                rows, back = np.array(at), np.array(errors)[..., None]
+                steps[0] += (back * vectors[rows]).sum(0).transpose(0, 2, 1)
+                np.add.at(word_step, rows, back * net.filters.transpose(0, 2, 1))
             moved = np.flatnonzero(word_step.any(1))
             spread = np.zeros_like(net.embedding)
             np.add.at(spread, buckets[words[moved]], word_step[moved][:, None, :] / PARTS)
             for kept, step, seen in zip((net.embedding, net.filters, net.bias, net.out), [spread, *steps], state):
                 seen += step**2
                 kept += 0.15 * step / np.sqrt(seen)
-    scorer = ToxicityScorer(net)
-    found = [(*scorer.raw(texts[i]), toxic[i]) for i in np.flatnonzero(checked)]
-    for language in range(len(net.shift)):
-        own = [(value, bad) for value, lang, bad in found if lang == language or not language]
-        net.shift[language] = threshold([v for v, bad in own if bad], [v for v, bad in own if not bad])
-    return net
 
 
-def threshold(bad: list[float], fine: list[float], price: float = 8.0) -> float:
-    """The cut with the fewest errors, in the middle of its gap; a false alarm costs ``price`` misses.
+def threshold(values: np.ndarray, bad: np.ndarray, fine: np.ndarray) -> float:
+    """The cut with the fewest errors, in the middle of its gap, given how many toxic and clean documents have each value.
 
-    There are many more clean documents in a corpus than in the sample. Without enough examples the cut stays at zero.
+    Without enough examples the cut stays at zero.
     """
-    if len(bad) < 5 or len(fine) < 5:
+    if bad.sum() < 5 or fine.sum() < 5 or len(values) < 2:
         return 0.0
-    values = np.unique([*bad, *fine])
-    cuts = (values[1:] + values[:-1]) / 2
-    errors = np.array([np.sum(np.array(bad) < c) + price * np.sum(np.array(fine) >= c) for c in cuts])
+    errors = np.cumsum(bad)[:-1] + fine.sum() - np.cumsum(fine)[:-1]
     best = np.flatnonzero(errors == errors.min())
-    return float(cuts[best[np.diff(values)[best].argmax()]])
+    at = best[np.diff(values)[best].argmax()]
+    return float(values[at] + values[at + 1]) / 2
 
 
 class ToxicityScorer:
@@ -195,17 +211,66 @@ class ToxicityScorer:
         return float(1 / (1 + np.exp(-np.clip(value - self.net.shift[language], -50, 50))))
 
 
+def averaged(shards: DataFrame, net: Network, state: list[np.ndarray], weights: tuple[float, float], passes: int, seed: int) -> tuple[Network, list[np.ndarray]]:
+    """The network and its state after each shard went on from them; a row of weights is the mean of the shards that moved it."""
+    like = [net.embedding, net.filters, net.bias, net.out]
+    before, names = np.hstack([flat(like), flat(state)]), [f"n{k}" for k in range(2 * SIZE)]
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((s, t, x) for batch in batches for s, t, x in zip(*(batch.column(c).to_pylist() for c in ("shard", "text", "toxic"))))
+        for shard, own in groupby(rows, itemgetter(0)):
+            _, texts, toxic = zip(*own)
+            new, seen = Network(*unflat(before[:, :SIZE], like)), unflat(before[:, SIZE:], like)
+            train(new, seen, list(texts), np.array(toxic), weights, passes, seed + shard)
+            after = np.hstack([flat([new.embedding, new.filters, new.bias, new.out]), flat(seen)])
+            moved = np.flatnonzero((after != before).any(1))
+            numbers = np.rint(after[moved] * FRACTION).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(moved), *map(pa.array, numbers.T.copy())], ["row", *names])
+
+    sums = shards.mapInArrow(trained, ", ".join(f"{c} long" for c in ["row", *names])).groupBy("row").agg(F.count("*").alias("shards"), *[F.sum(c).alias(c) for c in names]).toArrow()
+    after = before.copy()
+    after[sums["row"].to_numpy()] = np.stack([sums[c].to_numpy() for c in names], 1) / FRACTION / sums["shards"].to_numpy()[:, None]
+    return Network(*unflat(after[:, :SIZE], like)), unflat(after[:, SIZE:], like)
+
+
 def fitted(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Network:
-    """The network trained on at most twice ``CLASS_DOCS`` labelled documents of each class, chosen by a hash of their ids.
+    """The network trained on the whole texts of all labelled documents; both classes weigh the same.
 
-    Their texts are read whole, and have about ``TRAIN_BYTES`` in all.
+    Without both classes it finds nothing toxic.
     """
-    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic"))
-    chosen = sample(known.where("toxic = 1"), "id", CLASS_DOCS).unionAll(sample(known.where("toxic = 0"), "id", CLASS_DOCS))
-    found = keyed_text(docs, id_col, text_col, as_bytes=True).join(F.broadcast(chosen), "id")
-    share = -(-(found.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // TRAIN_BYTES)
-    rows = found.where(F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit(23)), F.lit(share)) == 0).select("text", "toxic").collect()
-    return train([bytes(r["text"]) for r in rows], np.array([r["toxic"] for r in rows], np.int64))
+    net = Network.new()
+    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic")).where("toxic in (0, 1)")
+    found = keyed_text(docs, id_col, text_col, as_bytes=True).join(hinted(known), "id")
+    total = found.agg(F.count("*").alias("docs"), F.count_if(F.col("toxic") == 1).alias("toxic"), F.sum(F.octet_length("text")).alias("size")).first()
+    if not 0 < total["toxic"] < total["docs"]:
+        net.out[:] = 0
+        net.out[-1] = -3.0
+        return net
+    weights = (total["docs"] / 2 / (total["docs"] - total["toxic"]), total["docs"] / 2 / total["toxic"])
+    count = max(-(-total["docs"] // SHARD_DOCS), -(-total["size"] // SHARD_BYTES))
+    draw = F.xxhash64(F.col("id").cast("string"), F.lit(23))
+    dealt = found.withColumn("checked", F.pmod(draw, F.lit(5)) == 0).withColumn("shard", F.pmod(F.shiftright(draw, 8), F.lit(count)))
+    dealt = saved(dealt.repartitionById(count, F.col("shard").cast("int")).sortWithinPartitions("shard", "id", "toxic").drop("id"), "labelled")
+
+    passes = max(1, min(60, VISITS * count // total["docs"]))
+    together = passes if count == 1 else TOGETHER
+    state = [np.full(x.shape, 1e-2) for x in (net.embedding, net.filters, net.bias, net.out)]
+    for turn in range(-(-passes // together)):
+        net, state = averaged(dealt.where("not checked"), net, state, weights, together, 7 + turn * count)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = ToxicityScorer(net)
+        for batch in slices(batches):
+            values, languages = zip(*map(scorer.raw, batch.column("text").to_pylist())) if batch.num_rows else ((), ())
+            steps = np.rint(np.clip(values, -50, 50) * GRAIN).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(languages, pa.int64()), batch.column("toxic")], ["value", "language", "toxic"])
+
+    results = dealt.where("checked").mapInArrow(judged, "value long, language long, toxic int")
+    counts = results.groupBy("value", "language").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("fine")).toPandas()
+    for language in range(len(net.shift)):
+        own = counts[(counts["language"] == language) | (not language)].groupby("value")[["bad", "fine"]].sum()
+        net.shift[language] = threshold(own.index.to_numpy() / GRAIN, own["bad"].to_numpy(), own["fine"].to_numpy())
+    return net
 
 
 def score_toxicity(docs: DataFrame, net: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
