@@ -19,9 +19,10 @@ from barwise.llm.components import Union, components, pair_blocks
 from barwise.llm.frames import hinted, saved, sample, table
 
 TREES = 4
-#: Half the width of the zone around a cut whose vectors go to both sides.
-OVERLAP = 0.04
-#: Vectors that one leaf is to have, and those that one task compares at once.
+#: Half the width of the zone around a cut whose vectors go to both sides, as a share of how far apart two vectors that just
+#: count as near lie along a random direction.
+OVERLAP = 0.8
+#: Vectors of one label that a leaf is to have, and those that one task compares at once.
 LEAF_ROWS = 1_000
 BLOCK_ROWS = 4_000
 SAMPLE_ROWS = 8_000
@@ -33,19 +34,23 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def grow(points: np.ndarray, rows: float, rng: np.random.Generator, numbers: Iterator[int]) -> tuple:
-    """A tree over a sample that stands for ``rows`` vectors: a leaf is (number,), a node (direction, cut, low, high)."""
-    if rows > LEAF_ROWS and len(points) >= 16:
+def grow(points: np.ndarray, labels: np.ndarray, share: float, overlap: float, rng: np.random.Generator, numbers: Iterator[int]) -> tuple:
+    """A tree over a sample whose points stand for ``share`` vectors each: a leaf is (number,), a node (direction, bottom, top, low, high).
+
+    Vectors up to ``top`` go to the low side and those above ``bottom`` to the high one. As only vectors of one label (numbers
+    from 0) are compared, a node is cut for the sake of its most frequent label.
+    """
+    if len(points) >= 16 and share * np.bincount(labels).max() > LEAF_ROWS:
         for _ in range(4):
             direction = np.subtract(*points[rng.choice(len(points), 2, replace=False)]) if rng.random() < 0.5 else rng.normal(size=points.shape[1])
             size = np.linalg.norm(direction)
             if size:
                 at = points @ (direction / size)
                 cut = float(np.median(at))
-                low, high = at <= cut + OVERLAP, at > cut - OVERLAP
+                low, high = at <= cut + overlap, at > cut - overlap
                 if (low & high).mean() <= MOST_SHARED:
-                    share = rows / len(points)
-                    return direction / size, cut, grow(points[low], share * low.sum(), rng, numbers), grow(points[high], share * high.sum(), rng, numbers)
+                    sides = [grow(points[side], labels[side], share, overlap, rng, numbers) for side in (low, high)]
+                    return direction / size, cut - overlap, cut + overlap, *sides
     return (next(numbers),)
 
 
@@ -58,19 +63,24 @@ def leaves(tree: tuple, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             found.append((rows, np.full(len(rows), node[0])))
         else:
             at = points[rows] @ node[0]
-            left += [(node[2], rows[at <= node[1] + OVERLAP]), (node[3], rows[at > node[1] - OVERLAP])]
+            left += [(node[3], rows[at <= node[2]]), (node[4], rows[at > node[1]])]
     return np.concatenate([r for r, _ in found]), np.concatenate([n for _, n in found])
 
 
-def fitted(classes: DataFrame, seed: int = 3) -> dict[int, list[tuple]]:
+def forest(chosen: list[tuple], total: int, width: int, least: float, seed: int = 3) -> list[tuple]:
+    """Trees over ``chosen``, a sample (vector, label) of ``total`` vectors of one length."""
+    points, labels = unit(np.array([r[0] for r in chosen], float).reshape(-1, width)), np.unique([str(r[1]) for r in chosen], return_inverse=True)[1]
+    rng, numbers, overlap = np.random.default_rng(seed), iter(range(1 << 62)), OVERLAP * np.sqrt(max(0.0, 2 - 2 * least) / width)
+    return [grow(points, labels, total / max(1, len(points)), overlap, rng, numbers) for _ in range(TREES)]
+
+
+def fitted(classes: DataFrame, least: float) -> dict[int, list[tuple]]:
     """A forest for each length that more vectors have than fit a leaf, from a bounded sample of its distinct vectors."""
     forests = {}
     sizes = classes.groupBy(F.size("vector").alias("width")).count().where(F.col("count") > LEAF_ROWS).orderBy("width").collect()
     for width, total in sizes:
-        chosen = sample(classes.where(F.size("vector") == width), "node", SAMPLE_ROWS).orderBy("node").select("vector").collect()
-        rng, numbers = np.random.default_rng(seed), iter(range(1 << 62))
-        points = unit(np.array([r[0] for r in chosen], float).reshape(-1, width))
-        forests[width] = [grow(points, total, rng, numbers) for _ in range(TREES)]
+        chosen = sample(classes.where(F.size("vector") == width), "node", SAMPLE_ROWS).orderBy("node").select("vector", "label").collect()
+        forests[width] = forest(chosen, total, width, least)
     return forests
 
 
@@ -85,7 +95,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = saved(rows.withColumn("vector", F.when(F.col("label").isNotNull() & fine, F.col("vector"))), "vectors")
     classes = saved(rows.where("vector is not null").groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "classes")
-    forests = fitted(classes)
+    forests = fitted(classes, least)
 
     def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

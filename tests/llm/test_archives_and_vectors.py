@@ -53,6 +53,18 @@ def test_vectors_of_every_length_are_compared(spark, monkeypatch):
         assert k ^ 1 in near and found[k]["links"] == len(near)
 
 
+def test_more_vectors_hardly_meet_in_more_leaves():
+    rng = np.random.default_rng(4)
+    points = vector_forest.unit(rng.normal(size=(8_000, 64)))
+    labels = np.arange(8_000) % 10
+    copies = []
+    for total in (50_000, 800_000):
+        rows = [(p.tolist(), k) for p, k in zip(points, labels.tolist())]
+        tree = vector_forest.forest(rows, total, 64, 0.98, seed=3)[0]
+        copies.append(len(vector_forest.leaves(tree, points)[0]) / len(points))
+    assert copies[0] < 2.5 and copies[1] < 2 * copies[0]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(k, k + 1) for k in range(100, 160)]
     star = [(5, k) for k in range(200, 260)]
