@@ -152,3 +152,22 @@ def test_scan_landed_csv_files(spark):
     assert all(dict(rows.dtypes)[c] == "string" for c in landed.CSV_FIELDS)
     bars = landed.clean_csv_bars(rows).collect()
     assert [(b["symbol"], b["high"], b["close"]) for b in bars] == [("600000.SH", 10.5, 10.2)]
+
+
+def test_many_landed_files_are_read_in_one_pass(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    # made-up files, each in its own folder and with its own order of columns; one repeats its header
+    for k in range(40):
+        names = ["symbol", "tradedate", "open", "high", "low", "close"]
+        names = names[k % 6:] + names[:k % 6]
+        values = {"symbol": "600000.SH", "tradedate": f"2026-{1 + k // 20:02}-{1 + k % 20:02}", "open": k + 1, "high": k + 2, "low": k, "close": k + 1.5}
+        os.mkdir(os.path.join(folder, f"day{k}"))
+        with open(os.path.join(folder, f"day{k}", "eod.csv"), "w") as f:
+            f.write("".join(f"{line}\n" for line in [",".join(names), ",".join(str(values[n]) for n in names), *[",".join(names)] * (k == 3)]))
+    tasks = spark.conf.get(landed.LISTING_TASKS)
+    rows = landed.scan_bar_csv(spark, folder)
+    assert spark.conf.get(landed.LISTING_TASKS) == tasks
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    found = sorted((float(r["low"]), float(r["adjclose"]), r["volume"]) for r in rows.collect())
+    assert found == [(float(k), k + 1.5, "0") for k in range(40)]
