@@ -73,7 +73,7 @@ def with_text(docs: DataFrame, text_col: str, change) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def texts():
-            for batch in slices(batches, at):
+            for batch in slices(batches, at, 4 << 20):
                 held.append(batch)
                 yield batch.column(at).to_pylist()
 

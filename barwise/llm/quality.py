@@ -33,7 +33,7 @@ RULES = {"symbols": (0.08, -1), "capitals": (0.4, -1), "repeats": (0.3, -1), "ba
 POOR, GOOD, SILENT = range(3)
 SAMPLE_DOCS = 3_000
 BUCKETS = 1 << 16
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 200_000
 #: Words in which repeated ones are counted: more words repeat in a longer run, however good the text.
 RUN = 200
 

@@ -85,10 +85,14 @@ class Field:
 
 
 class Scores(dict):
-    """Row numbers by token. Tokens with the same features share a row of scores: their own and those they lend."""
+    """Row numbers by token. Tokens with the same features share a row of scores: their own and those they lend.
+
+    Only short tokens are kept, and not too many, as each task of a machine holds such a table. Others are looked at anew.
+    """
 
     PLACES = ("", "-1", "-2", "+1")
-    LIMIT = 1_000_000
+    LIMIT = 100_000
+    LONGEST = 40
 
     def __init__(self, field: Field):
         super().__init__()
@@ -106,12 +110,14 @@ class Scores(dict):
             if row == len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
             self.table[row] = [sum((self.field.weights.get(place + n, none) for n in names), none) for place in self.PLACES]
-        self[token] = self.by_features[key]
-        return self[token]
+        row = self.by_features[key]
+        if len(token) <= self.LONGEST and len(self) < self.LIMIT:
+            self[token] = row
+        return row
 
     def of(self, tokens: list[str]) -> np.ndarray:
         """Scores of the three tags for each token of a text."""
-        if len(self) > self.LIMIT:
+        if len(self) >= self.LIMIT:
             self.clear()
         at = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
         t = self.table

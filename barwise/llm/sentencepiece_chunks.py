@@ -21,8 +21,8 @@ from barwise.llm.frames import keyed_text, lists, schema_with, slices, table
 
 MARKER = "▁"
 CHUNK = re.compile(" *[^ ]+| +")
-#: Chunks held by one task before it starts a new table; about 100 MB.
-TABLE_CHUNKS = 400_000
+#: Chunks held by one task before it starts a new table; about 25 MB.
+TABLE_CHUNKS = 100_000
 
 
 def load_model(model_path: str):

@@ -26,7 +26,7 @@ def space_words(text: bytes) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hash of each word, computed once per distinct word; starts anew when it grows too large."""
 
-    LIMIT = 2_000_000
+    LIMIT = 300_000
 
     def __missing__(self, word: bytes) -> int:
         value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
