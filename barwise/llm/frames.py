@@ -47,8 +47,8 @@ def lists(values, lengths, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str | int = "text", max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` of text, so that long texts don't add up in memory."""
+def slices(batches: Iterator[pa.RecordBatch], column: str | int = "text", max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``max_bytes`` of text, as words and numbers made of a text take many times its size."""
     for batch in batches:
         parts = max(1, -(-batch.column(column).nbytes // max_bytes))
         step = max(1, -(-batch.num_rows // parts))
@@ -73,7 +73,7 @@ def with_text(docs: DataFrame, text_col: str, change) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def texts():
-            for batch in slices(batches, at, 4 << 20):
+            for batch in slices(batches, at):
                 held.append(batch)
                 yield batch.column(at).to_pylist()
 

@@ -32,7 +32,9 @@ SIMILAR = 85
 #: Bytes of text in one block of a search; about 1 GB of memory would be reached at 20 times this.
 BLOCK_BYTES = 8 << 20
 #: Bytes of text whose signatures are compared at once; each byte gives less than half a signature of twelve bytes.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
+#: Bytes of text whose signatures are packed together. The fewer they are, the more packs travel.
+PACKED_BYTES = 4 << 20
 #: Times that sets without enough equal parts are put aside.
 PRUNINGS = 2
 #: Sets with an equal part whose pairs are counted one by one. If more have it, it ties them only where it has to.
@@ -96,7 +98,7 @@ def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int, simila
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, task = WordHashes(), -1 - TaskContext.get().partitionId()
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=PACKED_BYTES):
             sizes, keys, signed, least, met = [], [], [], [], set()
             for text in batch.column("text").to_pylist():
                 found = shingles(text, hashes, size)

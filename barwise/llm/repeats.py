@@ -22,6 +22,8 @@ from barwise.llm.words import WordHashes, space_words, window_hashes
 WINDOW = 20
 #: Suffixes in one group; a task needs about 100 bytes for each.
 GROUP_SUFFIXES = 3_000_000
+#: Bytes of text whose suffixes are packed together. The fewer they are, the more packs travel.
+PACKED_BYTES = 16 << 20
 #: Beginnings are counted by this many hash buckets.
 BUCKETS = 1 << 14
 #: Lengths that a prefix grows to, in words; what is still too frequent then is split by the whole window.
@@ -115,7 +117,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=PACKED_BYTES):
             ids = batch.column("id")
             number = int(pd.util.hash_array(ids.to_numpy(zero_copy_only=False)).sum().astype(np.int64))
             keys, groups = [], []
